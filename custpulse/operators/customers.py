@@ -202,3 +202,138 @@ def customer_profile(purchases: DataFrame, classified: DataFrame) -> DataFrame:
         F.coalesce("review_count", F.lit(0)).cast("bigint").alias("review_count"),
         F.coalesce("review_score", F.lit(0)).cast("bigint").alias("review_score"),
         _ratio(F.col("review_score"), F.col("review_count")).alias("positive_share"))
+
+
+# DuckDB statements stating what the reports above return (run date 2021-10-29).
+CUSTOMER_RFM_SQL = """
+SELECT CAST(customer_id AS BIGINT) AS customer_id, MAX(invoice_date) AS last_purchase,
+       CAST(DATE '2021-10-29' - CAST(MAX(invoice_date) AS DATE) AS INT) AS recency_days,
+       COUNT(DISTINCT CASE WHEN NOT COALESCE(starts_with(invoice_number, 'C'), false)
+                           THEN invoice_number END) AS frequency,
+       CAST(COALESCE(SUM(quantity * unit_price), 0) AS DECIMAL(38,3)) AS monetary
+FROM user_purchase WHERE customer_id IS NOT NULL GROUP BY 1
+"""
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = """
+SELECT CAST(customer_id AS BIGINT) AS customer_id, MIN(invoice_date) AS first_purchase,
+       MAX(invoice_date) AS last_purchase, COUNT(DISTINCT invoice_number) AS invoices,
+       COUNT(*) AS lines, COUNT(DISTINCT upper(trim(stock_code, ' '))) AS products,
+       COUNT(DISTINCT lower(trim(country, ' '))) AS countries,
+       COUNT(DISTINCT CAST(invoice_date AS DATE)) AS active_days,
+       CAST(COALESCE(SUM(quantity * unit_price), 0) AS DECIMAL(38,3)) AS amount_spent
+FROM user_purchase WHERE customer_id IS NOT NULL GROUP BY 1
+"""
+
+_ACTIVE_MONTHS_SQL = """
+WITH a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month
+           FROM user_purchase WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL),
+f AS (SELECT customer_id, MIN(month) AS first_month FROM a GROUP BY 1),
+af AS (SELECT a.*, f.first_month FROM a JOIN f USING (customer_id))
+"""
+
+MONTHLY_COHORT_RETENTION_SQL = _ACTIVE_MONTHS_SQL + """,
+g AS (SELECT first_month AS cohort_month,
+             CAST(date_diff('month', first_month, month) AS INT) AS months_since,
+             COUNT(*) AS active_customers FROM af GROUP BY 1, 2),
+s AS (SELECT first_month AS cohort_month, COUNT(*) AS cohort_size FROM f GROUP BY 1)
+SELECT g.cohort_month, g.months_since, g.active_customers, s.cohort_size,
+       CAST(g.active_customers AS DOUBLE) / s.cohort_size AS retention
+FROM g JOIN s USING (cohort_month)
+"""
+
+NEW_VS_RETURNING_CUSTOMERS_MONTHLY_SQL = _ACTIVE_MONTHS_SQL + """
+SELECT month, COUNT(*) AS active, COUNT(*) FILTER (WHERE month = first_month) AS new,
+       COUNT(*) - COUNT(*) FILTER (WHERE month = first_month) AS returning
+FROM af GROUP BY month
+"""
+
+_CUSTOMER_INVOICES_SQL = """
+WITH ci AS (SELECT CAST(customer_id AS BIGINT) AS customer_id, invoice_number,
+                   MIN(invoice_date) AS invoice_time,
+                   CAST(COALESCE(SUM(quantity * unit_price), 0) AS DECIMAL(38,3)) AS invoice_amount
+            FROM user_purchase
+            WHERE customer_id IS NOT NULL AND invoice_number IS NOT NULL AND invoice_date IS NOT NULL
+            GROUP BY 1, 2)
+"""
+
+CUSTOMER_PURCHASE_GAPS_SQL = _CUSTOMER_INVOICES_SQL + """
+SELECT customer_id, invoice_number, invoice_time,
+       lag(invoice_number) OVER w AS prev_invoice_number,
+       lag(invoice_time) OVER w AS prev_invoice_time,
+       CAST(epoch(invoice_time) - epoch(lag(invoice_time) OVER w) AS BIGINT) AS gap_seconds
+FROM ci WINDOW w AS (PARTITION BY customer_id ORDER BY invoice_time, invoice_number)
+"""
+
+CUSTOMER_RUNNING_SPEND_SQL = _CUSTOMER_INVOICES_SQL + """
+SELECT customer_id, invoice_number, invoice_time, invoice_amount,
+       CAST(SUM(invoice_amount) OVER (PARTITION BY customer_id ORDER BY invoice_time, invoice_number
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,3)) AS running_amount
+FROM ci
+"""
+
+PRODUCT_RETURN_RATES_SQL = """
+WITH a AS (SELECT upper(trim(stock_code, ' ')) AS product,
+                  CAST(COALESCE(SUM(quantity) FILTER (WHERE quantity > 0), 0) AS BIGINT) AS units_sold,
+                  CAST(-COALESCE(SUM(quantity) FILTER (WHERE quantity < 0), 0) AS BIGINT) AS units_returned
+           FROM user_purchase WHERE stock_code IS NOT NULL AND quantity IS NOT NULL GROUP BY 1)
+SELECT *, CASE WHEN units_sold <> 0 THEN CAST(units_returned AS DOUBLE) / units_sold END AS return_rate
+FROM a
+"""
+
+CUSTOMER_RETURNS_SUMMARY_SQL = """
+WITH a AS (SELECT CAST(customer_id AS BIGINT) AS customer_id,
+                  COUNT(*) FILTER (WHERE quantity < 0) AS return_lines,
+                  CAST(-COALESCE(SUM(quantity) FILTER (WHERE quantity < 0), 0) AS BIGINT) AS returned_units,
+                  CAST(-COALESCE(SUM(quantity * unit_price) FILTER (WHERE quantity < 0), 0) AS DECIMAL(38,3))
+                    AS refunded,
+                  CAST(COALESCE(SUM(quantity * unit_price) FILTER (WHERE quantity > 0), 0) AS DECIMAL(38,3))
+                    AS gross
+           FROM user_purchase WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT *, CASE WHEN gross <> 0 THEN CAST(refunded AS DOUBLE) / CAST(gross AS DOUBLE) END AS refund_share
+FROM a WHERE return_lines > 0
+"""
+
+CUSTOMER_COUNTRY_CONFLICTS_SQL = """
+SELECT CAST(customer_id AS BIGINT) AS customer_id,
+       list_sort(list_distinct(list(lower(trim(country, ' '))))) AS countries, COUNT(*) AS lines
+FROM user_purchase WHERE customer_id IS NOT NULL AND country IS NOT NULL
+GROUP BY 1 HAVING COUNT(DISTINCT lower(trim(country, ' '))) > 1
+"""
+
+STOCK_CODE_PRICE_HISTORY_SQL = """
+WITH p AS (SELECT upper(trim(stock_code, ' ')) AS product, invoice_date, unit_price, COUNT(*) AS n
+           FROM user_purchase
+           WHERE stock_code IS NOT NULL AND invoice_date IS NOT NULL AND unit_price IS NOT NULL
+           GROUP BY 1, 2, 3),
+s AS (SELECT *, CASE WHEN lag(unit_price) OVER w = unit_price THEN 0 ELSE 1 END AS st FROM p
+      WINDOW w AS (PARTITION BY product ORDER BY invoice_date, unit_price)),
+r AS (SELECT *, SUM(st) OVER (PARTITION BY product ORDER BY invoice_date, unit_price
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM s),
+g AS (SELECT product, run, MIN(invoice_date) AS valid_from, MIN(unit_price) AS unit_price,
+             SUM(n) AS lines FROM r GROUP BY 1, 2)
+SELECT product, valid_from, lead(valid_from) OVER (PARTITION BY product ORDER BY run) AS valid_to,
+       unit_price, CAST(lines AS BIGINT) AS lines
+FROM g
+"""
+
+CUSTOMER_PROFILE_SQL = """
+WITH c AS (SELECT customer_id, lower(trim(country, ' ')) AS country, COUNT(*) AS n
+           FROM user_purchase WHERE customer_id IS NOT NULL GROUP BY 1, 2),
+h AS (SELECT customer_id, country FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, country ASC NULLS LAST) AS rn
+        FROM c) WHERE rn = 1),
+b AS (SELECT CAST(customer_id AS BIGINT) AS customer_id, MIN(invoice_date) AS first_purchase,
+             MAX(invoice_date) AS last_purchase, COUNT(DISTINCT invoice_number) AS invoices,
+             CAST(COALESCE(SUM(quantity * unit_price), 0) AS DECIMAL(38,3)) AS amount_spent
+      FROM user_purchase WHERE customer_id IS NOT NULL GROUP BY 1),
+r AS (SELECT CAST(cid AS BIGINT) AS customer_id, COUNT(*) AS review_count,
+             COUNT(*) FILTER (WHERE list_contains(regexp_split_to_array(lower(review_str),
+                              '[ \\t\\n\\x0B\\f\\r]'), 'good')) AS review_score
+      FROM movie_review WHERE cid IS NOT NULL GROUP BY 1)
+SELECT customer_id, b.first_purchase, b.last_purchase, COALESCE(b.invoices, 0) AS invoices,
+       CAST(COALESCE(b.amount_spent, 0) AS DECIMAL(38,3)) AS amount_spent, h.country,
+       COALESCE(r.review_count, 0) AS review_count, COALESCE(r.review_score, 0) AS review_score,
+       CASE WHEN COALESCE(r.review_count, 0) <> 0
+            THEN CAST(r.review_score AS DOUBLE) / r.review_count END AS positive_share
+FROM b FULL JOIN r USING (customer_id) LEFT JOIN h USING (customer_id)
+"""

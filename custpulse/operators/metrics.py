@@ -96,3 +96,52 @@ def assert_no_nulls(df: DataFrame, columns=None) -> None:
     bad = {c: n for c, n in required_null_counts(df, columns).items() if n}
     if bad:
         raise ValueError(f"required columns contain NULLs: {bad}")
+
+
+# DuckDB statements stating what the metric jobs return, over views named
+# after the tables.  The label is the whitespace-split keyword test, with the
+# whitespace class spelled out (space, tab, LF, VT, FF, CR).
+POSITIVE_LABEL_SQL = (
+    "CASE WHEN list_contains(regexp_split_to_array(lower(review_str), '[ \\t\\n\\x0B\\f\\r]'), "
+    "'good') THEN '1' ELSE '0' END")
+
+CLASSIFY_MOVIE_REVIEWS_SQL = f"""
+SELECT cid, {POSITIVE_LABEL_SQL} AS positive_review FROM movie_review
+"""
+
+AMOUNT_SPENT_PER_CUSTOMER_SQL = """
+SELECT CAST(customer_id AS BIGINT) AS customer_id,
+       CAST(COALESCE(SUM(quantity * unit_price), 0) AS DECIMAL(38,9)) AS amount_spent,
+       COUNT(*) AS line_count
+FROM user_purchase WHERE customer_id IS NOT NULL GROUP BY 1
+"""
+
+REVIEW_SCORE_PER_CUSTOMER_SQL = f"""
+SELECT CAST(cid AS BIGINT) AS customer_id,
+       CAST(COUNT(*) FILTER (WHERE {POSITIVE_LABEL_SQL} = '1') AS BIGINT) AS review_score,
+       COUNT(*) AS review_count
+FROM movie_review WHERE cid IS NOT NULL GROUP BY 1
+"""
+
+_METRIC_SIDES_SQL = f"""
+WITH p AS ({AMOUNT_SPENT_PER_CUSTOMER_SQL}),
+r AS ({REVIEW_SCORE_PER_CUSTOMER_SQL})
+"""
+
+USER_BEHAVIOR_METRIC_SQL = _METRIC_SIDES_SQL + """
+SELECT customer_id, amount_spent, review_score, review_count, DATE '2021-10-29' AS insert_date
+FROM p JOIN r USING (customer_id)
+"""
+
+USER_BEHAVIOR_METRIC_LEFT_SQL = _METRIC_SIDES_SQL + """
+SELECT customer_id, amount_spent, COALESCE(review_score, 0) AS review_score,
+       COALESCE(review_count, 0) AS review_count, DATE '2021-10-29' AS insert_date
+FROM p LEFT JOIN r USING (customer_id)
+"""
+
+USER_BEHAVIOR_METRIC_FULL_SQL = _METRIC_SIDES_SQL + """
+SELECT customer_id, COALESCE(amount_spent, 0) AS amount_spent,
+       COALESCE(review_score, 0) AS review_score, COALESCE(review_count, 0) AS review_count,
+       DATE '2021-10-29' AS insert_date
+FROM p FULL JOIN r USING (customer_id)
+"""

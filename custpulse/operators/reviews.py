@@ -260,3 +260,97 @@ def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.8, min_words
                       (F.size(F.array_intersect("wa", "wb")).cast("double")
                        / F.size(F.array_union("wa", "wb")).cast("double")).alias("jaccard")))
     return scored.where(F.col("jaccard") >= threshold)
+
+
+# DuckDB statements stating what the reports above return.  Whitespace is the
+# class [ \t\n\x0B\f\r], spelled out.
+_TOKEN_COUNT_SQL = (
+    "CASE WHEN review_str IS NULL THEN NULL "
+    "WHEN regexp_full_match(review_str, '[ \\t\\n\\x0B\\f\\r]+') THEN 0 "
+    "ELSE len(regexp_split_to_array(regexp_replace(review_str, '[ \\t\\n\\x0B\\f\\r]+$', ''), "
+    "'[ \\t\\n\\x0B\\f\\r]')) END")
+
+_LABEL_SQL = (
+    "CASE WHEN list_contains(regexp_split_to_array(lower(review_str), '[ \\t\\n\\x0B\\f\\r]'), "
+    "'good') THEN '1' ELSE '0' END")
+
+REVIEW_LENGTH_STATS_SQL = f"""
+WITH t AS (SELECT feed_date, review_str, {_TOKEN_COUNT_SQL} AS n FROM movie_review)
+SELECT feed_date, COUNT(*) AS reviews, COUNT(*) FILTER (WHERE review_str IS NULL) AS null_texts,
+       CAST(AVG(n) AS DOUBLE) AS mean_tokens, CAST(quantile_cont(n, 0.5) AS DOUBLE) AS median_tokens,
+       CAST(MAX(n) AS INT) AS max_tokens
+FROM t GROUP BY feed_date
+"""
+
+REVIEWS_PER_FEED_DAY_SQL = f"""
+SELECT feed_date, COUNT(*) AS reviews, COUNT(*) FILTER (WHERE {_LABEL_SQL} = '1') AS positive,
+       CAST(COUNT(*) FILTER (WHERE {_LABEL_SQL} = '1') AS DOUBLE) / COUNT(*) AS positive_share,
+       COUNT(DISTINCT cid) AS reviewers
+FROM movie_review GROUP BY feed_date
+"""
+
+REVIEW_QUALITY_REPORT_SQL = """
+WITH f AS (SELECT feed_date, COUNT(*) AS rows,
+                  COUNT(*) FILTER (WHERE cid IS NULL) AS null_cid,
+                  COUNT(*) FILTER (WHERE review_str IS NULL) AS null_text,
+                  COUNT(*) FILTER (WHERE review_str = '') AS empty_text,
+                  COUNT(*) FILTER (WHERE regexp_full_match(review_str, '[ \\t\\n\\x0B\\f\\r]+')) AS blank_text,
+                  COUNT(*) FILTER (WHERE contains(lower(review_str), '<br')) AS with_markup,
+                  COUNT(*) FILTER (WHERE regexp_matches(review_str, '[^\\x00-\\x7F]')) AS non_ascii
+           FROM movie_review GROUP BY feed_date),
+d AS (SELECT feed_date, COUNT(*) AS n FROM (SELECT DISTINCT * FROM movie_review) GROUP BY 1),
+i AS (SELECT DISTINCT review_id, feed_date FROM movie_review WHERE review_id IS NOT NULL),
+m AS (SELECT review_id, MIN(feed_date) AS first_day FROM i GROUP BY 1),
+r AS (SELECT i.feed_date, COUNT(*) FILTER (WHERE i.feed_date > m.first_day) AS resent_ids
+      FROM i JOIN m USING (review_id) GROUP BY 1)
+SELECT f.*, f.rows - d.n AS repeated_rows, COALESCE(r.resent_ids, 0) AS resent_ids
+FROM f JOIN d USING (feed_date) LEFT JOIN r USING (feed_date)
+"""
+
+DEDUPE_MOVIE_REVIEW_SQL = """
+SELECT cid, review_str, review_id, feed_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY feed_date DESC,
+         review_str DESC NULLS LAST, cid DESC NULLS LAST) AS rn
+  FROM movie_review WHERE review_id IS NOT NULL) WHERE rn = 1
+"""
+
+FIRST_REVIEW_VERSION_SQL = """
+SELECT cid, review_str, review_id, feed_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY feed_date ASC,
+         review_str ASC NULLS FIRST, cid ASC NULLS FIRST) AS rn
+  FROM movie_review WHERE review_id IS NOT NULL) WHERE rn = 1
+"""
+
+REVIEWERS_WITHOUT_PURCHASES_SQL = f"""
+SELECT CAST(cid AS BIGINT) AS customer_id,
+       CAST(COUNT(*) FILTER (WHERE {_LABEL_SQL} = '1') AS BIGINT) AS review_score,
+       COUNT(*) AS review_count
+FROM movie_review
+WHERE cid IS NOT NULL
+  AND cid NOT IN (SELECT customer_id FROM user_purchase WHERE customer_id IS NOT NULL)
+GROUP BY 1
+"""
+
+BUYERS_WITHOUT_REVIEWS_SQL = """
+SELECT CAST(customer_id AS BIGINT) AS customer_id,
+       CAST(COALESCE(SUM(quantity * unit_price), 0) AS DECIMAL(38,9)) AS amount_spent,
+       COUNT(*) AS line_count
+FROM user_purchase
+WHERE customer_id IS NOT NULL
+  AND customer_id NOT IN (SELECT cid FROM movie_review WHERE cid IS NOT NULL)
+GROUP BY 1
+"""
+
+POSITIVE_REVIEW_SHARE_BY_COUNTRY_SQL = f"""
+WITH c AS (SELECT customer_id, lower(trim(country, ' ')) AS country, COUNT(*) AS n
+           FROM user_purchase WHERE customer_id IS NOT NULL GROUP BY 1, 2),
+h AS (SELECT customer_id, country FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, country ASC NULLS LAST) AS rn
+        FROM c) WHERE rn = 1),
+r AS (SELECT m.cid, h.country, {_LABEL_SQL} AS lbl
+      FROM movie_review m LEFT JOIN h ON m.cid = h.customer_id WHERE m.cid IS NOT NULL)
+SELECT country, COUNT(DISTINCT cid) AS reviewers, COUNT(*) AS reviews,
+       COUNT(*) FILTER (WHERE lbl = '1') AS positive,
+       CAST(COUNT(*) FILTER (WHERE lbl = '1') AS DOUBLE) / COUNT(*) AS positive_share
+FROM r GROUP BY country
+"""
