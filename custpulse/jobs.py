@@ -18,7 +18,9 @@ from custpulse.plans import flows, sinks, warehouse
 from custpulse.sources.purchase_text import parse_purchase_lines, rejected_rows
 from custpulse.sources.review_files import latest_delivery, parse_review_records
 from custpulse.sources.review_files import review_file_arrival_report as review_file_report
-from custpulse.sources.tables import read_table
+from custpulse.schemas import FILE_LINES, MOVIE_REVIEW, REVIEW_FILES, USER_PURCHASE
+from custpulse.sources.tables import read_stream_table, read_table
+from custpulse.streaming import jobs as stream_jobs
 
 RUN_DATE = metrics.DEFAULT_RUN_DATE
 
@@ -374,3 +376,53 @@ def metric_snapshot_duplicates(spark: SparkSession, tables_dir: str) -> DataFram
 def metric_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     fresh = user_behavior_metric(spark, tables_dir)
     return snapshots.metric_reconciliation(fresh, _metric_table(spark, tables_dir))
+
+
+# --- streams: each reads its table folder as a file stream, processes what is
+# available, stops, and returns the sink's final content -------------------
+
+def _stream_dirs(spark, name):
+    out = work_dir(spark, name)
+    return out, f"{out}/_checkpoint"
+
+
+def streaming_purchase_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_purchase_files")
+    lines = read_stream_table(spark, tables_dir, "purchase_file_lines", FILE_LINES)
+    return stream_jobs.load_purchase_file_stream(lines, out, ckpt)
+
+
+def daily_review_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_review_ingest")
+    files = read_stream_table(spark, tables_dir, "review_csv_files", REVIEW_FILES)
+    return stream_jobs.ingest_review_file_stream(files, out, ckpt)
+
+
+def streaming_review_daily_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_review_label_counts")
+    files = read_stream_table(spark, tables_dir, "review_csv_files", REVIEW_FILES)
+    return stream_jobs.review_label_count_stream(files, out, ckpt)
+
+
+def streaming_review_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_review_dedupe")
+    rows = read_stream_table(spark, tables_dir, "movie_review", MOVIE_REVIEW)
+    return stream_jobs.dedupe_review_stream(rows, out, ckpt)
+
+
+def streaming_metric_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_review_tally")
+    rows = read_stream_table(spark, tables_dir, "movie_review", MOVIE_REVIEW)
+    return stream_jobs.review_tally_upsert_stream(rows, out, ckpt)
+
+
+def streaming_purchase_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_hourly_revenue")
+    rows = read_stream_table(spark, tables_dir, "user_purchase", USER_PURCHASE)
+    return stream_jobs.hourly_revenue_stream(rows, out, ckpt)
+
+
+def streaming_customer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_customer_sessions")
+    rows = read_stream_table(spark, tables_dir, "user_purchase", USER_PURCHASE)
+    return stream_jobs.customer_session_stream(rows, out, ckpt)

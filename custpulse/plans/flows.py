@@ -94,3 +94,18 @@ def daily_behavior_refresh(spark: SparkSession, purchase_lines: DataFrame, revie
     table = f"{namespace}.user_behavior_metric"
     create_metric_table(spark, table)
     return publish_metric(spark, metric, table, run_date, paths.metric_stage)
+
+
+def publish_user_behavior_metric(spark: SparkSession, purchases: DataFrame, reviews: DataFrame,
+                                 namespace: str, run_date, stage_path: str,
+                                 namespace_location: str | None = None) -> DataFrame:
+    """Compute the run date's metric and publish it as that date's snapshot.
+
+    Creates the namespace and the table when absent (keeping existing ones),
+    checks the required columns, and replaces only the run date's partition.
+    """
+    create_namespace(spark, namespace, namespace_location)
+    table = f"{namespace}.user_behavior_metric"
+    create_metric_table(spark, table)
+    metric = user_behavior_metric(purchases, classify_reviews(reviews), run_date, "inner")
+    return publish_metric(spark, metric, table, run_date, stage_path)
