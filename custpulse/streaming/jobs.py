@@ -297,3 +297,28 @@ def read_customer_sessions(spark: SparkSession, out: str) -> DataFrame:
     pts = read_batches(spark, f"{out}/points", _SESSION_POINT)
     return customer_sessions(pts)
 
+
+
+# DuckDB statements stating the final results of the purchase streams.
+HOURLY_REVENUE_SQL = """
+SELECT date_trunc('hour', invoice_date) AS window_start,
+       CAST(COALESCE(SUM(quantity * unit_price), 0) AS DECIMAL(38,3)) AS revenue,
+       COUNT(*) AS lines, COUNT(DISTINCT invoice_number) AS invoices
+FROM user_purchase WHERE invoice_date IS NOT NULL GROUP BY 1
+"""
+
+CUSTOMER_SESSIONS_SQL = """
+WITH p AS (SELECT CAST(customer_id AS BIGINT) AS customer_id, invoice_date, invoice_number,
+                  quantity * unit_price AS amt
+           FROM user_purchase WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL),
+s AS (SELECT *, CASE WHEN lag(invoice_date) OVER w IS NULL
+                       OR invoice_date - lag(invoice_date) OVER w > INTERVAL 30 MINUTE
+                     THEN 1 ELSE 0 END AS st
+      FROM p WINDOW w AS (PARTITION BY customer_id ORDER BY invoice_date)),
+r AS (SELECT *, SUM(st) OVER (PARTITION BY customer_id ORDER BY invoice_date
+                              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM s)
+SELECT customer_id, MIN(invoice_date) AS session_start, MAX(invoice_date) AS session_end,
+       COUNT(*) AS lines, COUNT(DISTINCT invoice_number) AS invoices,
+       CAST(COALESCE(SUM(amt), 0) AS DECIMAL(38,3)) AS amount
+FROM r GROUP BY customer_id, sid
+"""
