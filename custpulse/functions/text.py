@@ -53,10 +53,18 @@ def token_count(tokens: Column) -> Column:
     return F.when(tokens.isNotNull(), F.size(tokens).cast("int"))
 
 
+def is_stop_word(token: Column, stop_words=None) -> Column:
+    """True for a stop word, compared ignoring case.
+
+    A literal list this long is planned as a hash-set lookup (InSet), so the
+    test costs the same whatever the list's length.
+    """
+    return F.lower(token).isin(list(stop_words or english_stop_words()))
+
+
 def remove_stop_words(tokens: Column, stop_words=None) -> Column:
     """Drop stop words (compared ignoring case), keeping order, duplicates and ''."""
-    words = F.array(*[F.lit(w) for w in (stop_words or english_stop_words())])
-    return F.filter(tokens, lambda w: ~F.array_contains(words, F.lower(w)))
+    return F.filter(tokens, lambda w: ~is_stop_word(w, stop_words))
 
 
 def contains_keyword(text: Column, keyword: str = POSITIVE_KEYWORD) -> Column:
@@ -80,4 +88,9 @@ def positive_label(text: Column, keyword: str = POSITIVE_KEYWORD) -> Column:
 
 def words(text: Column) -> Column:
     """Non-empty, non-stop-word tokens: the vocabulary of a review."""
-    return F.filter(remove_stop_words(tokenize(text)), lambda w: w != F.lit(""))
+    return F.filter(tokenize(text), lambda w: (w != F.lit("")) & ~is_stop_word(w))
+
+
+def is_word(token: Column) -> Column:
+    """True for a token that belongs to the vocabulary: non-empty and not a stop word."""
+    return (token != F.lit("")) & ~is_stop_word(token)

@@ -15,19 +15,26 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custpulse.config import checkpoint_root
 from custpulse.functions.purchase import product_key
 
 
+def basket_items(purchases: DataFrame) -> DataFrame:
+    """Distinct (invoice_number, product) over lines with positive quantity."""
+    return (purchases.where(F.col("invoice_number").isNotNull() & F.col("stock_code").isNotNull()
+                            & (F.col("quantity") > 0))
+            .select("invoice_number", product_key().alias("product"))
+            .distinct())
+
+
 def baskets(purchases: DataFrame) -> DataFrame:
     """One row per non-empty basket: invoice_number and its distinct products.
 
     The per-invoice set holds distinct products only, so its size is bounded
     by the catalogue.
     """
-    return (purchases.where(F.col("invoice_number").isNotNull() & F.col("stock_code").isNotNull()
-                            & (F.col("quantity") > 0))
-            .groupBy("invoice_number")
-            .agg(F.array_sort(F.collect_set(product_key())).alias("items")))
+    return (basket_items(purchases).groupBy("invoice_number")
+            .agg(F.array_sort(F.collect_list("product")).alias("items")))
 
 
 def pair_min_support(n_baskets: int) -> int:
@@ -41,33 +48,48 @@ def _min_support_fraction(min_count: int, n_baskets: int) -> float:
     return max(min_count - 0.5, 0.0) / max(n_baskets, 1)
 
 
-def _frequent_sets(basket_items: DataFrame, min_count: int, n_baskets: int) -> DataFrame:
-    """Itemsets (items, freq) contained in at least min_count baskets."""
+def _frequent_sets(basket_items_df: DataFrame, min_count: int, n_baskets: int) -> DataFrame:
+    """Itemsets (items, freq) contained in at least min_count baskets (FP-growth)."""
     model = FPGrowth(itemsCol="items",
-                     minSupport=_min_support_fraction(min_count, n_baskets)).fit(basket_items)
+                     minSupport=_min_support_fraction(min_count, n_baskets)).fit(basket_items_df)
     return model.freqItemsets
 
 
-def _counted_baskets(purchases: DataFrame):
-    """Basket item sets, persisted for the count and the mining pass, and N."""
-    b = baskets(purchases).select("items").persist()
-    return b, b.count()
+def _pair_inputs(purchases: DataFrame):
+    """Basket items of frequent products, the product counts, N and m.
+
+    A-priori pruning: a pair can only reach m common baskets if both of its
+    products are in at least m baskets, so only those products are paired.
+    The (invoice, product) set is persisted because it feeds N, the product
+    counts and the pairing.
+    """
+    items = basket_items(purchases).persist()
+    n = items.select(F.count_distinct("invoice_number")).first()[0]
+    m = pair_min_support(n)
+    counts = items.groupBy("product").agg(F.count(F.lit(1)).alias("cnt")).where(F.col("cnt") >= m)
+    kept = items.join(counts.select("product"), "product", "left_semi")
+    return kept, counts, n, m
 
 
-def _pairs(sets: DataFrame) -> DataFrame:
-    two = sets.where(F.size("items") == 2).select(
-        F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("invoices"))
-    return two.select(F.element_at("items", 1).alias("product_a"),
-                      F.element_at("items", 2).alias("product_b"), "invoices")
+def _frequent_pairs(kept: DataFrame, m: int) -> DataFrame:
+    """Pairs of products sharing at least m baskets, product_a < product_b.
+
+    Pairs are formed per invoice by an equi-join on invoice_number and
+    counted with map-side partial aggregation.  Adaptive execution splits
+    an oversized invoice partition (skew join), so one huge basket is paired
+    by several tasks.
+    """
+    x = kept.select("invoice_number", F.col("product").alias("product_a"))
+    y = kept.select("invoice_number", F.col("product").alias("product_b"))
+    return (x.join(y, "invoice_number").where(F.col("product_a") < F.col("product_b"))
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("invoices"))
+            .where(F.col("invoices") >= m))
 
 
 def stock_code_pairs(purchases: DataFrame) -> DataFrame:
     """Unordered product pairs in at least m common baskets (product_a < product_b)."""
-    b, n = _counted_baskets(purchases)
-    if n == 0:
-        return purchases.sparkSession.createDataFrame(
-            [], "product_a string, product_b string, invoices bigint")
-    return _pairs(_frequent_sets(b, pair_min_support(n), n))
+    kept, _, _, m = _pair_inputs(purchases)
+    return _frequent_pairs(kept, m)
 
 
 def association_rules(purchases: DataFrame, min_confidence: float = 0.1) -> DataFrame:
@@ -77,23 +99,16 @@ def association_rules(purchases: DataFrame, min_confidence: float = 0.1) -> Data
     lift = confidence / (baskets with B / N).  Both directions of a pair are
     considered; rules below min_confidence are dropped.
     """
-    b, n = _counted_baskets(purchases)
-    if n == 0:
-        return purchases.sparkSession.createDataFrame(
-            [], "antecedent string, consequent string, both bigint, support double, "
-                "confidence double, lift double")
-    sets = _frequent_sets(b, pair_min_support(n), n)
-    singles = sets.where(F.size("items") == 1).select(
-        F.element_at("items", 1).alias("item"), F.col("freq").cast("bigint").alias("cnt"))
-    pairs = _pairs(sets)
+    kept, counts, n, m = _pair_inputs(purchases)
+    pairs = _frequent_pairs(kept, m)
     ordered = (pairs.select(F.col("product_a").alias("antecedent"),
                             F.col("product_b").alias("consequent"), F.col("invoices").alias("both"))
                .unionByName(pairs.select(F.col("product_b").alias("antecedent"),
                                          F.col("product_a").alias("consequent"),
                                          F.col("invoices").alias("both"))))
-    ca = singles.select(F.col("item").alias("antecedent"), F.col("cnt").alias("cnt_a"))
-    cb = singles.select(F.col("item").alias("consequent"), F.col("cnt").alias("cnt_b"))
-    total = F.lit(float(n))
+    ca = counts.select(F.col("product").alias("antecedent"), F.col("cnt").alias("cnt_a"))
+    cb = counts.select(F.col("product").alias("consequent"), F.col("cnt").alias("cnt_b"))
+    total = F.lit(float(max(n, 1)))
     confidence = F.col("both").cast("double") / F.col("cnt_a").cast("double")
     rules = (ordered.join(ca, "antecedent").join(cb, "consequent")
              .select("antecedent", "consequent", "both",
@@ -104,8 +119,13 @@ def association_rules(purchases: DataFrame, min_confidence: float = 0.1) -> Data
 
 
 def frequent_itemsets(purchases: DataFrame, min_support: float = 0.02) -> DataFrame:
-    """Every product set contained in at least min_support x N baskets."""
-    b, n = _counted_baskets(purchases)
+    """Every product set contained in at least min_support x N baskets (FP-growth).
+
+    Parallel FP-growth splits transactions into item-conditional groups rather
+    than enumerating subsets of every basket.
+    """
+    b = baskets(purchases).select("items").persist()
+    n = b.count()
     if n == 0:
         return purchases.sparkSession.createDataFrame(
             [], "items array<string>, size int, invoices bigint")
@@ -117,29 +137,34 @@ def frequent_itemsets(purchases: DataFrame, min_support: float = 0.02) -> DataFr
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         checkpoint_every: int = 4, max_iterations: int = 200) -> DataFrame:
-    """Connected components of an undirected graph by iterated min-label propagation.
-
-    Each round gives every node the smallest label among itself and its
-    neighbours; rounds repeat until no label changes.  Only one number per
-    round (the count of changed labels) reaches the driver.  Lineage is cut
-    with ``checkpoint()`` every few rounds so the plan stays small and a lost
-    executor recomputes at most a few rounds.
+                         max_iterations: int = 100) -> DataFrame:
+    """Connected components of an undirected graph: (node, label = smallest node).
+
+    Each round (1) gives every node the smallest label among itself and its
+    neighbours and (2) jumps pointers, replacing a label by the label of that
+    label, which at least halves the remaining distance; rounds repeat until no
+    label changes.  Only one number per round (whether any label changed)
+    reaches the driver.  Edges are checkpointed once and labels every round,
+    so lineage stays short and a lost executor recomputes one round at most.
     """
+    checkpoint_root(edges.sparkSession)
     und = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-           .distinct())
-    labels = und.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    for i in range(max_iterations):
-        proposals = (und.join(labels.withColumnRenamed("node", "b"), "b")
-                     .select(F.col("a").alias("node"), "label")
-                     .unionByName(labels))
-        updated = proposals.groupBy("node").agg(F.min("label").alias("label"))
-        if (i + 1) % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        changed = (updated.join(labels.withColumnRenamed("label", "old"), "node")
+           .where(F.col("a") != F.col("b")).distinct().checkpoint())
+    labels = und.groupBy(F.col("a").alias("node")).agg(F.least(F.col("a"), F.min("b")).alias("label"))
+    labels = labels.checkpoint()
+    for _ in range(max_iterations):
+        spread = (und.join(labels.withColumnRenamed("node", "b"), "b")
+                  .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("nb")))
+        step = (labels.join(spread, "node", "left")
+                .select("node", F.least("label", F.coalesce("nb", "label")).alias("label")))
+        parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        jumped = (step.join(parent, "label", "left")
+                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"))
+                  .checkpoint())
+        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = updated
+        labels = jumped
         if changed == 0:
             break
     return labels
@@ -147,6 +172,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 def product_co_purchase_components(purchases: DataFrame) -> DataFrame:
     """Products linked by frequent co-purchase, grouped into connected clusters."""
-    pairs = stock_code_pairs(purchases)
+    checkpoint_root(purchases.sparkSession)
+    pairs = stock_code_pairs(purchases).checkpoint()
     comps = connected_components(pairs, "product_a", "product_b")
     return comps.select(F.col("node").alias("product"), F.col("label").alias("component"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from custpulse.config import checkpoint_root
 from custpulse.functions.purchase import (
     MONEY, METRIC_MONEY, country_key, is_return_invoice, line_amount, month_start,
     net_sum, product_key)
@@ -94,12 +95,17 @@ def top_k_with_ties(df: DataFrame, value_col: str, k: int) -> DataFrame:
     the cut value; a filter keeps every row at or above it, and only that
     bounded set is ranked in one window.
     """
+    # The input is checkpointed first: finding the cut and filtering both read
+    # it, and it is an aggregate, far smaller than the data behind it.
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint()
     cut = df.orderBy(F.col(value_col).desc()).limit(k).select(F.min(value_col)).scalar()
     kept = df.where(F.col(value_col) >= cut)
     return kept.withColumn("rank", F.rank().over(Window.orderBy(F.col(value_col).desc())).cast("int"))
 
 
 def top_customers_by_spend(purchases: DataFrame, k: int = 100) -> DataFrame:
+    """The k customers with the highest net spend, ties at the cut kept."""
     spend = amount_spent_per_customer(purchases).select("customer_id", "amount_spent")
     return top_k_with_ties(spend, "amount_spent", k)
 

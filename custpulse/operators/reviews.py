@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from custpulse.functions.text import (
-    DEFAULT_KEYWORDS, WHITESPACE_CLASS, positive_label, remove_stop_words, token_count,
+    DEFAULT_KEYWORDS, WHITESPACE_CLASS, is_word, positive_label, remove_stop_words, token_count,
     tokenize, words)
 from custpulse.operators.metrics import (
     amount_spent_per_customer, classify_reviews, review_score_per_customer)
@@ -53,10 +53,25 @@ def _count_items(rows: DataFrame, items_col: str, name: str) -> DataFrame:
                  F.sum("_r").cast("bigint").alias("reviews")))
 
 
+def _word_counts(reviews: DataFrame) -> DataFrame:
+    """Occurrences and containing reviews per word.
+
+    Tokens are exploded first and stop words dropped after, one hash lookup
+    per token; "reviews containing" explodes each review's distinct tokens.
+    """
+    toks = reviews.select(tokenize(F.col("review_str")).alias("t"))
+    occ = (toks.select(F.explode("t").alias("word")).where(is_word(F.col("word")))
+           .select("word", F.lit(1).alias("_o"), F.lit(0).alias("_r")))
+    per_review = (toks.select(F.explode(F.array_distinct("t")).alias("word")).where(is_word(F.col("word")))
+                  .select("word", F.lit(0).alias("_o"), F.lit(1).alias("_r")))
+    return (occ.unionByName(per_review).groupBy("word")
+            .agg(F.sum("_o").cast("bigint").alias("occurrences"),
+                 F.sum("_r").cast("bigint").alias("reviews")))
+
+
 def review_word_frequencies(reviews: DataFrame) -> DataFrame:
     """Occurrences, reviews containing, and idf = ln((N+1)/(reviews+1)) per word."""
-    rows = reviews.select(words(F.col("review_str")).alias("w"))
-    counts = _count_items(rows, "w", "word")
+    counts = _word_counts(reviews)
     n = reviews.where(F.col("review_str").isNotNull()).select(F.count(F.lit(1))).scalar()
     idf = F.log((n + F.lit(1)).cast("double") / (F.col("reviews") + 1).cast("double"))
     return counts.withColumn("idf", idf)
@@ -64,8 +79,12 @@ def review_word_frequencies(reviews: DataFrame) -> DataFrame:
 
 def top_review_words_by_label(reviews: DataFrame, k: int = 20) -> DataFrame:
     """The k most frequent words among positive ('1') and other ('0') reviews."""
-    exploded = reviews.select(positive_label(F.col("review_str")).alias("positive_review"),
-                              F.explode(words(F.col("review_str"))).alias("word"))
+    # Label and tokens are computed once per review, before the explode, so
+    # the label is not re-evaluated for every token.
+    labelled = reviews.select(positive_label(F.col("review_str")).alias("positive_review"),
+                              tokenize(F.col("review_str")).alias("_t"))
+    exploded = (labelled.select("positive_review", F.explode("_t").alias("word"))
+                .where(is_word(F.col("word"))))
     counts = exploded.groupBy("positive_review", "word").agg(F.count(F.lit(1)).alias("occurrences"))
     w = Window.partitionBy("positive_review").orderBy(F.col("occurrences").desc())
     return (counts.withColumn("rank", F.rank().over(w).cast("int"))

@@ -81,5 +81,5 @@ def test_frequent_itemsets_match_brute_force(spark):
 def test_connected_components(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("d", "e"), ("f", "e"), ("c", "g"), ("x", "y")],
                                   "src string, dst string")
-    got = {r["node"]: r["label"] for r in baskets.connected_components(edges, checkpoint_every=2).collect()}
+    got = {r["node"]: r["label"] for r in baskets.connected_components(edges).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "g": "a", "d": "d", "e": "d", "f": "d", "x": "x", "y": "x"}
