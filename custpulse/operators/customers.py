@@ -8,14 +8,16 @@ invoice rather than one per line.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custpulse.functions.purchase import (
     MONEY, country_key, is_return_invoice, line_amount, month_start, net_sum, product_key)
 from custpulse.operators.metrics import DEFAULT_RUN_DATE, review_score_per_customer
 from custpulse.operators.revenue import customer_home_country
+from custpulse.operators.sequences import ordered_scan
 
 
 def _identified(purchases: DataFrame) -> DataFrame:
@@ -99,28 +101,38 @@ def customer_invoices(purchases: DataFrame) -> DataFrame:
             .agg(F.min("invoice_date").alias("invoice_time"), net_sum().alias("invoice_amount")))
 
 
-def _invoice_order():
-    return (Window.partitionBy("customer_id")
-            .orderBy(F.col("invoice_time"), F.col("invoice_number")))
+_INVOICE_ORDER = ["invoice_time", "invoice_number"]
 
 
 def customer_purchase_gaps(purchases: DataFrame) -> DataFrame:
-    """Each customer invoice with the previous one and the seconds since it."""
-    w = _invoice_order()
+    """Each customer invoice with the previous one and the seconds since it.
+
+    The per-customer order is scanned with ``ordered_scan``, which splits a
+    heavy customer's invoices over several tasks instead of one window task.
+    """
     inv = customer_invoices(purchases).drop("invoice_amount")
-    prev_time = F.lag("invoice_time").over(w)
-    out = inv.select("customer_id", "invoice_number", "invoice_time",
-                     F.lag("invoice_number").over(w).alias("prev_invoice_number"),
-                     prev_time.alias("prev_invoice_time"))
-    return out.withColumn("gap_seconds",
-                          F.timestamp_diff("SECOND", F.col("prev_invoice_time"), F.col("invoice_time")))
+    scanned = ordered_scan(inv, ["customer_id"], _INVOICE_ORDER,
+                           lag_cols=["invoice_number", "invoice_time"])
+    return scanned.select(
+        "customer_id", "invoice_number", "invoice_time",
+        F.col("prev_invoice_number").alias("prev_invoice_number"),
+        F.col("prev_invoice_time").alias("prev_invoice_time"),
+        F.timestamp_diff("SECOND", F.col("prev_invoice_time"), F.col("invoice_time")).alias("gap_seconds"))
 
 
 def customer_running_spend(purchases: DataFrame) -> DataFrame:
-    """Cumulative net spend of each customer after every invoice, in time order."""
-    w = _invoice_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (customer_invoices(purchases)
-            .withColumn("running_amount", F.sum("invoice_amount").over(w).cast(MONEY)))
+    """Cumulative net spend of each customer after every invoice, in time order.
+
+    Amounts are scanned as exact integer thousandths (the money scale is 3)
+    and turned back into decimals, so the running total never passes through
+    floating point.
+    """
+    inv = customer_invoices(purchases).withColumn(
+        "_milli", (F.col("invoice_amount") * 1000).cast("long"))
+    scanned = ordered_scan(inv, ["customer_id"], _INVOICE_ORDER, sum_cols=["_milli"])
+    running = (F.col("run__milli").cast("decimal(38,0)") * F.lit(Decimal("0.001"))).cast(MONEY)
+    return scanned.select("customer_id", "invoice_number", "invoice_time", "invoice_amount",
+                          running.alias("running_amount"))
 
 
 def product_return_rates(purchases: DataFrame) -> DataFrame:
@@ -161,27 +173,23 @@ def customer_country_conflicts(purchases: DataFrame) -> DataFrame:
 def stock_code_price_history(purchases: DataFrame) -> DataFrame:
     """Intervals of constant unit price per product, in invoice time order.
 
-    Lines are first collapsed to (product, time, price) with a count; a run
-    starts where the price differs from the previous row's, and a running sum
-    of those starts numbers the runs.
+    Lines are collapsed to (product, time, price) points with a count; an
+    ordered scan numbers the runs of equal prices per product (splitting a
+    heavy product over several tasks); each run's end is the start of the
+    next run of the same product, found by an equi-join on the run number.
     """
     points = (purchases.where(F.col("stock_code").isNotNull() & F.col("invoice_date").isNotNull()
                               & F.col("unit_price").isNotNull())
               .groupBy(product_key().alias("product"), "invoice_date", "unit_price")
               .agg(F.count(F.lit(1)).alias("_n")))
-    w = Window.partitionBy("product").orderBy("invoice_date", "unit_price")
-    starts = points.withColumn(
-        "_start", F.when(F.lag("unit_price").over(w) == F.col("unit_price"), 0).otherwise(1))
-    runs = starts.withColumn(
-        "_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    per_run = (runs.groupBy("product", "_run")
+    runs = ordered_scan(points, ["product"], ["invoice_date", "unit_price"], change_cols=["unit_price"])
+    per_run = (runs.groupBy("product", F.col("run_changes").alias("_run"))
                .agg(F.min("invoice_date").alias("valid_from"),
-                    F.first("unit_price").alias("unit_price"),
+                    F.min("unit_price").alias("unit_price"),
                     F.sum("_n").alias("lines")))
-    wr = Window.partitionBy("product").orderBy("_run")
-    return per_run.select("product", "valid_from",
-                          F.lead("valid_from").over(wr).alias("valid_to"),
-                          "unit_price", "lines")
+    nxt = per_run.select("product", (F.col("_run") - 1).alias("_run"), F.col("valid_from").alias("valid_to"))
+    return (per_run.join(nxt, ["product", "_run"], "left")
+            .select("product", "valid_from", "valid_to", "unit_price", "lines"))
 
 
 def customer_profile(purchases: DataFrame, classified: DataFrame) -> DataFrame:

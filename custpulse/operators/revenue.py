@@ -16,6 +16,7 @@ from custpulse.functions.purchase import (
     MONEY, METRIC_MONEY, country_key, is_return_invoice, line_amount, month_start,
     net_sum, product_key)
 from custpulse.operators.metrics import amount_spent_per_customer
+from custpulse.operators.sequences import ordered_scan
 
 
 def _ratio(num, den):
@@ -183,10 +184,13 @@ def customer_home_country(purchases: DataFrame) -> DataFrame:
 def customer_spend_rank_in_country(purchases: DataFrame) -> DataFrame:
     """Dense rank of net spend (high to low) among customers of the same home country."""
     spend = amount_spent_per_customer(purchases).select("customer_id", "amount_spent")
-    ranked = customer_home_country(purchases).join(spend, "customer_id")
-    w = Window.partitionBy("country").orderBy(F.col("amount_spent").desc())
+    located = customer_home_country(purchases).join(spend, "customer_id")
+    # Dense rank = number of distinct amounts seen so far in descending order;
+    # the ordered scan splits a country holding most customers over many tasks.
+    ranked = ordered_scan(located, ["country"], [F.col("amount_spent").desc(), F.col("customer_id")],
+                          change_cols=["amount_spent"])
     return ranked.select("customer_id", "country", "amount_spent",
-                         F.dense_rank().over(w).cast("int").alias("spend_rank"))
+                         F.col("run_changes").cast("int").alias("spend_rank"))
 
 
 # DuckDB statements stating what the reports above return, over views named
