@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import CountVectorizer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
@@ -22,6 +22,7 @@ from custpulse.functions.purchase import product_key
 from custpulse.functions.text import words
 from custpulse.operators.customers import customer_rfm
 from custpulse.operators.metrics import DEFAULT_RUN_DATE, classify_reviews, review_score_per_customer
+from custpulse.operators.sequences import ordered_scan
 
 SEGMENT_FEATURES = ["log_monetary", "log_frequency", "recency_days", "review_count", "positive_share"]
 
@@ -58,17 +59,19 @@ def product_recommendations(purchases: DataFrame, n: int = 10, rank: int = 16,
                             seed: int = 7) -> DataFrame:
     """Top-n products per customer from an implicit ALS model of purchased units.
 
-    Confidence is the customer's net positive units of the product; products
-    are indexed to integers with StringIndexer (the index is a model of the
-    catalogue, not of the customers).
+    Confidence is the customer's positive units of the product.
     """
     prefs = (purchases.where(F.col("customer_id").isNotNull() & F.col("stock_code").isNotNull()
                              & (F.col("quantity") > 0))
              .groupBy(F.col("customer_id").cast("int").alias("customer_id"),
                       product_key().alias("product"))
              .agg(F.sum("quantity").cast("float").alias("units")))
-    indexer = StringIndexer(inputCol="product", outputCol="_item").fit(prefs)
-    indexed = indexer.transform(prefs).withColumn("_item", F.col("_item").cast("int"))
+    # Dense integer ids for products, numbered by a distributed ordered scan
+    # (no list of products is collected on the driver).
+    catalogue = prefs.select("product").distinct().withColumn("_all", F.lit(1))
+    ids = (ordered_scan(catalogue, ["_all"], ["product"], change_cols=["product"])
+           .select("product", F.col("run_changes").cast("int").alias("_item")))
+    indexed = prefs.join(ids, "product")
     als = ALS(userCol="customer_id", itemCol="_item", ratingCol="units", implicitPrefs=True,
               rank=rank, maxIter=10, regParam=0.1, alpha=1.0, seed=seed,
               coldStartStrategy="drop", checkpointInterval=5)

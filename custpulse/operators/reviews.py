@@ -8,7 +8,7 @@ per-review distinct words, so no review id or per-review sort is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custpulse.functions.text import (
@@ -86,9 +86,10 @@ def top_review_words_by_label(reviews: DataFrame, k: int = 20) -> DataFrame:
     exploded = (labelled.select("positive_review", F.explode("_t").alias("word"))
                 .where(is_word(F.col("word"))))
     counts = exploded.groupBy("positive_review", "word").agg(F.count(F.lit(1)).alias("occurrences"))
-    w = Window.partitionBy("positive_review").orderBy(F.col("occurrences").desc())
-    return (counts.withColumn("rank", F.rank().over(w).cast("int"))
-            .where(F.col("rank") <= k))
+    # Two labels: a distributed top-k per label, rather than one window task
+    # per label over its whole vocabulary.
+    return top_k_with_ties(counts.where(F.col("positive_review") == "1"), "occurrences", k).unionByName(
+        top_k_with_ties(counts.where(F.col("positive_review") == "0"), "occurrences", k))
 
 
 def review_length_stats(reviews: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ partial states merge across partitions before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custpulse.functions.purchase import country_key, month_start, product_key
@@ -73,13 +73,14 @@ def sampled_purchases_by_country(purchases: DataFrame, per_country: int = 100,
     Each stratum's inclusion probability is min(1, per_country / stratum
     size), so small countries are kept whole and large ones thinned;
     ``sample_weight`` (1 / probability) turns sample sums into unbiased
-    estimates of the full table's totals.  The per-country sizes are a small
-    aggregate joined back by broadcast (one row per country).
+    estimates of the full table's totals.  The per-country sizes are an
+    aggregate with one row per country key; adaptive execution broadcasts it
+    when its measured size allows.
     """
     keyed = purchases.withColumn("country_key", country_key())
     sizes = (keyed.groupBy(F.col("country_key").alias("_stratum"))
              .agg(F.count(F.lit(1)).alias("_stratum_rows")))
     prob = F.least(F.lit(1.0), F.lit(float(per_country)) / F.col("_stratum_rows"))
-    with_prob = keyed.join(F.broadcast(sizes), F.col("country_key").eqNullSafe(F.col("_stratum")))
+    with_prob = keyed.join(sizes, F.col("country_key").eqNullSafe(F.col("_stratum")))
     return (with_prob.where(F.rand(seed) < prob)
             .select(*purchases.columns, "country_key", (1.0 / prob).alias("sample_weight")))

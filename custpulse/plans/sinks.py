@@ -65,8 +65,9 @@ def land_review_records_raw(records: DataFrame, path: str) -> DataFrame:
     Dynamic partition overwrite replaces only the folders of the files being
     landed, so a redelivery overwrites its own path and other files stay.
     """
+    # A file's records come from one exploded row, so they already sit in one
+    # task; sorting within the partition keeps them in record order.
     (records.select("file_name", "record_number", "cid", "review_str")
-     .repartition("file_name")
      .sortWithinPartitions("file_name", "record_number")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
