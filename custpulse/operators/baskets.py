@@ -60,10 +60,12 @@ def _pair_inputs(purchases: DataFrame):
 
     A-priori pruning: a pair can only reach m common baskets if both of its
     products are in at least m baskets, so only those products are paired.
-    The (invoice, product) set is persisted because it feeds N, the product
-    counts and the pairing.
+    The (invoice, product) set is checkpointed because it feeds N, the
+    product counts and the pairing; the checkpoint also leaves no cached
+    blocks behind once the result has been used.
     """
-    items = basket_items(purchases).persist()
+    checkpoint_root(purchases.sparkSession)
+    items = basket_items(purchases).checkpoint()
     n = items.select(F.count_distinct("invoice_number")).first()[0]
     m = pair_min_support(n)
     counts = items.groupBy("product").agg(F.count(F.lit(1)).alias("cnt")).where(F.col("cnt") >= m)
@@ -124,7 +126,8 @@ def frequent_itemsets(purchases: DataFrame, min_support: float = 0.02) -> DataFr
     Parallel FP-growth splits transactions into item-conditional groups rather
     than enumerating subsets of every basket.
     """
-    b = baskets(purchases).select("items").persist()
+    checkpoint_root(purchases.sparkSession)
+    b = baskets(purchases).select("items").checkpoint()
     n = b.count()
     if n == 0:
         return purchases.sparkSession.createDataFrame(

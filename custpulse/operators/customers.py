@@ -58,13 +58,14 @@ def customer_lifetime_summary(purchases: DataFrame) -> DataFrame:
                  net_sum().alias("amount_spent")))
 
 
-def _active_months(purchases: DataFrame) -> DataFrame:
-    """Distinct (customer, month) activity plus each customer's first month."""
+def _active_months(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct (customer, month) activity with each customer's first month,
+    and the first months alone (one row per customer)."""
     active = (_identified(purchases).where(F.col("invoice_date").isNotNull())
               .select(_cust(), month_start(F.col("invoice_date")).alias("month"))
               .distinct())
     first = active.groupBy("customer_id").agg(F.min("month").alias("first_month"))
-    return active.join(first, "customer_id")
+    return active.join(first, "customer_id"), first
 
 
 def _months_between(later, earlier):
@@ -73,12 +74,11 @@ def _months_between(later, earlier):
 
 def monthly_cohort_retention(purchases: DataFrame) -> DataFrame:
     """Active customers of each first-purchase-month cohort in each later month."""
-    act = _active_months(purchases)
+    act, first = _active_months(purchases)
     grid = (act.groupBy(F.col("first_month").alias("cohort_month"),
                         _months_between(F.col("month"), F.col("first_month")).alias("months_since"))
             .agg(F.count(F.lit(1)).alias("active_customers")))
-    sizes = (act.where(F.col("month") == F.col("first_month"))
-             .groupBy(F.col("first_month").alias("cohort_month"))
+    sizes = (first.groupBy(F.col("first_month").alias("cohort_month"))
              .agg(F.count(F.lit(1)).alias("cohort_size")))
     return (grid.join(sizes, "cohort_month")
             .withColumn("retention", F.col("active_customers").cast("double") / F.col("cohort_size")))
@@ -86,7 +86,7 @@ def monthly_cohort_retention(purchases: DataFrame) -> DataFrame:
 
 def new_vs_returning_customers_monthly(purchases: DataFrame) -> DataFrame:
     """Per month: active customers, first-time ones and returning ones."""
-    act = _active_months(purchases)
+    act, _ = _active_months(purchases)
     return (act.groupBy("month")
             .agg(F.count(F.lit(1)).alias("active"),
                  F.count_if(F.col("month") == F.col("first_month")).alias("new"))

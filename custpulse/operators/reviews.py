@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custpulse.config import checkpoint_root
 from custpulse.functions.text import (
     DEFAULT_KEYWORDS, WHITESPACE_CLASS, is_word, positive_label, remove_stop_words, token_count,
     tokenize, words)
@@ -253,11 +254,15 @@ def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.8, min_words
     hash and array functions; every candidate is then checked with the exact
     Jaccard of its two word sets, so returned values are exact.
     """
+    checkpoint_root(reviews.sparkSession)
     current = dedupe_movie_review(reviews)
+    # Word sets are checkpointed: they feed the signatures and both sides of
+    # the exact check, and are far smaller than the reviews table.
     sets = (current.select("review_id",
                            F.array_distinct(F.filter(tokenize(F.col("review_str")),
                                                      lambda w: w != F.lit(""))).alias("ws"))
-            .where(F.size("ws") >= min_words))
+            .where(F.size("ws") >= min_words)
+            .checkpoint())
     base = sets.select("review_id", "ws", F.transform("ws", lambda w: F.xxhash64(w)).alias("_h"))
     sig = F.array(*[F.array_min(F.transform("_h", _seeded_hash(seed)))
                     for seed in range(bands * rows_per_band)])

@@ -57,6 +57,12 @@ def _same(a: pd.Series, b: pd.Series) -> pd.Series:
     return both_null | (a.astype(object) == b.astype(object)).fillna(False).astype(bool)
 
 
+def _same_value(a, b) -> bool:
+    if a is None or b is None or (isinstance(a, float) and pd.isna(a)) or (isinstance(b, float) and pd.isna(b)):
+        return (a is None or pd.isna(a)) and (b is None or pd.isna(b))
+    return a == b
+
+
 def _scan_batch(frame, keys, sum_cols, lag_cols, change_cols, carry):
     """Scan one sorted batch given the carry state of the key in progress.
 
@@ -125,16 +131,18 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list, sum_cols=(), lag_c
         [T.StructField("pid", T.IntegerType()), T.StructField("rows", T.LongType()),
          T.StructField("first_key", T.StringType()), T.StructField("last_key", T.StringType())]
         + [T.StructField("sum_" + c, T.LongType()) for c in sum_names]
-        + [T.StructField("last_" + c, schema[c].dataType) for c in carried])
+        + [T.StructField("last_" + c, schema[c].dataType) for c in carried]
+        + [T.StructField("first_" + c, schema[c].dataType) for c in change_cols])
 
     def summarize(batches):
         pid = TaskContext.get().partitionId()
-        carry, first, rows = None, None, 0
+        carry, first, first_vals, rows = None, None, {}, 0
         for b in batches:
             if not len(b):
                 continue
             if first is None:
                 first = _comparable(b.head(1), keys).iloc[0]
+                first_vals = {c: b[c].iloc[0] for c in change_cols}
             _, carry = _scan_batch(b, keys, sum_cols, lag_cols, change_cols, carry)
             rows += len(b)
         rec = {"pid": [pid], "rows": [rows], "first_key": [first],
@@ -143,6 +151,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list, sum_cols=(), lag_c
             rec["sum_" + c] = [carry[1][c] if carry else 0]
         for c in carried:
             rec["last_" + c] = [carry[2][c] if carry else None]
+        for c in change_cols:
+            rec["first_" + c] = [first_vals.get(c)]
         yield pd.DataFrame(rec)
 
     # One row per partition reaches the driver; never a row per key.
@@ -156,6 +166,12 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list, sum_cols=(), lag_c
             carry_in[r["pid"]] = state
         whole = state is not None and r["first_key"] == r["last_key"] == state[0]
         sums = {c: (state[1][c] if whole else 0) + r["sum_" + c] for c in sum_names}
+        if whole and change_cols:
+            # The summary pass counted this partition's first row as the start
+            # of its key; it only starts a run if its values differ from the
+            # last row of the partition before.
+            differs = any(not _same_value(r["first_" + c], state[2][c]) for c in change_cols)
+            sums["changes"] += (1 if differs else 0) - 1
         state = (r["last_key"], sums, {c: r["last_" + c] for c in carried})
 
     out_schema = T.StructType(list(schema.fields)
