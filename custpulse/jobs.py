@@ -105,6 +105,11 @@ def customer_country_conflicts(spark: SparkSession, tables_dir: str) -> DataFram
     return customers.customer_country_conflicts(_purchases(spark, tables_dir))
 
 
+def customer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shopping sessions per customer (gaps over 30 minutes split them), in batch."""
+    return customers.customer_sessions(_purchases(spark, tables_dir))
+
+
 def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_profile(_purchases(spark, tables_dir), _classified(spark, tables_dir))
 

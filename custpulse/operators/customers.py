@@ -345,3 +345,35 @@ SELECT customer_id, b.first_purchase, b.last_purchase, COALESCE(b.invoices, 0) A
             THEN CAST(r.review_score AS DOUBLE) / r.review_count END AS positive_share
 FROM b FULL JOIN r USING (customer_id) LEFT JOIN h USING (customer_id)
 """
+
+
+# A gap of exactly thirty minutes stays in the session.
+SESSION_GAP = dt.timedelta(minutes=30)
+
+
+def sessions_from_points(points: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
+    """Sessions from (customer_id, invoice_date, invoice_number, amount, lines) points.
+
+    An ordered scan per customer numbers the sessions (a new one where the
+    time since the previous point exceeds ``gap``), splitting a heavy
+    customer's history over several tasks; sessions are then plain groups.
+    """
+    numbered = ordered_scan(points, ["customer_id"], ["invoice_date"], gap=("invoice_date", gap))
+    return (numbered.groupBy("customer_id", F.col("run_changes").alias("_session"))
+            .agg(F.min("invoice_date").alias("session_start"), F.max("invoice_date").alias("session_end"),
+                 F.sum("lines").cast("bigint").alias("lines"),
+                 F.count_distinct("invoice_number").alias("invoices"),
+                 F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("amount"))
+            .drop("_session"))
+
+
+def session_points(purchases: DataFrame) -> DataFrame:
+    """Purchase lines reduced to (customer, time, invoice) points with amount and line count."""
+    return (_identified(purchases).where(F.col("invoice_date").isNotNull())
+            .groupBy(_cust(), "invoice_date", "invoice_number")
+            .agg(F.sum(line_amount()).cast(MONEY).alias("amount"), F.count(F.lit(1)).alias("lines")))
+
+
+def customer_sessions(purchases: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
+    """Shopping sessions per customer: rows more than ``gap`` apart start a new session."""
+    return sessions_from_points(session_points(purchases), gap)

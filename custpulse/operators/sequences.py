@@ -23,6 +23,7 @@ range, whatever the key distribution.
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 
 import pandas as pd
@@ -63,7 +64,7 @@ def _same_value(a, b) -> bool:
     return a == b
 
 
-def _scan_batch(frame, keys, sum_cols, lag_cols, change_cols, carry):
+def _scan_batch(frame, keys, sum_cols, lag_cols, change_cols, carry, gap=None):
     """Scan one sorted batch given the carry state of the key in progress.
 
     carry = (key id, running sums, last row's values) or None.  Returns the new
@@ -74,7 +75,8 @@ def _scan_batch(frame, keys, sum_cols, lag_cols, change_cols, carry):
     continues = bool(len(frame)) and carry is not None and kid.iloc[0] == carry[0]
     out = {}
     prev = {}
-    for c in dict.fromkeys(list(lag_cols) + list(change_cols)):
+    gap_cols = [gap[0]] if gap else []
+    for c in dict.fromkeys(list(lag_cols) + list(change_cols) + gap_cols):
         p = frame[c].groupby(gid).shift(1).astype(object)
         p = p.where(frame[c].groupby(gid).cumcount() > 0, None)
         if continues:
@@ -83,13 +85,17 @@ def _scan_batch(frame, keys, sum_cols, lag_cols, change_cols, carry):
     for c in lag_cols:
         out["prev_" + c] = prev[c]
     sums = {c: frame[c].fillna(0).astype("int64") for c in sum_cols}
-    if change_cols:
-        first_of_key = frame[change_cols[0]].groupby(gid).cumcount() == 0
+    if change_cols or gap:
+        first_of_key = frame[keys[0]].groupby(gid).cumcount() == 0
         if continues:
             first_of_key.iloc[0] = False
         changed = first_of_key.copy()
         for c in change_cols:
             changed |= ~_same(frame[c], prev[c]) & ~first_of_key
+        if gap:
+            c = gap[0]
+            before = pd.to_datetime(prev[c])
+            changed |= ((frame[c] - before) > pd.Timedelta(gap[1])).fillna(False) & ~first_of_key
         sums["changes"] = changed.astype("int64")
     for c, vals in sums.items():
         cs = vals.groupby(gid).cumsum()
@@ -104,14 +110,17 @@ def _scan_batch(frame, keys, sum_cols, lag_cols, change_cols, carry):
 
 
 def ordered_scan(df: DataFrame, keys: list[str], order: list, sum_cols=(), lag_cols=(),
-                 change_cols=(), partitions: int | None = None) -> DataFrame:
+                 change_cols=(), gap: tuple[str, dt.timedelta] | None = None,
+                 partitions: int | None = None) -> DataFrame:
     """Per key, in ``order`` (column names or Columns such as ``col(x).desc()``):
 
     * ``run_<c>``: inclusive cumulative sum of integer column c (NULL as 0);
     * ``prev_<c>``: c on the previous row of the same key (NULL on the first);
     * ``run_changes`` (when change_cols is given): 1 on a key's first row, plus
       one for every row where some change column differs from the previous
-      row: a run number for runs of equal values, or a dense rank.
+      row: a run number for runs of equal values, or a dense rank;
+    * with ``gap=(c, delta)`` a run also starts where timestamp c is more than
+      delta after the previous row's (sessions: equal gaps stay in the run).
 
     Rows of one key tied in ``order`` are scanned in an arbitrary order.
     """
@@ -124,15 +133,16 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list, sum_cols=(), lag_c
     ranged = (df.withColumn(_KEY, _key_text(keys))
               .repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols).checkpoint())
     schema = ranged.schema
-    carried = list(dict.fromkeys(lag_cols + change_cols))
-    sum_names = sum_cols + (["changes"] if change_cols else [])
+    breaks = change_cols + ([gap[0]] if gap else [])
+    carried = list(dict.fromkeys(lag_cols + breaks))
+    sum_names = sum_cols + (["changes"] if breaks else [])
 
     summary_schema = T.StructType(
         [T.StructField("pid", T.IntegerType()), T.StructField("rows", T.LongType()),
          T.StructField("first_key", T.StringType()), T.StructField("last_key", T.StringType())]
         + [T.StructField("sum_" + c, T.LongType()) for c in sum_names]
         + [T.StructField("last_" + c, schema[c].dataType) for c in carried]
-        + [T.StructField("first_" + c, schema[c].dataType) for c in change_cols])
+        + [T.StructField("first_" + c, schema[c].dataType) for c in dict.fromkeys(breaks)])
 
     def summarize(batches):
         pid = TaskContext.get().partitionId()
@@ -142,8 +152,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list, sum_cols=(), lag_c
                 continue
             if first is None:
                 first = _comparable(b.head(1), keys).iloc[0]
-                first_vals = {c: b[c].iloc[0] for c in change_cols}
-            _, carry = _scan_batch(b, keys, sum_cols, lag_cols, change_cols, carry)
+                first_vals = {c: b[c].iloc[0] for c in breaks}
+            _, carry = _scan_batch(b, keys, sum_cols, lag_cols, change_cols, carry, gap)
             rows += len(b)
         rec = {"pid": [pid], "rows": [rows], "first_key": [first],
                "last_key": [carry[0] if carry else None]}
@@ -151,7 +161,7 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list, sum_cols=(), lag_c
             rec["sum_" + c] = [carry[1][c] if carry else 0]
         for c in carried:
             rec["last_" + c] = [carry[2][c] if carry else None]
-        for c in change_cols:
+        for c in dict.fromkeys(breaks):
             rec["first_" + c] = [first_vals.get(c)]
         yield pd.DataFrame(rec)
 
@@ -166,11 +176,13 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list, sum_cols=(), lag_c
             carry_in[r["pid"]] = state
         whole = state is not None and r["first_key"] == r["last_key"] == state[0]
         sums = {c: (state[1][c] if whole else 0) + r["sum_" + c] for c in sum_names}
-        if whole and change_cols:
+        if whole and breaks:
             # The summary pass counted this partition's first row as the start
             # of its key; it only starts a run if its values differ from the
-            # last row of the partition before.
+            # last row of the partition before (or lie more than the gap after it).
             differs = any(not _same_value(r["first_" + c], state[2][c]) for c in change_cols)
+            if gap:
+                differs = differs or (r["first_" + gap[0]] - state[2][gap[0]]) > gap[1]
             sums["changes"] += (1 if differs else 0) - 1
         state = (r["last_key"], sums, {c: r["last_" + c] for c in carried})
 
@@ -183,7 +195,7 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list, sum_cols=(), lag_c
         for b in batches:
             if not len(b):
                 continue
-            cols_out, carry = _scan_batch(b, keys, sum_cols, lag_cols, change_cols, carry)
+            cols_out, carry = _scan_batch(b, keys, sum_cols, lag_cols, change_cols, carry, gap)
             res = b.copy()
             for c in sum_names:
                 res["run_" + c] = cols_out["run_" + c].astype("int64")

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from custpulse.functions.purchase import MONEY, line_amount
 from custpulse.functions.text import positive_label
+from custpulse.operators.customers import session_points, sessions_from_points
 from custpulse.schemas import REJECTED_LINE, TYPED_PURCHASE_LINE
 from custpulse.sources.purchase_text import accepted_rows, parse_purchase_lines, rejected_rows
 from custpulse.sources.review_files import first_delivery, parse_review_records
@@ -260,21 +261,6 @@ _SESSION_POINT = T.StructType([
     T.StructField("lines", T.LongType()),
 ])
 
-# A gap of exactly thirty minutes stays in the session: session windows end
-# one microsecond after the thirty minutes (timestamps are in microseconds).
-SESSION_GAP = "30 minutes 1 microsecond"
-
-
-def customer_sessions(points: DataFrame) -> DataFrame:
-    """Sessions per customer from (customer_id, invoice_date, invoice_number, amount, lines)."""
-    return (points.groupBy("customer_id", F.session_window("invoice_date", SESSION_GAP).alias("_w"))
-            .agg(F.min("invoice_date").alias("session_start"), F.max("invoice_date").alias("session_end"),
-                 F.sum("lines").cast("bigint").alias("lines"),
-                 F.count_distinct("invoice_number").alias("invoices"),
-                 F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("amount"))
-            .drop("_w"))
-
-
 def customer_session_stream(purchases: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Shopping sessions (gaps over 30 minutes split them) from the purchase stream.
 
@@ -283,19 +269,15 @@ def customer_session_stream(purchases: DataFrame, out: str, checkpoint: str) ->
     sessions they belong to.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pts = (batch.where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
-               .groupBy(F.col("customer_id").cast("bigint").alias("customer_id"), "invoice_date",
-                        "invoice_number")
-               .agg(F.sum(line_amount()).cast(MONEY).alias("amount"), F.count(F.lit(1)).alias("lines")))
-        write_batch(pts, f"{out}/points", batch_id)
+        write_batch(session_points(batch), f"{out}/points", batch_id)
 
     run_available(purchases.writeStream.foreachBatch(handle), checkpoint)
     return read_customer_sessions(purchases.sparkSession, out)
 
 
 def read_customer_sessions(spark: SparkSession, out: str) -> DataFrame:
-    pts = read_batches(spark, f"{out}/points", _SESSION_POINT)
-    return customer_sessions(pts)
+    pts = read_batches(spark, f"{out}/points", _SESSION_POINT).drop("batch_id")
+    return sessions_from_points(pts)
 
 
 

@@ -39,3 +39,24 @@ def test_descending_order_gives_dense_rank(spark):
     out = ordered_scan(df, ["c"], [F.col("v").desc(), F.col("id")], change_cols=["v"], partitions=3)
     got = sorted((r["id"], r["run_changes"]) for r in out.collect())
     assert got == [(0, 2), (1, 2), (2, 3), (3, 1), (4, 1), (5, 1), (6, 1), (7, 2)]
+
+
+def test_gap_runs_match_a_window_sessionization(spark):
+    rng = random.Random(3)
+    t0 = dt.datetime(2021, 1, 1)
+    rows = []
+    for i in range(2500):
+        k = 7 if rng.random() < 0.6 else rng.randint(1, 30)
+        rows.append((k, t0 + dt.timedelta(minutes=rng.choice([0, 10, 30, 31, 45]) * rng.randint(0, 400)), i))
+    # exact 30-minute steps for one key: a gap of exactly 30 minutes stays in the session
+    rows += [(99, t0 + dt.timedelta(minutes=30 * j), 10000 + j) for j in range(50)]
+    df = spark.createDataFrame(rows, "k int, t timestamp_ntz, id int")
+    out = ordered_scan(df, ["k"], ["t", "id"], gap=("t", dt.timedelta(minutes=30)), partitions=6)
+    w = Window.partitionBy("k").orderBy("t", "id")
+    gap = F.timestamp_diff("SECOND", F.lag("t").over(w), F.col("t"))
+    start = F.when(gap.isNull() | (gap > 1800), 1).otherwise(0)
+    ref = df.withColumn("_s", start).select(
+        "id", F.sum("_s").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("n"))
+    got = dict((r["id"], r["run_changes"]) for r in out.collect())
+    assert got == dict((r["id"], r["n"]) for r in ref.collect())
+    assert {got[10000 + j] for j in range(50)} == {1}
