@@ -15,7 +15,7 @@ from custpulse.config import checkpoint_root, work_dir
 from custpulse.operators import (
     baskets, customers, metrics, models, quality, revenue, reviews, sketches, snapshots)
 from custpulse.plans import flows, sinks, warehouse
-from custpulse.sources.purchase_text import parse_purchase_lines, rejected_rows
+from custpulse.sources.purchase_text import rejected_rows
 from custpulse.sources.review_files import latest_delivery, parse_review_records
 from custpulse.sources.review_files import review_file_arrival_report as review_file_report
 from custpulse.schemas import FILE_LINES, MOVIE_REVIEW, REVIEW_FILES, USER_PURCHASE
@@ -300,7 +300,10 @@ def positive_review_share_by_country(spark: SparkSession, tables_dir: str) -> Da
 # --- delivered files --------------------------------------------------------
 
 def load_user_purchase_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = parse_purchase_lines(read_table(spark, tables_dir, "purchase_file_lines"), "text")
+    """The purchase load's quarantine: every refused line with the rule it breaks."""
+    parsed = warehouse.stage_purchase_lines(
+        spark, read_table(spark, tables_dir, "purchase_file_lines"),
+        work_dir(spark, "purchase_rejects") + "/parsed", "text")
     return rejected_rows(parsed)
 
 

@@ -56,6 +56,17 @@ def publish_metric(spark: SparkSession, metric: DataFrame, table: str, run_date,
     return spark.table(table).select(*METRIC_COLUMNS)
 
 
+def stage_purchase_lines(spark: SparkSession, lines: DataFrame, stage_path: str,
+                         dialect: str = "text") -> DataFrame:
+    """Parse every line once into ``stage_path`` and return the staged result.
+
+    Staging also keeps the accept/reject filters from being pushed into the
+    parsing projection, where they would evaluate the parsing rules again.
+    """
+    parse_purchase_lines(lines, dialect).write.mode("overwrite").parquet(stage_path)
+    return spark.read.parquet(stage_path)
+
+
 class RejectedLines(ValueError):
     """Raised in fail mode when the load finds a line it must refuse."""
 
@@ -73,8 +84,7 @@ def replace_purchase_table(spark: SparkSession, lines: DataFrame, table: str, st
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
-    parse_purchase_lines(lines, dialect).write.mode("overwrite").parquet(stage_path)
-    parsed = spark.read.parquet(stage_path)
+    parsed = stage_purchase_lines(spark, lines, stage_path, dialect)
     rejected = rejected_rows(parsed)
     rejected.write.mode("overwrite").parquet(quarantine_path)
     if on_error == "fail":
