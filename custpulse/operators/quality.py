@@ -110,3 +110,41 @@ WHERE CASE r.rule
                 OR (p.quantity > 0 AND COALESCE(starts_with(p.invoice_number, 'C'), false)), false)
 END
 """
+
+PURCHASE_COLUMN_PROFILE_SQL = """
+SELECT 'invoice_number' AS column_name, COUNT(*) AS row_count, COUNT(*) - COUNT(invoice_number) AS null_count,
+       COUNT(*) FILTER (WHERE trim(invoice_number, ' ') = '') AS blank_count, COUNT(DISTINCT invoice_number) AS distinct_count,
+       CAST(MIN(length(invoice_number)) AS INT) AS min_length, CAST(MAX(length(invoice_number)) AS INT) AS max_length
+FROM user_purchase
+UNION ALL
+SELECT 'stock_code' AS column_name, COUNT(*) AS row_count, COUNT(*) - COUNT(stock_code) AS null_count,
+       COUNT(*) FILTER (WHERE trim(stock_code, ' ') = '') AS blank_count, COUNT(DISTINCT stock_code) AS distinct_count,
+       CAST(MIN(length(stock_code)) AS INT) AS min_length, CAST(MAX(length(stock_code)) AS INT) AS max_length
+FROM user_purchase
+UNION ALL
+SELECT 'detail' AS column_name, COUNT(*) AS row_count, COUNT(*) - COUNT(detail) AS null_count,
+       COUNT(*) FILTER (WHERE trim(detail, ' ') = '') AS blank_count, COUNT(DISTINCT detail) AS distinct_count,
+       CAST(MIN(length(detail)) AS INT) AS min_length, CAST(MAX(length(detail)) AS INT) AS max_length
+FROM user_purchase
+UNION ALL
+SELECT 'quantity', COUNT(*), COUNT(*) - COUNT(quantity), 0, COUNT(DISTINCT quantity),
+       CAST(NULL AS INT), CAST(NULL AS INT)
+FROM user_purchase
+UNION ALL
+SELECT 'invoice_date', COUNT(*), COUNT(*) - COUNT(invoice_date), 0, COUNT(DISTINCT invoice_date),
+       CAST(NULL AS INT), CAST(NULL AS INT)
+FROM user_purchase
+UNION ALL
+SELECT 'unit_price', COUNT(*), COUNT(*) - COUNT(unit_price), 0, COUNT(DISTINCT unit_price),
+       CAST(NULL AS INT), CAST(NULL AS INT)
+FROM user_purchase
+UNION ALL
+SELECT 'customer_id', COUNT(*), COUNT(*) - COUNT(customer_id), 0, COUNT(DISTINCT customer_id),
+       CAST(NULL AS INT), CAST(NULL AS INT)
+FROM user_purchase
+UNION ALL
+SELECT 'country' AS column_name, COUNT(*) AS row_count, COUNT(*) - COUNT(country) AS null_count,
+       COUNT(*) FILTER (WHERE trim(country, ' ') = '') AS blank_count, COUNT(DISTINCT country) AS distinct_count,
+       CAST(MIN(length(country)) AS INT) AS min_length, CAST(MAX(length(country)) AS INT) AS max_length
+FROM user_purchase
+"""
