@@ -180,13 +180,47 @@ _TALLY = T.StructType([
 ])
 
 
+TALLY_BUCKETS = 64
+
+
+def _bucket(col):
+    return F.pmod(F.xxhash64(col), F.lit(TALLY_BUCKETS)).cast("int")
+
+
+def _latest_versions(spark: SparkSession, table: str, before: int | None = None) -> dict[int, int]:
+    """bucket -> newest batch id (below ``before``) that wrote a version of it."""
+    out = {}
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return out
+    for b in fs.listStatus(root):
+        name = b.getPath().getName()
+        if not (b.isDirectory() and name.startswith("bucket=")):
+            continue
+        ids = [i for i in batch_ids(spark, b.getPath().toString()) if before is None or i < before]
+        if ids:
+            out[int(name.split("=", 1)[1])] = ids[-1]
+    return out
+
+
+def _read_versions(spark: SparkSession, table: str, versions: dict[int, int]) -> DataFrame:
+    if not versions:
+        return spark.createDataFrame([], _TALLY)
+    paths = [f"{table}/bucket={b}/batch_id={i}" for b, i in sorted(versions.items())]
+    return spark.read.schema(_TALLY).parquet(*paths)
+
+
 def review_tally_upsert_stream(reviews: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Merge each micro-batch's per-customer review tallies into a keyed table.
 
-    The table is versioned by batch id: batch n reads the latest version
-    before n, adds its tallies to existing customers, inserts new ones and
-    writes version n.  A replayed batch rewrites version n from the same
-    inputs, so no batch is ever counted twice.
+    The table is split into hash buckets of customer_id, each kept as versions
+    named by batch id.  Batch n adds its tallies to the latest version (before
+    n) of every bucket it touches, inserting new customers, and writes version
+    n of those buckets only; untouched buckets are not rewritten.  A replayed
+    batch rewrites its own versions from the same inputs, so no batch is ever
+    counted twice.
     """
     table = f"{out}/table"
     spark = reviews.sparkSession
@@ -195,29 +229,31 @@ def review_tally_upsert_stream(reviews: DataFrame, out: str, checkpoint: str) ->
         tallies = (batch.where(F.col("cid").isNotNull())
                    .groupBy(F.col("cid").cast("bigint").alias("customer_id"))
                    .agg(F.count_if(positive_label(F.col("review_str")) == "1").alias("s"),
-                        F.count(F.lit(1)).alias("c")))
-        earlier = [i for i in batch_ids(spark, table) if i < batch_id]
-        if earlier:
-            current = spark.read.schema(_TALLY).parquet(f"{table}/batch_id={earlier[-1]}")
-        else:
-            current = spark.createDataFrame([], _TALLY)
-        merged = (current.join(tallies, "customer_id", "full")
+                        F.count(F.lit(1)).alias("c"))
+                   .withColumn("bucket", _bucket(F.col("customer_id")))
+                   .persist())
+        # At most TALLY_BUCKETS small integers reach the driver.
+        touched = [r[0] for r in tallies.select("bucket").distinct().collect()]
+        previous = {b: i for b, i in _latest_versions(spark, table, before=batch_id).items() if b in touched}
+        current = _read_versions(spark, table, previous).withColumn("bucket", _bucket(F.col("customer_id")))
+        merged = (current.join(tallies, ["customer_id", "bucket"], "full")
                   .select("customer_id",
                           (F.coalesce("review_score", F.lit(0)) + F.coalesce("s", F.lit(0)))
                           .cast("bigint").alias("review_score"),
                           (F.coalesce("review_count", F.lit(0)) + F.coalesce("c", F.lit(0)))
-                          .cast("bigint").alias("review_count")))
-        write_batch(merged, table, batch_id)
+                          .cast("bigint").alias("review_count"),
+                          "bucket", F.lit(batch_id).alias("batch_id")))
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", "batch_id").parquet(table))
+        tallies.unpersist()
 
     run_available(reviews.writeStream.foreachBatch(handle), checkpoint)
     return read_tally_table(spark, out)
 
 
 def read_tally_table(spark: SparkSession, out: str) -> DataFrame:
-    ids = batch_ids(spark, f"{out}/table")
-    if not ids:
-        return spark.createDataFrame([], _TALLY)
-    return spark.read.schema(_TALLY).parquet(f"{out}/table/batch_id={ids[-1]}")
+    """The current table: the newest version of every bucket."""
+    return _read_versions(spark, f"{out}/table", _latest_versions(spark, f"{out}/table"))
 
 
 # --- purchase rows ----------------------------------------------------------
