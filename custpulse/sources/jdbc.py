@@ -52,3 +52,17 @@ def extract_to_parquet(spark: SparkSession, url: str, table: str, split_column:
     df = read_table_parallel(spark, url, table, split_column, lower, upper, partitions, properties)
     df.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def write_table_jdbc(df: DataFrame, url: str, table: str, mode: str = "append",
+                     properties: dict[str, str] | None = None, batch_size: int = 10000,
+                     partitions: int | None = None) -> None:
+    """Bulk-load rows into a database table with batched inserts per partition.
+
+    Each partition commits on its own, so validate the rows before calling this
+    (as the typed purchase load does); ``partitions`` bounds the number of
+    concurrent connections.
+    """
+    out = df.coalesce(partitions) if partitions else df
+    props = {"batchsize": str(batch_size), **(properties or {})}
+    out.write.jdbc(url, table, mode=mode, properties=props)

@@ -114,3 +114,36 @@ def review_file_arrival_report(files: DataFrame, late_after_days: int = 3) -> Da
     return (per_file.join(counts, "file_name")
             .select("file_name", "feed_date", "deliveries", "first_delivered_at", "last_delivered_at",
                     lag.cast("double").alias("lag_hours"), late.alias("late"), "records"))
+
+
+# Spark's CSV reader in the vendor dialect: doubled quotes inside quoted
+# fields, quoted line breaks, no trimming.
+REVIEW_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def read_review_csv(spark, path: str, schema: str | None = "cid int, review_str string") -> DataFrame:
+    """Read review CSV files from storage (a file, folder or glob) with Spark's reader.
+
+    Columns are bound by header name: the files are read as text columns named
+    by their header (reading names costs only the header line, not a pass over
+    the data), then the schema's columns are picked by name and cast with
+    ``try_cast``; a column missing from the header is NULL.  With
+    ``schema=None`` the header's columns come back as text.  ``multiLine``
+    keeps quoted line breaks inside their record (and makes each file a
+    single split).
+    """
+    raw = spark.read.options(**REVIEW_CSV_OPTIONS).csv(path)
+    if schema is None:
+        return raw
+    fields = T.StructType.fromDDL(schema).fields if isinstance(schema, str) else schema.fields
+    return raw.select(*[
+        (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in raw.columns
+         else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in fields])

@@ -70,3 +70,17 @@ def test_arrival_report(spark):
     assert rep["x.csv"]["deliveries"] == 2 and rep["x.csv"]["late"] is True
     assert rep["x.csv"]["lag_hours"] == 72.0 and rep["x.csv"]["records"] == 4
     assert rep["y.csv"]["late"] is False and rep["y.csv"]["lag_hours"] == 6.5 and rep["y.csv"]["records"] == 1
+
+
+def test_review_csv_files_on_storage(spark, tmp_path):
+    # Made-up vendor file in the CSV dialect.
+    path = tmp_path / "movie_review.csv"
+    path.write_text(GOLDEN.replace("cid,review_str", "review_str,cid").replace(
+        '1,"he said ""wow"", good film"', '"he said ""wow"", good film",1').replace(
+        '1,"line one\ngood two"', '"line one\ngood two",1').replace("1,dull", "dull,1").replace("3,\n", ",3\n"),
+        encoding="utf-8")
+    from custpulse.sources.review_files import read_review_csv
+    rows = read_review_csv(spark, str(path)).collect()
+    got = sorted((r["cid"], r["review_str"]) for r in rows if r["review_str"] is not None)
+    assert got == [(1, "dull"), (1, 'he said "wow", good film'), (1, "line one\ngood two")]
+    assert len(rows) == 4 and {r["cid"] for r in rows} == {1, 3}
