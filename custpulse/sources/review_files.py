@@ -147,3 +147,26 @@ def read_review_csv(spark, path: str, schema: str | None = "cid int, review_str
         (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in raw.columns
          else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in fields])
+
+
+def review_file_stream(spark, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Vendor CSV files landing in a folder, as a stream of (file_name, feed_date,
+    delivered_at, content): one row per file.
+
+    ``file_name`` is the file's path, ``feed_date`` the first yyyy-MM-dd in the
+    path, ``delivered_at`` the file's modification time, ``content`` the
+    whole text.  The file source remembers the paths it has taken, so a file
+    is read once.
+    """
+    reader = (spark.readStream.format("text").option("wholetext", "true")
+              .option("recursiveFileLookup", "true"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.load(landing_dir)
+    path = F.col("_metadata.file_path")
+    return files.select(
+        path.alias("file_name"),
+        F.try_to_date(F.regexp_extract(path, "([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), "yyyy-MM-dd")
+        .alias("feed_date"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
+        F.col("value").alias("content"))

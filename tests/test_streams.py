@@ -128,3 +128,22 @@ def test_hourly_revenue_and_sessions_with_late_rows(spark, tmp_path):
     assert got == [(1, t0, t0 + dt.timedelta(minutes=30), 2),
                    (1, t0 + dt.timedelta(minutes=61), t0 + dt.timedelta(minutes=61), 1),
                    (2, t0 - dt.timedelta(days=90), t0 - dt.timedelta(days=90), 1)]
+
+
+def test_review_ingest_from_a_landing_folder_of_csv_files(spark, tmp_path):
+    from custpulse.sources.review_files import review_file_stream
+    landing = tmp_path / "landing"
+    day1 = landing / "2021-10-01"
+    day1.mkdir(parents=True)
+    # Made-up vendor files.
+    (day1 / "movie_review.csv").write_text('cid,review_str\r\n1,"so good\r\nreally, yes"\r\n2,bad\r\n', encoding="utf-8")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    first = sj.ingest_review_file_stream(review_file_stream(spark, str(landing)), out, ckpt)
+    assert rows(first, ["record_number", "cid", "positive_review"]) == [(1, 1, "1"), (2, 2, "0")]
+    day2 = landing / "2021-10-02"
+    day2.mkdir()
+    (day2 / "movie_review.csv").write_text("cid,review_str\n3,GOOD\n", encoding="utf-8")
+    final = sj.ingest_review_file_stream(review_file_stream(spark, str(landing)), out, ckpt)
+    got = rows(final, ["feed_date", "record_number", "cid", "positive_review"])
+    assert got == [(dt.date(2021, 10, 1), 1, 1, "1"), (dt.date(2021, 10, 1), 2, 2, "0"),
+                   (dt.date(2021, 10, 2), 1, 3, "1")]
