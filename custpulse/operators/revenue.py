@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from custpulse.config import checkpoint_root
 from custpulse.functions.purchase import (
-    MONEY, METRIC_MONEY, country_key, is_return_invoice, line_amount, month_start,
+    MONEY, country_key, is_return_invoice, line_amount, month_start,
     net_sum, product_key)
 from custpulse.operators.metrics import amount_spent_per_customer
 from custpulse.operators.sequences import ordered_scan
