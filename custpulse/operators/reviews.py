@@ -379,3 +379,17 @@ SELECT country, COUNT(DISTINCT cid) AS reviewers, COUNT(*) AS reviews,
        CAST(COUNT(*) FILTER (WHERE lbl = '1') AS DOUBLE) / COUNT(*) AS positive_share
 FROM r GROUP BY country
 """
+
+_TOKENS_SQL = (
+    "CASE WHEN review_str IS NULL THEN NULL "
+    "WHEN regexp_full_match(review_str, '[ \\t\\n\\x0B\\f\\r]+') THEN CAST([] AS VARCHAR[]) "
+    "ELSE regexp_split_to_array(regexp_replace(lower(review_str), '[ \\t\\n\\x0B\\f\\r]+$', ''), "
+    "'[ \\t\\n\\x0B\\f\\r]') END")
+
+REVIEW_TOKEN_PREVIEW_SQL = f"""
+SELECT review_id, review_str, {_TOKENS_SQL} AS review_token,
+       CAST(len({_TOKENS_SQL}) AS INT) AS tokens
+FROM movie_review
+ORDER BY review_id ASC NULLS LAST, feed_date ASC, review_str ASC NULLS FIRST
+LIMIT 5
+"""
