@@ -14,6 +14,7 @@ from custpulse.sources.review_files import (
 
 SCHEMA = "file_name string, feed_date date, delivered_at timestamp_ntz, content string"
 
+# A made-up vendor review file in the CSV dialect (quotes, a quoted line break, an empty review).
 GOLDEN = ('cid,review_str\n1,"he said ""wow"", good film"\n1,"line one\ngood two"\n1,dull\n3,\n')
 
 

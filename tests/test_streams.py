@@ -36,6 +36,7 @@ def purchase_file(spark, name, body):
 
 
 def test_purchase_file_stream_restarts_and_takes_each_file_once(spark, tmp_path):
+    # Made-up delivered files; "bad line" is broken on purpose.
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     f1 = purchase_file(spark, "a.csv", ["1,A,x,1,2021-01-01 10:00:00,1.000,1,UK", "bad line"])
     f2 = purchase_file(spark, "b.csv", ["2,B,y,2,2021-01-02 10:00:00,2.000,2,UK"])
