@@ -84,7 +84,9 @@ def daily_behavior_refresh(spark: SparkSession, purchase_lines: DataFrame, revie
     purchases = replace_purchase_table(spark, purchase_lines, f"{namespace}.user_purchase",
                                        paths.purchase_stage, paths.purchase_quarantine)
     cutoff = dt.datetime.combine(run_date + dt.timedelta(days=1), dt.time())
-    delivered = review_files.where(F.col("delivered_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    # Built from text so that no session time zone is involved.
+    delivered = review_files.where(
+        F.col("delivered_at") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
     latest = latest_delivery(delivered)
     land_review_records_raw(parse_review_records(latest.select("file_name", "content")),
                             paths.raw_reviews)
