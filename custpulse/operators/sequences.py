@@ -37,8 +37,6 @@ from custpulse.config import checkpoint_root
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NULL = "\x00<null>"
-
-
 _KEY = "_scan_key"
 
 
@@ -48,7 +46,7 @@ def _key_text(keys: list[str]):
     return F.concat_ws("\x01", *[F.coalesce(F.col(k).cast("string"), F.lit(_NULL)) for k in keys])
 
 
-def _comparable(frame: pd.DataFrame, keys: list[str]) -> pd.Series:
+def _key_of(frame: pd.DataFrame) -> pd.Series:
     return frame[_KEY]
 
 
@@ -59,6 +57,7 @@ def _same(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def _same_value(a, b) -> bool:
+    """NULL-safe equality of two scalars."""
     if a is None or b is None or (isinstance(a, float) and pd.isna(a)) or (isinstance(b, float) and pd.isna(b)):
         return (a is None or pd.isna(a)) and (b is None or pd.isna(b))
     return a == b
@@ -70,7 +69,7 @@ def _scan_batch(frame, keys, sum_cols, lag_cols, change_cols, carry, gap=None):
     carry = (key id, running sums, last row's values) or None.  Returns the new
     columns and the carry for the next batch.
     """
-    kid = _comparable(frame, keys)
+    kid = _key_of(frame)
     gid = kid.ne(kid.shift()).cumsum()
     continues = bool(len(frame)) and carry is not None and kid.iloc[0] == carry[0]
     out = {}
@@ -151,7 +150,7 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list, sum_cols=(), lag_c
             if not len(b):
                 continue
             if first is None:
-                first = _comparable(b.head(1), keys).iloc[0]
+                first = _key_of(b.head(1)).iloc[0]
                 first_vals = {c: b[c].iloc[0] for c in breaks}
             _, carry = _scan_batch(b, keys, sum_cols, lag_cols, change_cols, carry, gap)
             rows += len(b)
