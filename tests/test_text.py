@@ -85,3 +85,23 @@ def test_plan_of_label_stays_in_codegen(spark):
     plan = df.select(positive_label(F.col("review_str"))).__getattribute__("_jdf") \
         .queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_review_tokens_job_against_spark_ml(spark, data_root):
+    from custpulse import jobs
+    for tables in ("sf0.01", "odd"):
+        out = jobs.review_tokens(spark, f"{data_root}/{tables}").collect()
+        src = spark.read.parquet(f"{data_root}/{tables}/movie_review.parquet").count()
+        assert len(out) == src
+        texts = [(i, r["review_token"], r["tokens"], r["filtered"]) for i, r in enumerate(out)]
+        nulls = [t for t in texts if t[1] is None]
+        assert all(t[2] is None and t[3] is None for t in nulls)
+        # Spark ML's Tokenizer fails on NULL text, so it sees only the rest.
+        rebuilt = spark.read.parquet(f"{data_root}/{tables}/movie_review.parquet") \
+            .where(F.col("review_str").isNotNull()).select("review_str").collect()
+        df = spark.createDataFrame([(r[0],) for r in rebuilt], "review_str string")
+        ml = Tokenizer(inputCol="review_str", outputCol="t").transform(df)
+        ml = StopWordsRemover(inputCol="t", outputCol="f").transform(ml)
+        want = sorted((tuple(r["t"]), len(r["t"]), tuple(r["f"])) for r in ml.collect())
+        got = sorted((tuple(t[1]), t[2], tuple(t[3])) for t in texts if t[1] is not None)
+        assert got == want
