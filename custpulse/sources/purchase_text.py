@@ -155,3 +155,40 @@ def accepted_rows(parsed: DataFrame) -> DataFrame:
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_number", "line", "reason")
+
+
+def _file_lines(files: DataFrame) -> DataFrame:
+    """(file_name, line_number, line) from (file_name, content) rows.
+
+    Lines end at LF (a CR before it is part of the terminator); a final
+    terminator does not start an extra empty line.
+    """
+    body = F.regexp_replace(F.col("content"), "\\r?\\n$", "")
+    return (files.select("file_name", F.posexplode(F.split(body, "\\r?\\n", -1)).alias("_i", "line"))
+            .select("file_name", (F.col("_i") + 1).cast("bigint").alias("line_number"), "line"))
+
+
+def _whole_files(reader, path: str) -> DataFrame:
+    df = reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true").load(path)
+    return df.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
+
+
+def read_purchase_files(spark, path: str) -> DataFrame:
+    """Delivered purchase text files on storage as (file_name, line_number, line).
+
+    Each file is read whole so its lines can be numbered (line 1 is the
+    header); files are distributed across tasks, one file per task.
+    """
+    return _file_lines(_whole_files(spark.read, path))
+
+
+def purchase_file_stream(spark, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Purchase files landing in a folder, as a stream of numbered lines.
+
+    The file source takes each path once and delivers all lines of a file in
+    the same micro-batch.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _file_lines(_whole_files(reader, landing_dir))

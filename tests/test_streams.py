@@ -148,3 +148,21 @@ def test_review_ingest_from_a_landing_folder_of_csv_files(spark, tmp_path):
     got = rows(final, ["feed_date", "record_number", "cid", "positive_review"])
     assert got == [(dt.date(2021, 10, 1), 1, 1, "1"), (dt.date(2021, 10, 1), 2, 2, "0"),
                    (dt.date(2021, 10, 2), 1, 3, "1")]
+
+
+def test_purchase_files_on_storage_batch_and_stream(spark, tmp_path):
+    from custpulse.sources.purchase_text import purchase_file_stream, read_purchase_files
+    landing = tmp_path / "purchases"
+    landing.mkdir()
+    # Made-up delivered purchase files: CR LF endings, a last line without terminator, a bad line.
+    (landing / "a.csv").write_text(HEADER + "\r\n1,A,x,1,2021-01-01 10:00:00,1.000,1,UK\r\nbad\r\n",
+                                   encoding="utf-8")
+    (landing / "b.csv").write_text(HEADER + "\n2,B,y,2,2021-01-02 10:00:00,2.000,2,UK", encoding="utf-8")
+    lines = read_purchase_files(spark, str(landing))
+    got = sorted((r["file_name"].rsplit("/", 1)[-1], r["line_number"], r["line"]) for r in lines.collect())
+    assert got == [("a.csv", 1, HEADER), ("a.csv", 2, "1,A,x,1,2021-01-01 10:00:00,1.000,1,UK"),
+                   ("a.csv", 3, "bad"), ("b.csv", 1, HEADER),
+                   ("b.csv", 2, "2,B,y,2,2021-01-02 10:00:00,2.000,2,UK")]
+    loaded = sj.load_purchase_file_stream(purchase_file_stream(spark, str(landing)), str(tmp_path / "o"),
+                                          str(tmp_path / "ck"))
+    assert sorted(r["invoice_number"] for r in loaded.collect()) == ["1", "2"]
