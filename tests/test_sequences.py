@@ -60,3 +60,13 @@ def test_gap_runs_match_a_window_sessionization(spark):
     got = dict((r["id"], r["run_changes"]) for r in out.collect())
     assert got == dict((r["id"], r["n"]) for r in ref.collect())
     assert {got[10000 + j] for j in range(50)} == {1}
+
+
+def test_a_key_with_most_rows_is_spread_over_many_tasks(spark):
+    rows = [(1 if i % 10 else i, i, 1) for i in range(5000)]  # key 1 holds 90% of the rows
+    df = spark.createDataFrame(rows, "k int, t int, v int")
+    out = ordered_scan(df, ["k"], ["t"], sum_cols=["v"], partitions=8)
+    spread = (out.where("k = 1").select(F.spark_partition_id().alias("p")).distinct().count())
+    assert spread >= 6
+    last = out.where("k = 1").agg(F.max("run_v")).first()[0]
+    assert last == sum(1 for r in rows if r[0] == 1)
