@@ -40,27 +40,38 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def choose_checkpoint_root(configured: str | None, context_dir: str | None, is_local: bool) -> str | None:
+    """The folder to use: the configured one, else the context's, else None.
+
+    None means "make a temporary one", which only a local session may do.
+    """
+    if configured:
+        return configured.rstrip("/")
+    if context_dir:
+        return context_dir.rstrip("/")
+    if not is_local:
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and working outputs.
 
-    Reads ``spark.checkpoint.dir`` from the session.  When it is unset and the
-    session is local, a fresh temporary folder is created and registered as
-    the session's checkpoint directory; on a cluster an unset value is an
-    error, because a machine-local folder would not survive executor loss.
+    Reads ``spark.checkpoint.dir`` from the session (or the checkpoint folder
+    already set on the SparkContext).  When neither is set and the session is
+    local, a fresh temporary folder is registered as the context's checkpoint
+    directory; on a cluster an unset value is an error, because a
+    machine-local folder would not survive executor loss.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            current = jdir.get()
-    if not current:
-        if not _is_local(spark):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder on a cluster")
-        current = tempfile.mkdtemp(prefix="custpulse-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current.rstrip("/")
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    context_dir = jdir.get() if jdir.isDefined() else None
+    root = choose_checkpoint_root(spark.conf.get("spark.checkpoint.dir", None), context_dir,
+                                  _is_local(spark))
+    if root is None:
+        root = tempfile.mkdtemp(prefix="custpulse-ckpt-")
+    if context_dir is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
