@@ -44,29 +44,32 @@ _US_DATE_TIME = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
 PRICE_LIMIT = 100000
 
 
-def _g(col: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(col, pattern, idx).cast("int")
+def _part(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).cast("int")
 
 
 def parse_timestamp(text: Column) -> Column:
     """yyyy-MM-dd HH:mm:ss, yyyy-MM-dd (midnight) or M/d/yyyy H:mm; NULL otherwise.
 
-    Components are extracted by regex and assembled with
-    ``try_make_timestamp_ntz``, so impossible dates yield NULL instead of an
-    error and no time zone is involved.
+    The layout is recognised by a regex; its fields are then taken by
+    position (fixed-width layouts) or by one split (the M/d/yyyy layout) and
+    assembled with ``try_make_timestamp_ntz``, so impossible dates yield NULL
+    instead of an error and no time zone is involved.
     """
     zero = F.lit(0)
-    full = F.try_make_timestamp_ntz(_g(text, _DATE_TIME, 1), _g(text, _DATE_TIME, 2),
-                                    _g(text, _DATE_TIME, 3), _g(text, _DATE_TIME, 4),
-                                    _g(text, _DATE_TIME, 5), _g(text, _DATE_TIME, 6))
-    day = F.try_make_timestamp_ntz(_g(text, _DATE_ONLY, 1), _g(text, _DATE_ONLY, 2),
-                                   _g(text, _DATE_ONLY, 3), zero, zero, zero)
-    us = F.try_make_timestamp_ntz(_g(text, _US_DATE_TIME, 3), _g(text, _US_DATE_TIME, 1),
-                                  _g(text, _US_DATE_TIME, 2), _g(text, _US_DATE_TIME, 4),
-                                  _g(text, _US_DATE_TIME, 5), zero)
+    full = F.try_make_timestamp_ntz(_part(text, 1, 4), _part(text, 6, 2), _part(text, 9, 2),
+                                    _part(text, 12, 2), _part(text, 15, 2), _part(text, 18, 2))
+    day = F.try_make_timestamp_ntz(_part(text, 1, 4), _part(text, 6, 2), _part(text, 9, 2),
+                                   zero, zero, zero)
+    us = F.split(text, "[/ :]", -1)
+
+    def u(i):
+        return F.get(us, i).cast("int")
+
+    us_ts = F.try_make_timestamp_ntz(u(2), u(0), u(1), u(3), u(4), zero)
     return (F.when(text.rlike(_DATE_TIME), full)
             .when(text.rlike(_DATE_ONLY), day)
-            .when(text.rlike(_US_DATE_TIME), us))
+            .when(text.rlike(_US_DATE_TIME), us_ts))
 
 
 def parse_int32(text: Column) -> Column:
