@@ -93,8 +93,10 @@ def top_k_with_ties(df: DataFrame, value_col: str, k: int) -> DataFrame:
     """Rows whose value ranks in the top k (descending), all ties at the cut kept.
 
     A distributed top-k (each partition keeps k rows, then a k-row merge) finds
-    the cut value; a filter keeps every row at or above it, and only that
-    bounded set is ranked in one window.
+    the cut value and a filter keeps every row at or above it.  Ranks come from
+    the distinct kept values, of which there are at most k: rank(v) is 1 plus
+    the rows with a greater value.  That table has a proven bound of k rows and
+    is broadcast, so any number of rows tied at the cut is ranked in parallel.
     """
     # The input is checkpointed first: finding the cut and filtering both read
     # it, and it is an aggregate, far smaller than the data behind it.
@@ -102,7 +104,12 @@ def top_k_with_ties(df: DataFrame, value_col: str, k: int) -> DataFrame:
     df = df.checkpoint()
     cut = df.orderBy(F.col(value_col).desc()).limit(k).select(F.min(value_col)).scalar()
     kept = df.where(F.col(value_col) >= cut)
-    return kept.withColumn("rank", F.rank().over(Window.orderBy(F.col(value_col).desc())).cast("int"))
+    values = kept.groupBy(F.col(value_col).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    higher = F.sum("_n").over(Window.orderBy(F.col("_v").desc())
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = values.select("_v", (F.coalesce(higher, F.lit(0)) + 1).cast("int").alias("rank"))
+    return (kept.join(F.broadcast(ranks), kept[value_col] == ranks["_v"])
+            .drop("_v"))
 
 
 def top_customers_by_spend(purchases: DataFrame, k: int = 100) -> DataFrame:

@@ -118,3 +118,12 @@ def test_near_duplicates_against_brute_force(spark):
         assert pair in truth and abs(truth[pair] - j) < 1e-12
     strong = [p for p, j in truth.items() if j >= 0.9]
     assert strong and sum(1 for p in strong if p in got) >= 0.9 * len(strong)
+
+
+def test_top_k_keeps_every_tie_and_ranks_like_rank(spark):
+    from custpulse.operators.revenue import top_k_with_ties
+    values = [100, 90, 90, 80] + [50] * 500 + [10, 5]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int")
+    got = sorted((r["id"], r["rank"]) for r in top_k_with_ties(df, "v", 5).collect())
+    want = sorted((i, 1 + sum(1 for w in values if w > v)) for i, v in enumerate(values) if v >= 50)
+    assert got == want and len(got) == 504
