@@ -15,11 +15,12 @@ from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import CountVectorizer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from custpulse.functions.purchase import product_key
 from custpulse.functions.text import words
+from custpulse.operators.baskets import stock_code_pairs
 from custpulse.operators.customers import customer_rfm
 from custpulse.operators.metrics import DEFAULT_RUN_DATE, classify_reviews, review_score_per_customer
 from custpulse.operators.sequences import ordered_scan
@@ -55,11 +56,22 @@ def customer_segments(purchases: DataFrame, reviews: DataFrame, k: int = 5, seed
             .select("customer_id", F.col("segment").cast("int").alias("segment"), *SEGMENT_FEATURES))
 
 
+def _dot(a, b):
+    """Dot product of two float arrays, as a built-in expression."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0).cast("double"),
+                       lambda acc, v: acc + v.cast("double"))
+
+
 def product_recommendations(purchases: DataFrame, n: int = 10, rank: int = 16,
                             seed: int = 7) -> DataFrame:
-    """Top-n products per customer from an implicit ALS model of purchased units.
+    """Top-n products per customer, scored by an implicit ALS model of purchased units.
 
-    Confidence is the customer's positive units of the product.
+    Candidates are the products frequently bought together with the
+    customer's own products (the co-purchase pairs), excluding products the
+    customer already bought; each candidate is scored by the dot product of
+    the learned customer and product factors.  Scoring candidates instead of
+    every product keeps the work proportional to the co-purchase graph, not
+    to customers x catalogue.
     """
     prefs = (purchases.where(F.col("customer_id").isNotNull() & F.col("stock_code").isNotNull()
                              & (F.col("quantity") > 0))
@@ -76,28 +88,45 @@ def product_recommendations(purchases: DataFrame, n: int = 10, rank: int = 16,
               rank=rank, maxIter=10, regParam=0.1, alpha=1.0, seed=seed,
               coldStartStrategy="drop", checkpointInterval=5)
     model = als.fit(indexed)
-    recs = (model.recommendForAllUsers(n)
-            .select("customer_id", F.posexplode("recommendations").alias("_pos", "_r")))
-    items = indexed.select("_item", "product").distinct()
-    out = recs.select(F.col("customer_id").cast("bigint").alias("customer_id"),
-                      (F.col("_pos") + 1).cast("int").alias("rank"),
-                      F.col("_r._item").alias("_item"), F.col("_r.rating").cast("double").alias("score"))
-    return out.join(items, "_item").select("customer_id", "rank", "product", "score")
+    pairs = stock_code_pairs(purchases)
+    neighbours = (pairs.select(F.col("product_a").alias("product"), F.col("product_b").alias("candidate"))
+                  .unionByName(pairs.select(F.col("product_b").alias("product"),
+                                            F.col("product_a").alias("candidate"))))
+    owned = prefs.select("customer_id", "product")
+    candidates = (owned.join(neighbours, "product").select("customer_id", "candidate").distinct()
+                  .join(owned.withColumnRenamed("product", "candidate"), ["customer_id", "candidate"],
+                        "left_anti"))
+    users = model.userFactors.select(F.col("id").alias("customer_id"), F.col("features").alias("_u"))
+    items = (model.itemFactors.select(F.col("id").alias("_item"), F.col("features").alias("_i"))
+             .join(ids.withColumnRenamed("product", "candidate"), "_item"))
+    scored = (candidates.join(users, "customer_id").join(items, "candidate")
+              .select("customer_id", F.col("candidate").alias("product"),
+                      _dot(F.col("_u"), F.col("_i")).alias("score")))
+    # Candidates per customer are bounded by the catalogue, so the per-customer
+    # ranking window stays small even for the heaviest buyer.
+    w = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("product"))
+    return (scored.withColumn("rank", F.row_number().over(w).cast("int"))
+            .where(F.col("rank") <= n)
+            .select(F.col("customer_id").cast("bigint").alias("customer_id"), "rank", "product", "score"))
 
 
 def review_topics(reviews: DataFrame, k: int = 8, vocab_size: int = 5000, seed: int = 7,
                   max_iter: int = 20) -> DataFrame:
     """LDA topic mixture of every review with an id (words: filtered, non-empty tokens)."""
+    # NULL text becomes an empty word list (Spark ML's vectorizer rejects NULL,
+    # and a filter could be reordered after it); such reviews get no mixture.
     docs = (reviews.where(F.col("review_id").isNotNull())
-            .select("review_id", "feed_date", words(F.col("review_str")).alias("words"))
-            .where(F.col("words").isNotNull()))
+            .select("review_id", "feed_date",
+                    F.coalesce(words(F.col("review_str")), F.array().cast("array<string>")).alias("words")))
     cv = CountVectorizer(inputCol="words", outputCol="_tf", vocabSize=vocab_size, minDF=2.0).fit(docs)
     tf = cv.transform(docs)
     lda = LDA(featuresCol="_tf", k=k, maxIter=max_iter, seed=seed, optimizer="online",
               topicDistributionCol="_mix")
     model = lda.fit(tf)
-    mixed = model.transform(tf)
+    mixed = model.transform(tf).withColumn("_m", vector_to_array("_mix"))
+    # A review with no word in the vocabulary has no mixture.
+    has_words = F.aggregate("_m", F.lit(0.0), lambda a, x: a + x) > 0
     return mixed.select("review_id", "feed_date",
-                        vector_to_array("_mix").alias("topic_mixture"),
-                        F.array_position(vector_to_array("_mix"),
-                                         F.array_max(vector_to_array("_mix"))).cast("int").alias("top_topic"))
+                        F.when(has_words, F.col("_m")).alias("topic_mixture"),
+                        F.when(has_words, F.array_position("_m", F.array_max("_m")).cast("int") - 1)
+                        .alias("top_topic"))
