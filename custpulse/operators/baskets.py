@@ -179,3 +179,30 @@ def product_co_purchase_components(purchases: DataFrame) -> DataFrame:
     pairs = stock_code_pairs(purchases).checkpoint()
     comps = connected_components(pairs, "product_a", "product_b")
     return comps.select(F.col("node").alias("product"), F.col("label").alias("component"))
+
+
+# DuckDB statements of the frequent pairs and the rules built from them.
+_BASKET_ITEMS_SQL = """
+WITH b AS (SELECT DISTINCT invoice_number, upper(trim(stock_code, ' ')) AS product
+           FROM user_purchase
+           WHERE invoice_number IS NOT NULL AND stock_code IS NOT NULL AND quantity > 0),
+n AS (SELECT COUNT(DISTINCT invoice_number) AS n FROM b),
+m AS (SELECT GREATEST(5, CAST(ceil(0.001 * n) AS BIGINT)) AS m FROM n),
+p AS (SELECT x.product AS product_a, y.product AS product_b, COUNT(*) AS invoices
+      FROM b x JOIN b y ON x.invoice_number = y.invoice_number AND x.product < y.product
+      GROUP BY 1, 2 HAVING COUNT(*) >= (SELECT m FROM m))
+"""
+
+STOCK_CODE_PAIRS_SQL = _BASKET_ITEMS_SQL + "SELECT * FROM p\n"
+
+ASSOCIATION_RULES_SQL = _BASKET_ITEMS_SQL + """,
+c AS (SELECT product, COUNT(*) AS cnt FROM b GROUP BY 1),
+o AS (SELECT product_a AS antecedent, product_b AS consequent, invoices AS both FROM p
+      UNION ALL SELECT product_b, product_a, invoices FROM p),
+r AS (SELECT o.antecedent, o.consequent, o.both,
+             CAST(o.both AS DOUBLE) / (SELECT n FROM n) AS support,
+             CAST(o.both AS DOUBLE) / ca.cnt AS confidence,
+             (CAST(o.both AS DOUBLE) / ca.cnt) / (CAST(cb.cnt AS DOUBLE) / (SELECT n FROM n)) AS lift
+      FROM o JOIN c ca ON ca.product = o.antecedent JOIN c cb ON cb.product = o.consequent)
+SELECT * FROM r WHERE confidence >= 0.1
+"""

@@ -393,3 +393,13 @@ FROM movie_review
 ORDER BY review_id ASC NULLS LAST, feed_date ASC, review_str ASC NULLS FIRST
 LIMIT 5
 """
+
+# The default keywords contain no stop word, so a keyword is present exactly
+# when it is a token of the review.
+KEYWORD_REVIEW_COUNTS_SQL = f"""
+WITH k(keyword) AS (VALUES ('good'), ('great'), ('bad'), ('boring'), ('excellent'), ('awful')),
+t AS (SELECT cid, {_TOKENS_SQL} AS toks FROM movie_review)
+SELECT k.keyword, COUNT(t.toks) AS review_count, COUNT(DISTINCT t.cid) AS customer_count
+FROM k LEFT JOIN t ON list_contains(t.toks, k.keyword)
+GROUP BY k.keyword
+"""

@@ -84,3 +84,11 @@ def sampled_purchases_by_country(purchases: DataFrame, per_country: int = 100,
     with_prob = keyed.join(sizes, F.col("country_key").eqNullSafe(F.col("_stratum")))
     return (with_prob.where(F.rand(seed) < prob)
             .select(*purchases.columns, "country_key", (1.0 / prob).alias("sample_weight")))
+
+
+# DuckDB statement of the exact top products (the job's counts are exact).
+APPROX_TOP_STOCK_CODES_SQL = """
+SELECT upper(trim(stock_code, ' ')) AS product, COUNT(*) AS approx_lines
+FROM user_purchase WHERE stock_code IS NOT NULL
+GROUP BY 1 ORDER BY approx_lines DESC, product LIMIT 20
+"""
