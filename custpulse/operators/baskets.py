@@ -206,3 +206,18 @@ r AS (SELECT o.antecedent, o.consequent, o.both,
       FROM o JOIN c ca ON ca.product = o.antecedent JOIN c cb ON cb.product = o.consequent)
 SELECT * FROM r WHERE confidence >= 0.1
 """
+
+PRODUCT_CO_PURCHASE_COMPONENTS_SQL = """
+WITH RECURSIVE b AS (SELECT DISTINCT invoice_number, upper(trim(stock_code, ' ')) AS product
+           FROM user_purchase
+           WHERE invoice_number IS NOT NULL AND stock_code IS NOT NULL AND quantity > 0),
+n AS (SELECT COUNT(DISTINCT invoice_number) AS n FROM b),
+m AS (SELECT GREATEST(5, CAST(ceil(0.001 * n) AS BIGINT)) AS m FROM n),
+p AS (SELECT x.product AS product_a, y.product AS product_b
+      FROM b x JOIN b y ON x.invoice_number = y.invoice_number AND x.product < y.product
+      GROUP BY 1, 2 HAVING COUNT(*) >= (SELECT m FROM m)),
+e AS (SELECT product_a AS a, product_b AS z FROM p UNION ALL SELECT product_b, product_a FROM p),
+reach(node, label) AS (SELECT a, a FROM e
+                       UNION SELECT e.z, r.label FROM reach r JOIN e ON e.a = r.node)
+SELECT node AS product, MIN(label) AS component FROM reach GROUP BY node
+"""
