@@ -18,6 +18,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from custpulse.config import checkpoint_root
 from custpulse.functions.purchase import product_key
 from custpulse.functions.text import words
 from custpulse.operators.baskets import stock_code_pairs
@@ -73,6 +74,7 @@ def product_recommendations(purchases: DataFrame, n: int = 10, rank: int = 16,
     every product keeps the work proportional to the co-purchase graph, not
     to customers x catalogue.
     """
+    checkpoint_root(purchases.sparkSession)  # ALS checkpoints its factor lineage
     prefs = (purchases.where(F.col("customer_id").isNotNull() & F.col("stock_code").isNotNull()
                              & (F.col("quantity") > 0))
              .groupBy(F.col("customer_id").cast("int").alias("customer_id"),
