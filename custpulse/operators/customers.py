@@ -358,7 +358,10 @@ def sessions_from_points(points: DataFrame, gap: dt.timedelta = SESSION_GAP) ->
     time since the previous point exceeds ``gap``), splitting a heavy
     customer's history over several tasks; sessions are then plain groups.
     """
-    numbered = ordered_scan(points, ["customer_id"], ["invoice_date"], gap=("invoice_date", gap))
+    # The invoice number breaks ties in time, so even many points at one
+    # instant can be split between ranges.
+    numbered = ordered_scan(points, ["customer_id"], ["invoice_date", "invoice_number"],
+                            gap=("invoice_date", gap))
     return (numbered.groupBy("customer_id", F.col("run_changes").alias("_session"))
             .agg(F.min("invoice_date").alias("session_start"), F.max("invoice_date").alias("session_end"),
                  F.sum("lines").cast("bigint").alias("lines"),
