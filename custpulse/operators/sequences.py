@@ -121,7 +121,9 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list, sum_cols=(), lag_c
     * with ``gap=(c, delta)`` a run also starts where timestamp c is more than
       delta after the previous row's (sessions: equal gaps stay in the run).
 
-    Rows of one key tied in ``order`` are scanned in an arbitrary order.
+    Rows of one key tied in ``order`` are scanned in an arbitrary order, and
+    a range cannot split equal (key, order) values: make ``order`` unique
+    within a key (add an id column) so that any key can be spread.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
