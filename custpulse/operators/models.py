@@ -46,7 +46,9 @@ def customer_features(purchases: DataFrame, reviews: DataFrame, as_of=DEFAULT_RU
 
 def customer_segments(purchases: DataFrame, reviews: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Assign each buyer to one of k behaviour segments (k-means, standardised features)."""
-    feats = customer_features(purchases, reviews)
+    checkpoint_root(purchases.sparkSession)
+    # One row per customer, read by the fit and the transform: computed once.
+    feats = customer_features(purchases, reviews).checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
@@ -115,11 +117,13 @@ def product_recommendations(purchases: DataFrame, n: int = 10, rank: int = 16,
 def review_topics(reviews: DataFrame, k: int = 8, vocab_size: int = 5000, seed: int = 7,
                   max_iter: int = 20) -> DataFrame:
     """LDA topic mixture of every review with an id (words: filtered, non-empty tokens)."""
+    checkpoint_root(reviews.sparkSession)
     # NULL text becomes an empty word list (Spark ML's vectorizer rejects NULL,
     # and a filter could be reordered after it); such reviews get no mixture.
     docs = (reviews.where(F.col("review_id").isNotNull())
             .select("review_id", "feed_date",
-                    F.coalesce(words(F.col("review_str")), F.array().cast("array<string>")).alias("words")))
+                    F.coalesce(words(F.col("review_str")), F.array().cast("array<string>")).alias("words"))
+            .checkpoint())
     cv = CountVectorizer(inputCol="words", outputCol="_tf", vocabSize=vocab_size, minDF=2.0).fit(docs)
     tf = cv.transform(docs)
     lda = LDA(featuresCol="_tf", k=k, maxIter=max_iter, seed=seed, optimizer="online",
