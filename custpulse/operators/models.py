@@ -81,7 +81,8 @@ def product_recommendations(purchases: DataFrame, n: int = 10, rank: int = 16,
                              & (F.col("quantity") > 0))
              .groupBy(F.col("customer_id").cast("int").alias("customer_id"),
                       product_key().alias("product"))
-             .agg(F.sum("quantity").cast("float").alias("units")))
+             .agg(F.sum("quantity").cast("float").alias("units"))
+             .checkpoint())  # read by the catalogue, the fit and the candidates
     # Dense integer ids for products, numbered by a distributed ordered scan
     # (no list of products is collected on the driver).
     catalogue = prefs.select("product").distinct().withColumn("_all", F.lit(1))
