@@ -10,8 +10,6 @@ Python in the task.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,16 +21,27 @@ POSITIVE_KEYWORD = "good"
 DEFAULT_KEYWORDS = ["good", "great", "bad", "boring", "excellent", "awful"]
 
 
-@lru_cache(maxsize=1)
-def english_stop_words() -> tuple[str, ...]:
-    """Spark ML's default English stop-word list (181 words, lower case).
+# The default English stop-word list of Spark ML's StopWordsRemover (181 words,
+# lower case, in its own order).  It contains "no", "nor" and "not" but not
+# "good"; a test checks that it equals the installed Spark's list.
+ENGLISH_STOP_WORDS = tuple("""
+i me my myself we our ours ourselves you your yours yourself yourselves he him his himself
+she her hers herself it its itself they them their theirs themselves what which who whom
+this that these those am is are was were be been being have has had having do does did doing
+a an the and but if or because as until while of at by for with about against between into
+through during before after above below to from up down in out on off over under again
+further then once here there when where why how all any both each few more most other some
+such no nor not only own same so than too very s t can will just don should now i'll you'll
+he'll she'll we'll they'll i'd you'd he'd she'd we'd they'd i'm you're he's she's it's we're
+they're i've we've you've they've isn't aren't wasn't weren't haven't hasn't hadn't don't
+doesn't didn't won't wouldn't shan't shouldn't mustn't can't couldn't cannot could here's
+how's let's ought that's there's what's when's where's who's why's would
+""".split())
 
-    Loaded from the running JVM, so the list always matches the
-    ``StopWordsRemover`` of the installed Spark.
-    """
-    from pyspark.ml.feature import StopWordsRemover
 
-    return tuple(StopWordsRemover.loadDefaultStopWords("english"))
+def english_stop_words() -> tuple[str, ...]:
+    """The English stop words the review reports remove."""
+    return ENGLISH_STOP_WORDS
 
 
 def tokenize(text: Column) -> Column:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from custpulse.config import checkpoint_root
 from custpulse.functions.text import (
-    DEFAULT_KEYWORDS, WHITESPACE_CLASS, is_word, positive_label, remove_stop_words, token_count,
-    tokenize, words)
+    DEFAULT_KEYWORDS, WHITESPACE_CLASS, english_stop_words, is_word, positive_label,
+    remove_stop_words, token_count, tokenize, words)
 from custpulse.operators.metrics import (
     amount_spent_per_customer, classify_reviews, review_score_per_customer)
 from custpulse.operators.revenue import customer_home_country, top_k_with_ties
@@ -403,3 +403,40 @@ SELECT k.keyword, COUNT(t.toks) AS review_count, COUNT(DISTINCT t.cid) AS custom
 FROM k LEFT JOIN t ON list_contains(t.toks, k.keyword)
 GROUP BY k.keyword
 """
+
+_STOP_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in english_stop_words()) + "]"
+_WORDS_SQL = f"list_filter({_TOKENS_SQL}, lambda x: x <> '' AND NOT list_contains({_STOP_SQL}, x))"
+
+REVIEW_TOKENS_SQL = f"""
+WITH t AS (SELECT review_id, feed_date, cid, {_TOKENS_SQL} AS review_token FROM movie_review)
+SELECT review_id, feed_date, cid, review_token, CAST(len(review_token) AS INT) AS tokens,
+       list_filter(review_token, lambda w: NOT list_contains({_STOP_SQL}, lower(w))) AS filtered
+FROM t
+"""
+
+REVIEW_WORD_FREQUENCIES_SQL = f"""
+WITH t AS (SELECT row_number() OVER () AS rid, review_str, {_WORDS_SQL} AS ws FROM movie_review),
+w AS (SELECT rid, unnest(ws) AS word FROM t),
+n AS (SELECT COUNT(*) FILTER (WHERE review_str IS NOT NULL) AS n FROM t)
+SELECT word, COUNT(*) AS occurrences, COUNT(DISTINCT rid) AS reviews,
+       ln((CAST((SELECT n FROM n) AS DOUBLE) + 1) / (COUNT(DISTINCT rid) + 1)) AS idf
+FROM w GROUP BY word
+"""
+
+TOP_REVIEW_WORDS_BY_LABEL_SQL = f"""
+WITH t AS (SELECT {_LABEL_SQL} AS positive_review, {_WORDS_SQL} AS ws FROM movie_review),
+w AS (SELECT positive_review, unnest(ws) AS word FROM t),
+c AS (SELECT positive_review, word, COUNT(*) AS occurrences FROM w GROUP BY 1, 2),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY positive_review ORDER BY occurrences DESC) AS INT) AS rank
+      FROM c)
+SELECT * FROM r WHERE rank <= 20
+"""
+
+REVIEW_BIGRAM_COUNTS_SQL = f"""
+WITH t AS (SELECT row_number() OVER () AS rid, {_WORDS_SQL} AS ws FROM movie_review),
+b AS (SELECT rid, unnest(list_transform(range(1, len(ws)), lambda i: ws[i] || ' ' || ws[i + 1])) AS bigram
+      FROM t WHERE len(ws) >= 2),
+c AS (SELECT bigram, COUNT(*) AS occurrences, COUNT(DISTINCT rid) AS reviews FROM b GROUP BY 1),
+r AS (SELECT *, CAST(rank() OVER (ORDER BY occurrences DESC) AS INT) AS rank FROM c)
+SELECT * FROM r WHERE rank <= 100
+"""

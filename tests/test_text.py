@@ -105,3 +105,9 @@ def test_review_tokens_job_against_spark_ml(spark, data_root):
         want = sorted((tuple(r["t"]), len(r["t"]), tuple(r["f"])) for r in ml.collect())
         got = sorted((tuple(t[1]), t[2], tuple(t[3])) for t in texts if t[1] is not None)
         assert got == want
+
+
+def test_stop_words_equal_spark_ml_default(spark):
+    from custpulse.functions.text import ENGLISH_STOP_WORDS
+    assert list(ENGLISH_STOP_WORDS) == StopWordsRemover.loadDefaultStopWords("english")
+    assert len(ENGLISH_STOP_WORDS) == 181 and "not" in ENGLISH_STOP_WORDS and "good" not in ENGLISH_STOP_WORDS
