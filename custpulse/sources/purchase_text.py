@@ -67,7 +67,10 @@ def parse_timestamp(text: Column) -> Column:
         return F.get(us, i).cast("int")
 
     us_ts = F.try_make_timestamp_ntz(u(2), u(0), u(1), u(3), u(4), zero)
-    return (F.when(text.rlike(_DATE_TIME), full)
+    # make_timestamp would roll a second of 60 into the next minute; the
+    # layout allows 00-59 only.
+    return (F.when(text.rlike(_DATE_TIME) & (_part(text, 18, 2) < 60), full)
+            .when(text.rlike(_DATE_TIME), F.lit(None))
             .when(text.rlike(_DATE_ONLY), day)
             .when(text.rlike(_US_DATE_TIME), us_ts))
 

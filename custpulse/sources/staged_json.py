@@ -44,7 +44,8 @@ def parse_iso_timestamp(text):
     def part(i):
         return F.regexp_extract(text, _ISO_NTZ, i)
 
-    return F.when(text.rlike(_ISO_NTZ), F.try_make_timestamp_ntz(
+    # make_timestamp would roll a second of 60 into the next minute.
+    return F.when(text.rlike(_ISO_NTZ) & (part(6).cast("decimal(8,6)") < 60), F.try_make_timestamp_ntz(
         part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
         part(4).cast("int"), part(5).cast("int"), part(6).cast("decimal(8,6)")))
 
