@@ -198,3 +198,52 @@ def purchase_file_stream(spark, landing_dir: str, max_files_per_trigger: int | N
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _file_lines(_whole_files(reader, landing_dir))
+
+
+# DuckDB statements of the text-dialect load: the accepted rows and the
+# rejected lines with the first rule each breaks (same labels as above).
+def _load_sql() -> str:
+    cols = []
+    checks = ["CASE WHEN nf <> 8 THEN 'field_count'", "WHEN nbs > 0 THEN 'backslash_escape'"]
+    for i, c in enumerate(PURCHASE_COLUMNS, start=1):
+        x = f"g[{i}]"
+        if c in PURCHASE_VARCHAR_LENGTHS:
+            n = PURCHASE_VARCHAR_LENGTHS[c]
+            typed = (f"CASE WHEN {x} IS NULL THEN NULL WHEN length({x}) <= {n} THEN {x} "
+                     f"WHEN length(rtrim({x}, ' ')) <= {n} THEN left({x}, {n}) END")
+            label = f"too_long_{c}"
+        elif c in ("quantity", "customer_id"):
+            typed = f"CASE WHEN regexp_full_match({x}, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST({x} AS INTEGER) END"
+            label = f"bad_{c}"
+        elif c == "invoice_date":
+            typed = (f"CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+                     f"THEN try_strptime({x}, '%Y-%m-%d %H:%M:%S') "
+                     f"WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime({x}, '%Y-%m-%d') "
+                     f"WHEN regexp_full_match({x}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}') "
+                     f"THEN try_strptime({x}, '%m/%d/%Y %H:%M') END")
+            label = f"bad_{c}"
+        else:
+            num = f"round(TRY_CAST(trim({x}) AS DECIMAL(38,12)), 3)"
+            typed = (f"CASE WHEN regexp_full_match({x}, "
+                     f"'\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+                     f"AND abs({num}) < 100000 THEN CAST({num} AS DECIMAL(8,3)) END")
+            label = f"bad_{c}"
+        cols.append(f"{typed} AS {c}")
+        checks.append(f"WHEN {x} IS NOT NULL AND ({typed}) IS NULL THEN '{label}'")
+    reason = " ".join(checks) + " END"
+    return f"""
+WITH l AS (SELECT file_name, line_number, line, string_split(line, ',') AS f
+           FROM purchase_file_lines WHERE line_number <> 1),
+v AS (SELECT file_name, line_number, line, len(f) AS nf,
+             len(list_filter(f, lambda x: contains(x, chr(92)) AND x <> chr(92) || 'N')) AS nbs,
+             list_transform(f, lambda x: CASE WHEN x = chr(92) || 'N' THEN NULL ELSE x END) AS g
+      FROM l),
+t AS (SELECT file_name, line_number, line, {reason} AS reason, {", ".join(cols)} FROM v)
+"""
+
+
+LOAD_USER_PURCHASE_SQL = _load_sql() + (
+    "SELECT file_name, line_number, " + ", ".join(PURCHASE_COLUMNS) + " FROM t WHERE reason IS NULL\n")
+
+LOAD_USER_PURCHASE_REJECTS_SQL = _load_sql() + (
+    "SELECT file_name, line_number, line, reason FROM t WHERE reason IS NOT NULL\n")
