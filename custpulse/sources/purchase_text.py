@@ -202,9 +202,12 @@ def purchase_file_stream(spark, landing_dir: str, max_files_per_trigger: int | N
 
 # DuckDB statements of the text-dialect load: the accepted rows and the
 # rejected lines with the first rule each breaks (same labels as above).
-def _load_sql() -> str:
+def _load_sql(dialect: str = "text") -> str:
     cols = []
-    checks = ["CASE WHEN nf <> 8 THEN 'field_count'", "WHEN nbs > 0 THEN 'backslash_escape'"]
+    if dialect == "text":
+        checks = ["CASE WHEN nf <> 8 THEN 'field_count'", "WHEN nbs > 0 THEN 'backslash_escape'"]
+    else:
+        checks = ["CASE WHEN NOT ok THEN 'unbalanced_quotes'", "WHEN nf <> 8 THEN 'field_count'"]
     for i, c in enumerate(PURCHASE_COLUMNS, start=1):
         x = f"g[{i}]"
         if c in PURCHASE_VARCHAR_LENGTHS:
@@ -231,13 +234,28 @@ def _load_sql() -> str:
         cols.append(f"{typed} AS {c}")
         checks.append(f"WHEN {x} IS NOT NULL AND ({typed}) IS NULL THEN '{label}'")
     reason = " ".join(checks) + " END"
-    return f"""
+    if dialect == "text":
+        split = """
 WITH l AS (SELECT file_name, line_number, line, string_split(line, ',') AS f
            FROM purchase_file_lines WHERE line_number <> 1),
 v AS (SELECT file_name, line_number, line, len(f) AS nf,
              len(list_filter(f, lambda x: contains(x, chr(92)) AND x <> chr(92) || 'N')) AS nbs,
              list_transform(f, lambda x: CASE WHEN x = chr(92) || 'N' THEN NULL ELSE x END) AS g
-      FROM l),
+      FROM l),"""
+    else:
+        field = '(?:"(?:[^"]|"")*"|[^,"]*)'
+        split = f"""
+WITH l AS (SELECT file_name, line_number, line,
+                  regexp_full_match(line, '{field}(?:,{field})*') AS ok,
+                  regexp_extract_all(',' || line, ',({field})', 1) AS f
+           FROM purchase_file_lines WHERE line_number <> 1),
+v AS (SELECT file_name, line_number, line, ok, len(f) AS nf,
+             list_transform(f, lambda x: CASE
+                 WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                     THEN replace(substr(x, 2, length(x) - 2), '""', '"')
+                 WHEN x = '' OR x = chr(92) || 'N' THEN NULL ELSE x END) AS g
+      FROM l),"""
+    return split + f"""
 t AS (SELECT file_name, line_number, line, {reason} AS reason, {", ".join(cols)} FROM v)
 """
 
@@ -247,3 +265,6 @@ LOAD_USER_PURCHASE_SQL = _load_sql() + (
 
 LOAD_USER_PURCHASE_REJECTS_SQL = _load_sql() + (
     "SELECT file_name, line_number, line, reason FROM t WHERE reason IS NOT NULL\n")
+
+LOAD_USER_PURCHASE_CSV_DIALECT_SQL = _load_sql("csv") + (
+    "SELECT file_name, line_number, " + ", ".join(PURCHASE_COLUMNS) + " FROM t WHERE reason IS NULL\n")
