@@ -102,3 +102,10 @@ __all__ = [
     "read_classified_reviews", "land_review_records_raw", "read_raw_review_records",
     "write_parquet",
 ]
+
+
+# DuckDB statement of what an export reads back: the purchases table itself.
+EXPORTED_PURCHASES_SQL = """
+SELECT invoice_number, stock_code, detail, quantity, invoice_date, unit_price, customer_id, country
+FROM user_purchase
+"""

@@ -99,3 +99,14 @@ def replace_purchase_table(spark: SparkSession, lines: DataFrame, table: str, st
               f"{', '.join(PURCHASE_COLUMNS)} FROM _custpulse_purchase_stage")
     spark.catalog.dropTempView("_custpulse_purchase_stage")
     return spark.table(table)
+
+
+def published_table_sql(metric_sql: str, run_date: str) -> str:
+    """DuckDB statement of the table after publishing: other days as they were,
+    the run date replaced by the metric."""
+    return f"""
+SELECT customer_id, amount_spent, review_score, review_count, insert_date
+FROM user_behavior_metric WHERE insert_date <> DATE '{run_date}'
+UNION ALL
+SELECT * FROM ({metric_sql})
+"""
