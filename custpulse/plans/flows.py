@@ -18,14 +18,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custpulse.operators.metrics import assert_no_nulls, classify_reviews, user_behavior_metric
+from custpulse.operators.metrics import (
+    USER_BEHAVIOR_METRIC_SQL, assert_no_nulls, classify_reviews, user_behavior_metric)
 from custpulse.plans.sinks import (
     land_review_records_raw, read_classified_reviews, write_classified_reviews, write_parquet)
 from custpulse.plans.warehouse import (
     create_metric_table, create_namespace, publish_metric, replace_purchase_table)
 from custpulse.schemas import PURCHASE_COLUMNS
 from custpulse.sources.review_files import latest_delivery, parse_review_records
-from custpulse.sources.staged_json import parse_staged_lines
+from custpulse.sources.staged_json import READ_STAGED_PURCHASES_SQL, parse_staged_lines
 
 
 def classify_movie_reviews(reviews: DataFrame, staging_path: str) -> DataFrame:
@@ -111,3 +112,9 @@ def publish_user_behavior_metric(spark: SparkSession, purchases: DataFrame, revi
     create_metric_table(spark, table)
     metric = user_behavior_metric(purchases, classify_reviews(reviews), run_date, "inner")
     return publish_metric(spark, metric, table, run_date, stage_path)
+
+
+# DuckDB statement of the metric job fed by staging: the flagship statement
+# with the purchases replaced by the accepted staged rows.
+USER_BEHAVIOR_METRIC_FROM_STAGING_SQL = USER_BEHAVIOR_METRIC_SQL.replace(
+    "WITH p AS", f"WITH user_purchase AS ({READ_STAGED_PURCHASES_SQL}),\np AS", 1)

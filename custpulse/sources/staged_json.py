@@ -80,3 +80,43 @@ def parse_staged_lines(lines: DataFrame) -> DataFrame:
     values["unit_price"] = price
     return parsed.select("file_name", "line_number", "line", reason.alias("reason"),
                          *[values[c].alias(c) for c in PURCHASE_COLUMNS])
+
+
+# DuckDB statement of the accepted staged rows (same rules as above).
+def _staged_sql() -> str:
+    def jt(f):
+        return f"json_type(line, '$.{f}')"
+
+    def js(f):
+        return f"json_extract_string(line, '$.{f}')"
+
+    text_ok = " AND ".join(f"({jt(f)} IS NULL OR {jt(f)} IN ('NULL', 'VARCHAR'))" for f in TEXT_FIELDS)
+    ints = {f: f"CASE WHEN {jt(f)} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({js(f)} AS INTEGER) END"
+            for f in ("quantity", "customer_id")}
+    int_ok = " AND ".join(f"({jt(f)} IS NULL OR {jt(f)} = 'NULL' OR {ints[f]} IS NOT NULL)" for f in ints)
+    d = js("invoice_date")
+    date = (f"CASE WHEN {jt('invoice_date')} = 'VARCHAR' AND regexp_full_match({d}, "
+            f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,6}})?') "
+            f"THEN try_strptime(substr({d}, 1, 19), '%Y-%m-%dT%H:%M:%S') + to_microseconds("
+            f"CAST(rpad(COALESCE(NULLIF(substr({d}, 21), ''), '0'), 6, '0') AS BIGINT)) END")
+    num = f"round(TRY_CAST(trim({js('unit_price')}) AS DECIMAL(38,12)), 3)"
+    price = (f"CASE WHEN {jt('unit_price')} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR') "
+             f"AND regexp_full_match({js('unit_price')}, "
+             f"'\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+             f"AND abs({num}) < 100000 THEN CAST({num} AS DECIMAL(8,3)) END")
+    def present(f):
+        return f"({jt(f)} IS NOT NULL AND {jt(f)} <> 'NULL')"
+
+    return f"""
+SELECT file_name, line_number,
+       {js('invoice_number')} AS invoice_number, {js('stock_code')} AS stock_code,
+       {js('detail')} AS detail, {ints['quantity']} AS quantity, {date} AS invoice_date,
+       {price} AS unit_price, {ints['customer_id']} AS customer_id, {js('country')} AS country
+FROM (SELECT * FROM purchase_staged_json WHERE json_valid(line) AND json_type(line) = 'OBJECT')
+WHERE {text_ok} AND {int_ok}
+  AND (NOT {present('invoice_date')} OR ({date}) IS NOT NULL)
+  AND (NOT {present('unit_price')} OR ({price}) IS NOT NULL)
+"""
+
+
+READ_STAGED_PURCHASES_SQL = _staged_sql()
