@@ -23,9 +23,11 @@ from custpulse.operators.metrics import (
 from custpulse.plans.sinks import (
     land_review_records_raw, read_classified_reviews, write_classified_reviews, write_parquet)
 from custpulse.plans.warehouse import (
-    create_metric_table, create_namespace, publish_metric, replace_purchase_table)
+    create_metric_table, create_namespace, publish_metric, published_table_sql, replace_purchase_table)
 from custpulse.schemas import PURCHASE_COLUMNS
-from custpulse.sources.review_files import latest_delivery, parse_review_records
+from custpulse.sources.purchase_text import LOAD_USER_PURCHASE_SQL
+from custpulse.sources.review_files import (
+    LATEST_DELIVERY_SQL, latest_delivery, parse_review_records, review_records_sql)
 from custpulse.sources.staged_json import READ_STAGED_PURCHASES_SQL, parse_staged_lines
 
 
@@ -118,3 +120,18 @@ def publish_user_behavior_metric(spark: SparkSession, purchases: DataFrame, revi
 # with the purchases replaced by the accepted staged rows.
 USER_BEHAVIOR_METRIC_FROM_STAGING_SQL = USER_BEHAVIOR_METRIC_SQL.replace(
     "WITH p AS", f"WITH user_purchase AS ({READ_STAGED_PURCHASES_SQL}),\np AS", 1)
+
+
+# DuckDB statement of the table after the daily refresh for 2021-10-29: the
+# typed load's accepted rows as purchases, the records of files delivered
+# before the next day (latest delivery each) as reviews.
+_DELIVERED_REVIEWS_SQL = review_records_sql(LATEST_DELIVERY_SQL.replace(
+    "FROM review_csv_files", "FROM review_csv_files WHERE delivered_at < TIMESTAMP '2021-10-30 00:00:00'"))
+
+DAILY_BEHAVIOR_REFRESH_SQL = published_table_sql(USER_BEHAVIOR_METRIC_SQL.replace(
+    "WITH p AS",
+    f"""WITH user_purchase AS ({LOAD_USER_PURCHASE_SQL}),
+movie_review AS (SELECT CASE WHEN regexp_full_match(cid_text, '\\s*[+-]?[0-9]+\\s*')
+                             THEN TRY_CAST(cid_text AS INTEGER) END AS cid, review_str
+                 FROM ({_DELIVERED_REVIEWS_SQL})),
+p AS""", 1), "2021-10-29")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custpulse.schemas import CLASSIFIED_REVIEW, PURCHASE_COLUMNS, USER_PURCHASE
+from custpulse.sources.review_files import LATEST_DELIVERY_SQL, review_records_sql
 
 # Timestamps keep all six fractional digits and no zone in JSON.
 JSON_TS_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -109,3 +110,11 @@ EXPORTED_PURCHASES_SQL = """
 SELECT invoice_number, stock_code, detail, quantity, invoice_date, unit_price, customer_id, country
 FROM user_purchase
 """
+
+
+# DuckDB statement of the raw landing read back: each file's latest delivery,
+# values as text.
+LAND_REVIEW_FILES_RAW_SQL = f"""
+SELECT file_name, record_number, cid_text AS cid, review_str
+FROM ({review_records_sql(LATEST_DELIVERY_SQL)})
+"""

@@ -170,3 +170,71 @@ def review_file_stream(spark, landing_dir: str, max_files_per_trigger: int | Non
         .alias("feed_date"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
         F.col("value").alias("content"))
+
+
+# DuckDB statement of the typed records of each file's latest delivery.  A
+# record is a run of fields separated by commas, a field either quoted
+# (doubled quotes inside, line breaks allowed) or free of commas, quotes and
+# line breaks; records are what lies between line ends outside quotes.
+_CSV_FIELD = '(?:"(?:[^"]|"")*"|[^,"\\r\\n]*)'
+_CSV_RECORD = f"{_CSV_FIELD}(?:,{_CSV_FIELD})*"
+
+
+def review_records_sql(files_sql: str) -> str:
+    """Records after the header of the files selected by ``files_sql``
+    (columns file_name, feed_date, content) with cid, review_str, review_id."""
+    return f"""
+WITH f AS ({files_sql}),
+r AS (SELECT file_name, feed_date,
+             list_filter(regexp_extract_all(content, '{_CSV_RECORD}'), lambda x: x <> '') AS recs FROM f),
+h AS (SELECT file_name, feed_date,
+             regexp_extract_all(',' || recs[1], ',({_CSV_FIELD})', 1) AS header,
+             recs[2:] AS body FROM r),
+e AS (SELECT file_name, feed_date, header, unnest(body) AS rec,
+             unnest(range(1, len(body) + 1)) AS record_number FROM h),
+x AS (SELECT file_name, feed_date, header, record_number,
+             list_transform(regexp_extract_all(',' || rec, ',({_CSV_FIELD})', 1), lambda v: CASE
+                 WHEN length(v) >= 2 AND starts_with(v, '"') AND ends_with(v, '"')
+                     THEN NULLIF(replace(substr(v, 2, length(v) - 2), '""', '"'), '')
+                 ELSE NULLIF(v, '') END) AS vals FROM e)
+SELECT file_name, feed_date, CAST(record_number AS BIGINT) AS record_number,
+       vals[list_position(header, 'cid')] AS cid_text,
+       vals[list_position(header, 'review_str')] AS review_str,
+       vals[list_position(header, 'review_id')] AS review_id_text
+FROM x
+"""
+
+
+LATEST_DELIVERY_SQL = """
+SELECT file_name, MIN(feed_date) AS feed_date, arg_max(content, (delivered_at, content)) AS content
+FROM review_csv_files GROUP BY file_name
+"""
+
+REVIEW_CSV_TO_PARQUET_SQL = f"""
+SELECT file_name, feed_date, record_number,
+       CASE WHEN regexp_full_match(cid_text, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(cid_text AS INTEGER) END AS cid,
+       review_str,
+       CASE WHEN regexp_full_match(review_id_text, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(review_id_text AS BIGINT) END
+           AS review_id
+FROM ({review_records_sql(LATEST_DELIVERY_SQL)})
+"""
+
+FIRST_DELIVERY_SQL = """
+SELECT file_name, arg_min(feed_date, (delivered_at, content)) AS feed_date,
+       arg_min(content, (delivered_at, content)) AS content,
+       MIN(delivered_at) AS delivered_at
+FROM review_csv_files GROUP BY file_name
+"""
+
+REVIEW_FILE_ARRIVAL_REPORT_SQL = f"""
+WITH d AS (SELECT file_name, MIN(feed_date) AS feed_date, COUNT(*) AS deliveries,
+                  MIN(delivered_at) AS first_delivered_at, MAX(delivered_at) AS last_delivered_at
+           FROM review_csv_files GROUP BY file_name),
+c AS (SELECT file_name, COUNT(*) AS records FROM ({review_records_sql(FIRST_DELIVERY_SQL)}) GROUP BY 1)
+SELECT d.file_name, d.feed_date, d.deliveries, d.first_delivered_at, d.last_delivered_at,
+       CAST(epoch_us(d.first_delivered_at) - epoch_us(CAST(d.feed_date AS TIMESTAMP)) AS DOUBLE) / 3600e6
+           AS lag_hours,
+       d.first_delivered_at >= CAST(d.feed_date AS TIMESTAMP) + INTERVAL 3 DAY AS late,
+       COALESCE(c.records, 0) AS records
+FROM d LEFT JOIN c USING (file_name)
+"""

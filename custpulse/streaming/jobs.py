@@ -19,7 +19,9 @@ from custpulse.functions.text import positive_label
 from custpulse.operators.customers import session_points, sessions_from_points
 from custpulse.schemas import REJECTED_LINE, TYPED_PURCHASE_LINE
 from custpulse.sources.purchase_text import accepted_rows, parse_purchase_lines, rejected_rows
-from custpulse.sources.review_files import first_delivery, parse_review_records
+from custpulse.operators.metrics import POSITIVE_LABEL_SQL
+from custpulse.sources.review_files import (
+    FIRST_DELIVERY_SQL, first_delivery, parse_review_records, review_records_sql)
 from custpulse.streaming.batches import batch_ids, read_batches, run_available, write_batch
 
 _FILE_REGISTRY = T.StructType([T.StructField("file_name", T.StringType())])
@@ -340,3 +342,30 @@ SELECT customer_id, MIN(invoice_date) AS session_start, MAX(invoice_date) AS ses
        CAST(COALESCE(SUM(amt), 0) AS DECIMAL(38,3)) AS amount
 FROM r GROUP BY customer_id, sid
 """
+
+
+def _review_stream_sql():
+    records = review_records_sql(FIRST_DELIVERY_SQL)
+    ingest = f"""
+SELECT file_name, feed_date, record_number,
+       CASE WHEN regexp_full_match(cid_text, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(cid_text AS INTEGER) END AS cid,
+       {POSITIVE_LABEL_SQL} AS positive_review
+FROM ({records})
+"""
+    counts = f"""
+WITH f AS ({FIRST_DELIVERY_SQL}),
+fl AS (SELECT file_name, feed_date,
+              delivered_at >= CAST(feed_date AS TIMESTAMP) + INTERVAL 3 DAY AS late FROM f),
+r AS (SELECT file_name, COUNT(*) AS reviews, COUNT(*) FILTER (WHERE {POSITIVE_LABEL_SQL} = '1') AS positive
+      FROM ({records}) GROUP BY 1)
+SELECT feed_date, COUNT(*) FILTER (WHERE NOT late) AS files,
+       CAST(COALESCE(SUM(r.reviews) FILTER (WHERE NOT late), 0) AS BIGINT) AS reviews,
+       CAST(COALESCE(SUM(r.positive) FILTER (WHERE NOT late), 0) AS BIGINT) AS positive_reviews,
+       COUNT(*) FILTER (WHERE late) AS late_files
+FROM fl LEFT JOIN r USING (file_name) GROUP BY feed_date
+"""
+    return ingest, counts
+
+
+# DuckDB statements of the final results of the review-file streams.
+DAILY_REVIEW_INGEST_SQL, REVIEW_DAILY_LABEL_COUNTS_SQL = _review_stream_sql()
