@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result.
 
-    spark-submit --py-files custpulse.zip -m custpulse JOB TABLES_DIR OUTPUT [--format parquet]
+    spark-submit --py-files custpulse.zip custpulse/__main__.py JOB TABLES_DIR OUTPUT [--format parquet]
     python -m custpulse --list
 
 JOB is a function of ``custpulse.jobs`` taking (spark, tables_dir).  The result
