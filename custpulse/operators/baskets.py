@@ -139,8 +139,7 @@ def frequent_itemsets(purchases: DataFrame, min_support: float = 0.02) -> DataFr
                        F.col("freq").cast("bigint").alias("invoices"))
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Connected components of an undirected graph: (node, label = smallest node).
 
     Each round (1) gives every node the smallest label among itself and its
@@ -156,7 +155,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
            .where(F.col("a") != F.col("b")).distinct().checkpoint())
     labels = und.groupBy(F.col("a").alias("node")).agg(F.least(F.col("a"), F.min("b")).alias("label"))
     labels = labels.checkpoint()
-    for _ in range(max_iterations):
+    changed = True
+    while changed:
         spread = (und.join(labels.withColumnRenamed("node", "b"), "b")
                   .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("nb")))
         step = (labels.join(spread, "node", "left")
@@ -165,11 +165,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         jumped = (step.join(parent, "label", "left")
                   .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"))
                   .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
+        changed = bool((jumped.join(labels.withColumnRenamed("label", "old"), "node")
+                        .where(F.col("label") != F.col("old")).limit(1).count()))
         labels = jumped
-        if changed == 0:
-            break
     return labels
 
 
