@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from custpulse.llm.common import documents, stored
+from custpulse.llm.common import documents, limited_broadcast, stored
 
 ORDER = 4
 UNDETERMINED = "und"
@@ -188,6 +188,15 @@ def identify(docs: DataFrame, learn_from: str = "true", tolerance: float = 3.0)
                     ((F.col("lang_pred") == UNDETERMINED) | F.coalesce(F.col("nats") > most, F.lit(False))).alias("rejected")))
 
 
+def in_known_languages(docs: DataFrame) -> DataFrame:
+    """The documents whose language is recognised, with all their columns."""
+    key = F.xxhash64(F.col("text").cast("string"))
+    found = identify(docs.select("doc_id", "text", "lang", key.alias("text_key")))
+    bad = limited_broadcast(stored(found.where("rejected").select("doc_id", "text_key").distinct(), "language-rejected"), 1_000_000)
+    return docs.alias("d").join(bad.alias("r"), F.col("d.doc_id").eqNullSafe(F.col("r.doc_id"))
+                                & (F.xxhash64(F.col("d.text").cast("string")) == F.col("r.text_key")), "left_anti")
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's language, with a quarter of the documents held out of learning."""
     held_out = "crc32(CAST(doc_id AS STRING)) % 4 = 2"

@@ -153,22 +153,43 @@ def fingerprint_links(marks: DataFrame, radius: int, block_rows: int = 2048) ->
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """Add fingerprint (bigint) and component_id to the documents.
+    """Add fingerprint and component (bigint) and component_id to the documents.
 
     ``docs`` needs doc_id and text; text is dropped, other columns are kept.  Documents
     whose fingerprints differ in at most ``radius`` bits are linked, and component_id is
-    the smallest doc_id that links reach.  It is null where all of these are null.
+    the smallest doc_id that links reach.  It is null where all of these are null;
+    component, the smallest fingerprint reached, always names the group.
     Rows that share an id or a text stay separate rows.
     """
-    kept = [c for c in docs.columns if c not in ("fingerprint", "component_id")]
+    kept = [c for c in docs.columns if c not in ("fingerprint", "component", "component_id")]
     marked = stored(fingerprints(docs.select(*kept), shingle_words), "simhash-fingerprints")
     distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
     links = stored(fingerprint_links(distinct, radius), "simhash-links")
     labels = connected_components(links, "a", "b").select(F.col("node").alias("fingerprint"), "label")
     grouped = distinct.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
     firsts = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    components = grouped.join(firsts, "label").select("fingerprint", "component_id")
-    return marked.join(components, "fingerprint").select(*marked.columns, "component_id")
+    components = grouped.join(firsts, "label").select("fingerprint", F.col("label").alias("component"), "component_id")
+    return marked.join(components, "fingerprint").select(*marked.columns, "component", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+    """The documents without near copies: of each group the row with the smallest id stays.
+
+    All columns are kept.  Null ids come last; ties go by a hash of the text, and of rows
+    equal in id and text one stays.
+    """
+    key = F.xxhash64(F.col("text").cast("string"))
+    groups = (near_duplicates(docs.select("doc_id", "text", key.alias("text_key")), shingle_words, radius)
+              .groupBy("component", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("n")))
+    first = F.min(F.struct(F.isnull("doc_id").alias("none"), "doc_id", "text_key", "n")).alias("first")
+    firsts = stored(groups.groupBy("component").agg(first).select("first.*"), "simhash-firsts")
+
+    def chosen(condition: str) -> DataFrame:
+        own = firsts.where(condition).alias("f")
+        return docs.alias("d").join(own, F.col("d.doc_id").eqNullSafe(F.col("f.doc_id"))
+                                    & (F.xxhash64(F.col("d.text").cast("string")) == F.col("f.text_key")), "left_semi")
+
+    return chosen("n = 1").unionByName(chosen("n > 1").dropDuplicates(["doc_id", "text"]))
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

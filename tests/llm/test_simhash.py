@@ -69,7 +69,7 @@ def test_groups_of_odd_rows(spark):
             (5, None), (4, ""), (9, " \n"), (8, "É é"), (10, "é é"), (11, long), (12, long + " end"), (None, "alone here now")]
     docs = spark.createDataFrame([(i, t, "kept", 1) for i, t in rows], "doc_id bigint, text string, bucket string, fingerprint int")
     found = simhash.near_duplicates(docs)
-    assert found.columns == ["doc_id", "bucket", "fingerprint", "component_id"]
+    assert found.columns == ["doc_id", "bucket", "fingerprint", "component", "component_id"]
     by_mark = defaultdict(list)
     for i, t in rows:
         by_mark[plain_fingerprint(t)].append(i)
