@@ -60,6 +60,14 @@ class TextEncoder:
         ids = [self.words[w] for w in words]
         return self._whole([text])[0] if None in ids else b"".join(ids)
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word after a space; words hold no ASCII white space."""
+        spaced = [" " + w for w in words]
+        if not self.words.keys() >= (distinct := set(spaced)):
+            self._learn(distinct)
+        ids = [self.words[w] for w in spaced]
+        return ids if None not in ids else [self._whole([w])[0] if i is None else i for w, i in zip(spaced, ids)]
+
 
 @lru_cache(maxsize=2)
 def encoder(tokenizer_json: str) -> TextEncoder:
