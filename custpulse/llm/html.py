@@ -27,14 +27,14 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr img".split())
 _ARTICLE = frozenset("article main".split())
-_ASIDE = frozenset("nav aside footer header form menu button dialog ad ads".split())
 # How pages name containers of the article and of everything else.
 _CONTENT_NAMES = [["div", w] for w in "content post entry story text body main".split()] + [["article"], ["main"], ["section"], ["div"]]
 _OTHER_NAMES = [["div", w] for w in ("comments", "comment", "sidebar", "menu", "navigation", "cookie notice", "notice", "banner",
                                      "ad", "ads", "advert", "promo", "sponsored", "related", "share", "social", "newsletter",
                                      "subscribe", "breadcrumb", "header", "footer", "copyright", "popup", "widget")]
-_OTHER_NAMES += [["section", "comments"], ["ol", "comments"], ["aside"], ["nav"], ["footer"], ["header"], ["form"]]
-_PATH, _WORDS, _HIDDEN_UNITS = 96, 32, 16
+_OTHER_NAMES += [["section", "comments"], ["ol", "comments"], ["aside"], ["nav"], ["footer"], ["header"], ["form"], ["dialog"], ["button"]]
+_ASIDE = frozenset(" ".join(n[-1] for n in _OTHER_NAMES).split())
+_PATH, _WORDS, _HIDDEN_UNITS = 256, 32, 16
 
 
 def text_blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
@@ -93,7 +93,8 @@ def text_blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
 def _path_vector(names: tuple[str, ...]) -> np.ndarray:
     vector = np.zeros(_PATH, np.float32)
     for name in names:
-        vector[zlib.crc32(name.encode()) % _PATH] = 1
+        # Two places each, so that hardly any two names look alike.
+        vector[[zlib.crc32(name.encode()) % _PATH, zlib.crc32(name.encode(), 1) % _PATH]] = 1
     return vector
 
 
@@ -163,7 +164,7 @@ class BlockLabeller:
             grads[side + "b"] = dz.sum(axis=(0, 1))
         return grads
 
-    def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], steps: int = 250, batch: int = 32, rate: float = 0.01) -> None:
+    def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], steps: int = 500, batch: int = 32, rate: float = 0.01) -> None:
         """Adam over random pages, each given as (vectors, labels)."""
         rng = np.random.default_rng(11)
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
@@ -191,7 +192,7 @@ def _is_article(names: tuple[str, ...]) -> bool:
 
 
 def training_pages(pages: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Pages whose markup names the article, as they are and twice with another layout."""
+    """Pages whose markup names the article, as they are and four times with another layout."""
     rng, out = np.random.default_rng(5), []
     for page in pages:
         blocks = text_blocks(page)[:200]
@@ -199,15 +200,15 @@ def training_pages(pages: list[str | None]) -> list[tuple[np.ndarray, np.ndarray
         if not any(labels):
             continue
         out.append((_vectors(blocks), np.array(labels, np.float32)))
-        for _ in range(2):
+        for _ in range(4):
             box, changed = _CONTENT_NAMES[rng.integers(len(_CONTENT_NAMES))], []
             for (names, text), label in zip(blocks, labels):
                 if label:
                     names = tuple(m for n in names for m in (box if n in _ARTICLE else [n]))
                 changed.append((names, text, label))
-            for _ in range(rng.integers(1, 4)):
-                other, at = _OTHER_NAMES[rng.integers(len(_OTHER_NAMES))], int(rng.integers(len(changed) + 1))
-                around = changed[min(at, len(changed) - 1)][0] if rng.random() < 0.5 else ("html", "body")
+            for _ in range(rng.integers(2, 6)):
+                other, at = _OTHER_NAMES[rng.integers(len(_OTHER_NAMES))], int(rng.integers(1, len(changed) + 1))
+                around = changed[at - 1][0] if rng.random() < 0.7 else ("html", "body")
                 around = tuple(n for n in around if n not in ("p", "b", "li", "ul", "a"))
                 words = " ".join(other[1:]).split()
                 new = [((*around, other[0], *words, *(["p"] if rng.random() < 0.6 else [])), blocks[k][1], False)

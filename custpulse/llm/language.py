@@ -148,7 +148,7 @@ def identify(docs: DataFrame, learn_from: str = "true", tolerance: float = 3.0)
     learn from rows for which the SQL condition ``learn_from`` holds.  A null text or one
     without letters is 'und', score 0, and rejected.  Other texts are rejected if their
     nats exceed the median of known documents by more than ``tolerance`` times the
-    distance to the 99th percentile, and by half a nat.  Equal scores go to the language
+    distance to the 99th percentile, and by 1.5 nats.  Equal scores go to the language
     first in the alphabet.  Without a language to learn every text is 'und'.
     """
     added = ["lang_pred", "score", "nats", "characters", "rejected"]
@@ -179,11 +179,15 @@ def identify(docs: DataFrame, learn_from: str = "true", tolerance: float = 3.0)
     guess = predict(F.col("text").cast("string"))
     found = stored(docs.select(*kept, learnt.alias("learnt#"), guess.alias("guess#")), "language-guesses")
     found = found.select(*kept, "learnt#", "guess#.*", F.floor(F.log2(F.greatest("guess#.characters", F.lit(1)))).alias("size#"))
-    usual = (found.where("`learnt#` AND lang = lang_pred").groupBy("lang_pred", "size#")
-             .agg(F.percentile_approx("nats", F.array(F.lit(0.5), F.lit(0.99))).alias("usual#")))
-    most = F.col("usual#")[0] + F.greatest(F.lit(0.5), tolerance * (F.col("usual#")[1] - F.col("usual#")[0]))
-    # A row for each language and doubling of the length.
-    return (found.join(F.broadcast(usual), ["lang_pred", "size#"], "left")
+    # A row for each language, and for each of its doublings of length with some documents.
+    known = found.where("`learnt#` AND lang = lang_pred")
+    middle = F.percentile_approx("nats", F.array(F.lit(0.5), F.lit(0.99)))
+    by_size = (known.groupBy("lang_pred", "size#").agg(middle.alias("sized#"), F.count(F.lit(1)).alias("n#"))
+               .where("`n#` >= 20").drop("n#"))
+    by_language = known.groupBy("lang_pred").agg(middle.alias("usual#"))
+    usual = F.coalesce("sized#", "usual#")
+    most = usual[0] + F.greatest(F.lit(1.5), tolerance * (usual[1] - usual[0]))
+    return (found.join(F.broadcast(by_size), ["lang_pred", "size#"], "left").join(F.broadcast(by_language), "lang_pred", "left")
             .select(*kept, "lang_pred", "score", "nats", "characters",
                     ((F.col("lang_pred") == UNDETERMINED) | F.coalesce(F.col("nats") > most, F.lit(False))).alias("rejected")))
 
