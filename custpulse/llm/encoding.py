@@ -23,7 +23,7 @@ _WORD = re.compile(r"[ \t-\r]?[^ \t-\r]+")
 class TextEncoder:
     """Turns texts into ids, as little-endian unsigned 32-bit integers in bytes."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 400_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 800_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.max_words = max_words
         self.words: dict[str, bytes | None] = {}

@@ -28,7 +28,7 @@ from custpulse.llm.common import documents, stored
 _GRAM = 32
 _BLOCK = 16
 _BASE = 0x9E3779B97F4A7C15
-_NODES = "text_key bigint, doc_id bigint, place int, first int, last int, core bigint, extent bigint, anchor bigint, loose boolean"
+_NODES = "text_key bigint, doc_id bigint, place int, first int, last int, core bigint, extent bigint, anchor bigint, loose boolean, inner boolean"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -86,41 +86,47 @@ def _strings(first: np.ndarray, last: np.ndarray, anchor: np.ndarray, hashes: _H
     size = last - first + 1
     at = np.repeat(first - np.cumsum(np.append(0, size[:-1])), size) + np.arange(size.sum())
     own = np.repeat(anchor, size)
-    return at, at, _mixed(hashes.of(at, at + length) + own), np.zeros(len(at), np.uint64), own, np.zeros(len(at), bool)
+    no = np.zeros(len(at), bool)
+    return at, at, _mixed(hashes.of(at, at + length) + own), np.zeros(len(at), np.uint64), own, no, no
 
 
 def _groups(data: bytes, places: list, level: int, length: int) -> tuple:
-    """The groups of a level in one text: first, last, core, extent, anchor, loose.
+    """The groups of a level in one text: first, last, core, extent, anchor, loose, inner.
 
     ``places`` names the groups of the level above that are to be split.  A run that
     contains its smallest hash twice is loose: it has no one place to count from, so it is
-    split into single strings at once.
+    split into single strings at once.  It is inner if it repeats a string within itself.
     """
+    if level == 2:
+        start = np.array([p["place"] for p in places], np.int64)
+        own = np.array([p["anchor"] for p in places], np.int64).view(np.uint64)
+        return _strings(np.maximum(start, 0), np.minimum(start + _BLOCK - 1, len(data) - length), own, _Hashes(data), length)
     first, last, smallest, anchor, times, hashes = _runs(data, length)
     if level == 0:
-        return first, last, smallest, hashes.of(first, last + length), smallest, times > 1
-    if level == 1:
-        wanted = {p["place"]: p["loose"] for p in places}
-        chosen = np.array([a in wanted for a in first.tolist()], bool)
-        loose = np.array([wanted.get(a, False) for a in first.tolist()], bool)
-        singles = _strings(first[loose], last[loose], smallest[loose], hashes, length)
-        first, last, smallest, anchor = (x[chosen & ~loose] for x in (first, last, smallest, anchor))
-        low = (first - anchor) // _BLOCK
-        size = (last - anchor) // _BLOCK - low + 1
-        number = np.repeat(low - np.cumsum(np.append(0, size[:-1])), size) + np.arange(size.sum())
-        start = np.repeat(anchor, size) + _BLOCK * number
-        own = np.repeat(smallest, size)
-        stop = start + _BLOCK - 1
-        core = _mixed(hashes.of(np.minimum(stop, len(data)), np.minimum(start + length, len(data))) + own + np.uint64(1))
-        inside = (start >= 0) & (stop + length <= len(data))
-        extent = hashes.of(np.maximum(start, 0), np.minimum(stop + length, len(data)))
-        # A block that the text's ends cut has an extent like no other.
-        extent = np.where(inside, extent, _mixed(extent + hashes.sums[-1] + start.astype(np.uint64)))
-        blocks = (start, stop, core, extent, own, np.zeros(len(start), bool))
-        return tuple(np.concatenate(both) for both in zip(singles, blocks))
-    start = np.array([p["place"] for p in places], np.int64)
-    own = np.array([p["anchor"] for p in places], np.int64).view(np.uint64)
-    return _strings(np.maximum(start, 0), np.minimum(start + _BLOCK - 1, len(data) - length), own, hashes, length)
+        loose = times > 1
+        inner = np.zeros(len(first), bool)
+        for k in np.flatnonzero(loose):
+            at = np.arange(first[k], last[k] + 1)
+            inner[k] = len(np.unique(hashes.of(at, at + length))) < len(at)
+        return first, last, smallest, hashes.of(first, last + length), smallest, loose, inner
+    wanted = {p["place"]: p["loose"] for p in places}
+    chosen = np.array([a in wanted for a in first.tolist()], bool)
+    loose = np.array([wanted.get(a, False) for a in first.tolist()], bool)
+    singles = _strings(first[loose], last[loose], smallest[loose], hashes, length)
+    first, last, smallest, anchor = (x[chosen & ~loose] for x in (first, last, smallest, anchor))
+    low = (first - anchor) // _BLOCK
+    size = (last - anchor) // _BLOCK - low + 1
+    number = np.repeat(low - np.cumsum(np.append(0, size[:-1])), size) + np.arange(size.sum())
+    start = np.repeat(anchor, size) + _BLOCK * number
+    own = np.repeat(smallest, size)
+    stop = start + _BLOCK - 1
+    core = _mixed(hashes.of(np.minimum(stop, len(data)), np.minimum(start + length, len(data))) + own + np.uint64(1))
+    inside = (start >= 0) & (stop + length <= len(data))
+    extent = hashes.of(np.maximum(start, 0), np.minimum(stop + length, len(data)))
+    # A block that the text's ends cut has an extent like no other.
+    extent = np.where(inside, extent, _mixed(extent + hashes.sums[-1] + start.astype(np.uint64)))
+    blocks = (start, stop, core, extent, own, *[np.zeros(len(start), bool)] * 2)
+    return tuple(np.concatenate(both) for both in zip(singles, blocks))
 
 
 def _level(rows: DataFrame, level: int, length: int) -> DataFrame:
@@ -130,17 +136,17 @@ def _level(rows: DataFrame, level: int, length: int) -> DataFrame:
                 doc_id, key, data, places = (batch.column(k)[row].as_py() for k in range(4))
                 if not data or len(data) < length:
                     continue
-                first, last, core, extent, anchor, loose = _groups(data, places, level, length)
+                first, last, core, extent, anchor, loose, inner = _groups(data, places, level, length)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([key] * len(first), pa.int64()), pa.array([doc_id] * len(first), pa.int64()), pa.array(first, pa.int32()),
                      pa.array(np.maximum(first, 0), pa.int32()), pa.array(np.minimum(last, len(data) - length), pa.int32()),
-                     *(pa.array(x.view(np.int64)) for x in (core, extent, anchor)), pa.array(loose)],
-                    ["text_key", "doc_id", "place", "first", "last", "core", "extent", "anchor", "loose"])
+                     *(pa.array(x.view(np.int64)) for x in (core, extent, anchor)), pa.array(loose), pa.array(inner)],
+                    ["text_key", "doc_id", "place", "first", "last", "core", "extent", "anchor", "loose", "inner"])
 
-    return stored(rows.mapInArrow(find, _NODES), f"repeats-{level}")
+    return stored(rows.mapInArrow(find, _NODES).withColumn("id", F.monotonically_increasing_id()), f"repeats-{level}")
 
 
-def _bounded(rows: DataFrame, column: str, most: int = 10_000_000) -> DataFrame:
+def _bounded(rows: DataFrame, column: str, most: int = 2_000_000) -> DataFrame:
     """Broadcast a table if the entries of its array column are few enough."""
     total = rows.agg(F.coalesce(F.sum(F.size(column) + 4), F.lit(0))).first()[0]
     return F.broadcast(rows) if total <= most else rows
@@ -167,15 +173,17 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     rows = texts.withColumn("places", empty)
     for level in range(3):
         groups = _level(rows, level, length)
-        first = F.min(F.struct("doc_id", "text_key", "place")).alias("one")
-        classes = stored(groups.groupBy("core", "extent").agg(
-            F.count(F.lit(1)).alias("n"), first, F.first("anchor").alias("anchor"), F.max("loose").alias("loose")), f"repeats-classes-{level}")
+        classes = stored(groups.groupBy("core", "extent").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"), F.max("loose").alias("loose"),
+                                                              F.max("inner").alias("inner")), f"repeats-classes-{level}")
         found.append(groups.join(classes.where("n > 1").select("core", "extent"), ["core", "extent"]).select("text_key", "first", "last"))
         if level == 2:
             break
-        shared = (classes.groupBy("core").agg(F.count(F.lit(1)).alias("k"), F.max("loose").alias("loose")).where("k > 1 OR loose"))
-        split = stored(classes.drop("loose").join(shared, "core").groupBy("one.doc_id", "one.text_key")
-                       .agg(F.collect_list(F.struct("one.place", "anchor", "loose")).alias("places")), f"repeats-split-{level}")
+        # One group of each extent, if its core has several or it repeats a string within itself.
+        shared = (classes.groupBy("core").agg(F.count(F.lit(1)).alias("k"), F.max("loose").alias("loose"), F.max("inner").alias("inner"))
+                  .where("k > 1 OR inner").select("core", "loose"))
+        ones = classes.select("core", "id").join(shared, "core").select("id", "loose")
+        split = stored(groups.drop("loose").join(ones, "id").groupBy("doc_id", "text_key")
+                       .agg(F.collect_list(F.struct("place", "anchor", "loose")).alias("places")), f"repeats-split-{level}")
         rows = (texts.alias("t").join(_bounded(split, "places").alias("s"), F.col("t.doc_id").eqNullSafe(F.col("s.doc_id"))
                                       & (F.col("t.text_key") == F.col("s.text_key")))
                 .select("t.doc_id", "t.text_key", "text", "places"))
