@@ -51,9 +51,9 @@ def tokenize(text: Column) -> Column:
     ``['']``; inner and leading empty tokens are kept, trailing ones dropped.
     """
     lowered = F.lower(text)
-    trimmed = F.regexp_replace(lowered, WHITESPACE_CLASS + "+$", "")
+    trimmed = F.regexp_replace(lowered, WHITESPACE_CLASS + r"+\z", "")
     return (F.when(text.isNull(), F.lit(None))
-            .when(text.rlike("^" + WHITESPACE_CLASS + "+$"), F.array().cast("array<string>"))
+            .when(text.rlike(r"\A" + WHITESPACE_CLASS + r"+\z"), F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, WHITESPACE_CLASS, -1)))
 
 

@@ -129,7 +129,7 @@ def review_quality_report(reviews: DataFrame) -> DataFrame:
                   F.count_if(F.col("cid").isNull()).alias("null_cid"),
                   F.count_if(text.isNull()).alias("null_text"),
                   F.count_if(text == "").alias("empty_text"),
-                  F.count_if(text.rlike("^" + WHITESPACE_CLASS + "+$")).alias("blank_text"),
+                  F.count_if(text.rlike(r"\A" + WHITESPACE_CLASS + r"+\z")).alias("blank_text"),
                   F.count_if(F.lower(text).contains("<br")).alias("with_markup"),
                   F.count_if(text.rlike("[^\\x00-\\x7F]")).alias("non_ascii")))
     distinct_rows = (reviews.groupBy(*REVIEW_COLUMNS).agg(F.lit(1).alias("_one"))

@@ -13,20 +13,20 @@ from pyspark.sql import functions as F
 from custpulse.functions.purchase import country_key, month_start, product_key
 from custpulse.operators.revenue import invoice_totals
 
-# HyperLogLog++ relative standard deviation.  0.01 uses 2^14 registers per
-# group; with that many registers small groups are counted without collision,
-# so counts below a hundred come out exact.
-DISTINCT_RSD = 0.01
+# Logarithm of the registers a HyperLogLog sketch may use.  Small groups are kept
+# as lists of hashes, so counts below a hundred come out exact.
+DISTINCT_LOG_REGISTERS = 14
 
 # percentile_approx accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_customers_by_country_month(purchases: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_customers_by_country_month(purchases: DataFrame,
+                                               log_registers: int = DISTINCT_LOG_REGISTERS) -> DataFrame:
     """Estimated distinct buyers per (country key, month)."""
     return (purchases.where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
             .groupBy(country_key().alias("country"), month_start(F.col("invoice_date")).alias("month"))
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_registers)).cast("double").alias("approx_customers")))
 
 
 def invoice_country(purchases: DataFrame) -> DataFrame:

@@ -37,6 +37,8 @@ def split_csv_records(text: str | None) -> list[list[str]] | None:
     """All records of one CSV text, header first; empty lines are skipped."""
     if text is None:
         return None
+    # A review may be longer than the module's usual limit for a field.
+    csv.field_size_limit(2 ** 31 - 1)
     reader = csv.reader(io.StringIO(text, newline=""), strict=False)
     return [row for row in reader if row]
 

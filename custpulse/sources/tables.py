@@ -16,13 +16,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_stream_table(spark: SparkSession, tables_dir: str, name: str,
                       schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table folder as a file stream: every new Parquet file is an arrival.
+    """Read a table as a file stream: every new Parquet file is an arrival.
 
-    The stream is restricted to files named like the table so that a folder
-    holding several tables can be watched for one of them.
+    A table stored as a folder is watched itself.  A stream can't watch a single
+    file, so for a table stored as one, the folder around it is watched for
+    files named like the table.
     """
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet*"))
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
