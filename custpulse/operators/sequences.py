@@ -5,109 +5,35 @@ holding a third of the data becomes a third of the job on one core.  The
 ordered scan here splits keys instead:
 
 1. ``repartitionByRange(keys + order)`` cuts the sorted order into ranges of
-   similar size; a heavy key spans several consecutive partitions.  The
-   ranged data is checkpointed so both passes below read it without a second
-   shuffle, and so a lost executor re-reads it rather than recomputing.
-2. A first vectorised pass (``mapInPandas``) reports, per partition, its first
-   and last key, the sums of the last key's rows and the last row's values:
-   one small row per partition.
-3. Those summaries (one per partition, never per key or row) give every
-   partition the carry-in for the key it starts with: the sums and last values
-   of that key in the partitions before it.
-4. A second vectorised pass computes cumulative sums and previous values
-   within the partition, starting from the carry-in.
-
-Every step is linear in the partition's rows; no task holds more than its
-range, whatever the key distribution.
+   similar size; a heavy key spans several consecutive ranges.  Each row keeps
+   the number of its range as a column.
+2. Window functions run within (range, key), so no task sorts more than its
+   ranges.  Their result is checkpointed.
+3. Only a range's first and last key can go on in another range.  Their first
+   and last rows, at most two of each per range, give every range what the
+   earlier ranges hold of its first key: one small row per range.
+4. That row is added to the range's rows of that key.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import sys
 
-import pandas as pd
-from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from custpulse.config import checkpoint_root
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _NULL = "\x00<null>"
 _KEY = "_scan_key"
+_RANGE = "_scan_range"
 
 
-def _key_text(keys: list[str]):
-    """The key as one string, NULL-safe, computed by Spark before the scan (so
-    its spelling does not depend on how pandas types a batch)."""
+def _key_text(keys: list[str]) -> Column:
+    """The key as one string that is never NULL."""
     return F.concat_ws("\x01", *[F.coalesce(F.col(k).cast("string"), F.lit(_NULL)) for k in keys])
 
 
-def _key_of(frame: pd.DataFrame) -> pd.Series:
-    return frame[_KEY]
-
-
-def _same(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Element-wise NULL-safe equality."""
-    both_null = a.isna() & b.isna()
-    return both_null | (a.astype(object) == b.astype(object)).fillna(False).astype(bool)
-
-
-def _same_value(a, b) -> bool:
-    """NULL-safe equality of two scalars."""
-    if a is None or b is None or (isinstance(a, float) and pd.isna(a)) or (isinstance(b, float) and pd.isna(b)):
-        return (a is None or pd.isna(a)) and (b is None or pd.isna(b))
-    return a == b
-
-
-def _scan_batch(frame, keys, sum_cols, lag_cols, change_cols, carry, gap=None):
-    """Scan one sorted batch given the carry state of the key in progress.
-
-    carry = (key id, running sums, last row's values) or None.  Returns the new
-    columns and the carry for the next batch.
-    """
-    kid = _key_of(frame)
-    gid = kid.ne(kid.shift()).cumsum()
-    continues = bool(len(frame)) and carry is not None and kid.iloc[0] == carry[0]
-    out = {}
-    prev = {}
-    gap_cols = [gap[0]] if gap else []
-    for c in dict.fromkeys(list(lag_cols) + list(change_cols) + gap_cols):
-        p = frame[c].groupby(gid).shift(1).astype(object)
-        p = p.where(frame[c].groupby(gid).cumcount() > 0, None)
-        if continues:
-            p.iloc[0] = carry[2][c]
-        prev[c] = p
-    for c in lag_cols:
-        out["prev_" + c] = prev[c]
-    sums = {c: frame[c].fillna(0).astype("int64") for c in sum_cols}
-    if change_cols or gap:
-        first_of_key = frame[keys[0]].groupby(gid).cumcount() == 0
-        if continues:
-            first_of_key.iloc[0] = False
-        changed = first_of_key.copy()
-        for c in change_cols:
-            changed |= ~_same(frame[c], prev[c]) & ~first_of_key
-        if gap:
-            c = gap[0]
-            before = pd.to_datetime(prev[c])
-            changed |= ((frame[c] - before) > pd.Timedelta(gap[1])).fillna(False) & ~first_of_key
-        sums["changes"] = changed.astype("int64")
-    for c, vals in sums.items():
-        cs = vals.groupby(gid).cumsum()
-        if continues:
-            cs = cs.where(gid != 1, cs + carry[1][c])
-        out["run_" + c] = cs
-    if len(frame):
-        last = len(frame) - 1
-        carry = (kid.iloc[last], {c: int(out["run_" + c].iloc[last]) for c in sums},
-                 {c: frame[c].iloc[last] for c in prev})
-    return out, carry
-
-
 def ordered_scan(df: DataFrame, keys: list[str], order: list, sum_cols=(), lag_cols=(),
                  change_cols=(), gap: tuple[str, dt.timedelta] | None = None,
                  partitions: int | None = None) -> DataFrame:
@@ -127,81 +53,63 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list, sum_cols=(), lag_c
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    keys, order = list(keys), list(order)
-    sum_cols, lag_cols, change_cols = list(sum_cols), list(lag_cols), list(change_cols)
+    order = [F.col(o) if isinstance(o, str) else o for o in order]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(k) for k in keys] + [F.col(o) if isinstance(o, str) else o for o in order]
-    ranged = (df.withColumn(_KEY, _key_text(keys))
-              .repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols).checkpoint())
-    schema = ranged.schema
-    breaks = change_cols + ([gap[0]] if gap else [])
-    carried = list(dict.fromkeys(lag_cols + breaks))
-    sum_names = sum_cols + (["changes"] if breaks else [])
-
-    summary_schema = T.StructType(
-        [T.StructField("pid", T.IntegerType()), T.StructField("rows", T.LongType()),
-         T.StructField("first_key", T.StringType()), T.StructField("last_key", T.StringType())]
-        + [T.StructField("sum_" + c, T.LongType()) for c in sum_names]
-        + [T.StructField("last_" + c, schema[c].dataType) for c in carried]
-        + [T.StructField("first_" + c, schema[c].dataType) for c in dict.fromkeys(breaks)])
-
-    def summarize(batches):
-        pid = TaskContext.get().partitionId()
-        carry, first, first_vals, rows = None, None, {}, 0
-        for b in batches:
-            if not len(b):
-                continue
-            if first is None:
-                first = _key_of(b.head(1)).iloc[0]
-                first_vals = {c: b[c].iloc[0] for c in breaks}
-            _, carry = _scan_batch(b, keys, sum_cols, lag_cols, change_cols, carry, gap)
-            rows += len(b)
-        rec = {"pid": [pid], "rows": [rows], "first_key": [first],
-               "last_key": [carry[0] if carry else None]}
-        for c in sum_names:
-            rec["sum_" + c] = [carry[1][c] if carry else 0]
-        for c in carried:
-            rec["last_" + c] = [carry[2][c] if carry else None]
-        for c in dict.fromkeys(breaks):
-            rec["first_" + c] = [first_vals.get(c)]
-        yield pd.DataFrame(rec)
-
-    # One row per partition reaches the driver; never a row per key.
-    summaries = sorted(ranged.mapInPandas(summarize, summary_schema).collect(), key=lambda r: r["pid"])
-    carry_in = {}
-    state = None
-    for r in summaries:
-        if not r["rows"]:
-            continue
-        if state is not None and r["first_key"] == state[0]:
-            carry_in[r["pid"]] = state
-        whole = state is not None and r["first_key"] == r["last_key"] == state[0]
-        sums = {c: (state[1][c] if whole else 0) + r["sum_" + c] for c in sum_names}
-        if whole and breaks:
-            # The summary pass counted this partition's first row as the start
-            # of its key; it only starts a run if its values differ from the
-            # last row of the partition before (or lie more than the gap after it).
-            differs = any(not _same_value(r["first_" + c], state[2][c]) for c in change_cols)
-            if gap:
-                differs = differs or (r["first_" + gap[0]] - state[2][gap[0]]) > gap[1]
-            sums["changes"] += (1 if differs else 0) - 1
-        state = (r["last_key"], sums, {c: r["last_" + c] for c in carried})
-
-    out_schema = T.StructType(list(schema.fields)
-                              + [T.StructField("run_" + c, T.LongType()) for c in sum_names]
-                              + [T.StructField("prev_" + c, schema[c].dataType) for c in lag_cols])
-
-    def scan(batches):
-        carry = carry_in.get(TaskContext.get().partitionId())
-        for b in batches:
-            if not len(b):
-                continue
-            cols_out, carry = _scan_batch(b, keys, sum_cols, lag_cols, change_cols, carry, gap)
-            res = b.copy()
-            for c in sum_names:
-                res["run_" + c] = cols_out["run_" + c].astype("int64")
-            for c in lag_cols:
-                res["prev_" + c] = cols_out["prev_" + c]
-            yield res
-
-    return ranged.mapInPandas(scan, out_schema).drop(_KEY)
+    breaks = list(dict.fromkeys([*change_cols, *([gap[0]] if gap else [])]))
+    carried = list(dict.fromkeys([*lag_cols, *breaks]))
+    sums = [*sum_cols, *(["changes"] if breaks else [])]
+
+    def differs(now, before) -> Column:
+        """Whether a row starts a new run after the row before it."""
+        found = F.lit(False)
+        for c in change_cols:
+            found = found | ~now(c).eqNullSafe(before(c))
+        if gap:
+            found = found | F.coalesce(now(gap[0]) - before(gap[0]) > F.lit(gap[1]), F.lit(False))
+        return found
+
+    rows = Window.partitionBy(_RANGE, _KEY).orderBy(*order)
+    upto = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranged = (df.withColumn(_KEY, _key_text(keys)).repartitionByRange(n, *keys, *order)
+              .withColumn(_RANGE, F.spark_partition_id()).repartitionById(n, F.col(_RANGE)))
+    local = ranged.select("*", (F.row_number().over(rows) == 1).alias("_first"),
+                          F.lead(F.lit(1)).over(rows).isNull().alias("_last"),
+                          *[F.lag(c).over(rows).alias(f"_prev_{c}") for c in carried])
+    added = {c: F.coalesce(F.col(c).cast("bigint"), F.lit(0)) for c in sum_cols}
+    if breaks:
+        added["changes"] = (F.col("_first") | differs(F.col, lambda c: F.col(f"_prev_{c}"))).cast("bigint")
+    local = local.select("*", *[F.sum(value).over(upto).alias(f"_run_{c}") for c, value in added.items()]).checkpoint()
+
+    # The first and the last key of each range, with their first and last rows there.
+    key = F.struct(*keys)
+    head = F.struct(_KEY, *[F.col(c).alias(f"head_{c}") for c in breaks])
+    tail = F.struct(F.lit(True).alias("goes_on"), *[F.col(f"_run_{c}").alias(f"sum_{c}") for c in sums],
+                    *[F.col(c).alias(f"tail_{c}") for c in carried])
+    at_first, at_last = F.when(F.col("_first"), key), F.when(F.col("_last"), key)
+    edges = (local.where("_first OR _last").groupBy(_RANGE)
+             .agg(F.array_distinct(F.array(
+                 F.struct(F.min_by(head, at_first).alias("h"), F.min_by(tail, at_last).alias("t")),
+                 F.struct(F.max_by(head, at_first).alias("h"), F.max_by(tail, at_last).alias("t")))).alias("e"))
+             .select(_RANGE, F.inline("e")).select(_RANGE, "h.*", "t.*"))
+
+    ranges = Window.partitionBy(_KEY).orderBy(_RANGE)
+    earlier = ranges.rowsBetween(Window.unboundedPreceding, -1)
+    edges = edges.select("*", F.lag("goes_on").over(ranges).alias("_continued"),
+                         *[F.lag(f"tail_{c}").over(ranges).alias(f"_before_{c}") for c in carried])
+    if breaks:
+        # A range counts its first row as the start of a run, also where the run goes on.
+        same = F.col("_continued").isNotNull() & ~differs(lambda c: F.col(f"head_{c}"), lambda c: F.col(f"_before_{c}"))
+        edges = (edges.withColumn("_same", same.cast("bigint"))
+                 .withColumn("sum_changes", F.col("sum_changes") - F.col("_same")))
+    carry = {c: F.sum(f"sum_{c}").over(earlier) - (F.col("_same") if c == "changes" else F.lit(0)) for c in sums}
+    carries = (edges.select(_RANGE, _KEY, "_continued", *[F.col(f"_before_{c}") for c in carried],
+                            *[value.alias(f"_carry_{c}") for c, value in carry.items()])
+               .where("_continued"))
+
+    # At most one row per range: only its first key can have begun before it.
+    joined = local.join(F.broadcast(carries), [_RANGE, _KEY], "left")
+    return joined.select(
+        *df.columns,
+        *[(F.col(f"_run_{c}") + F.coalesce(f"_carry_{c}", F.lit(0))).alias(f"run_{c}") for c in sums],
+        *[F.when(F.col("_first") & F.col("_continued"), F.col(f"_before_{c}"))
+          .otherwise(F.col(f"_prev_{c}")).alias(f"prev_{c}") for c in lag_cols])

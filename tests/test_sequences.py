@@ -70,3 +70,22 @@ def test_a_key_with_most_rows_is_spread_over_many_tasks(spark):
     assert spread >= 6
     last = out.where("k = 1").agg(F.max("run_v")).first()[0]
     assert last == sum(1 for r in rows if r[0] == 1)
+
+
+def test_results_hold_after_coalesce_and_union(spark):
+    """One customer holds most rows; what follows the scan must not change its values."""
+    rows = [(1 if i % 5 else i, i, i % 7, i // 3) for i in range(4000)]
+    df = spark.createDataFrame(rows, "k int, t int, v int, price int")
+    out = ordered_scan(df, ["k"], ["t"], sum_cols=["v"], lag_cols=["t"], change_cols=["price"], partitions=9)
+    w = Window.partitionBy("k").orderBy("t")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.when(F.lag("price").over(w).eqNullSafe(F.col("price")), 0).otherwise(1)
+    want = sorted(tuple(r) for r in df.withColumn("s", start).select(
+        "k", "t", "v", "price", F.sum("v").over(upto), F.sum("s").over(upto), F.lag("t").over(w)).collect())
+    assert sorted(tuple(r) for r in out.coalesce(1).collect()) == want
+    assert sorted(tuple(r) for r in out.limit(0).union(out).collect()) == want
+
+
+def test_an_empty_table_has_no_rows(spark):
+    df = spark.createDataFrame([], "k int, t int, v int")
+    assert ordered_scan(df, ["k"], ["t"], sum_cols=["v"], lag_cols=["t"]).collect() == []
