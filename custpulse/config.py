@@ -9,6 +9,7 @@ session (tests, laptops) may fall back to a fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -82,3 +83,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one job run."""
     root = checkpoint_root(spark)
     return f"{root}/custpulse/{name}/{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The folder a job keeps below the checkpoint root for one folder of tables.
+
+    It is the same on every run: exports replace the earlier ones, streams go on
+    where they stopped, and later jobs find the output.  Other tables have another folder.
+    """
+    tables = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/custpulse/{tables}/{name}"

@@ -3,15 +3,16 @@
 Each job takes ``(spark, tables_dir)``, reads the tables it needs from
 ``tables_dir`` (``<name>.parquet``) and returns the result DataFrame without
 collecting it.  Jobs that must write (exports, staging, the warehouse, stream
-sinks) do so below a fresh folder under ``spark.checkpoint.dir`` and return
-what they wrote, read back.
+sinks) do so in a folder of their own under ``spark.checkpoint.dir`` and return
+what they wrote, read back.  The folder stays the same from run to run: an export
+replaces the earlier one, and a stream takes only what has arrived since.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custpulse.config import work_dir
+from custpulse.config import job_dir, work_dir
 from custpulse.operators import (
     baskets, customers, metrics, models, quality, revenue, reviews, sketches, snapshots)
 from custpulse.plans import flows, sinks, warehouse
@@ -271,7 +272,7 @@ def review_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classify_movie_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify every review and replace the classified Parquet in staging."""
-    out = work_dir(spark, "classified_movie_review")
+    out = job_dir(spark, tables_dir, "classified_movie_review")
     return flows.classify_movie_reviews(_reviews(spark, tables_dir), out)
 
 
@@ -352,7 +353,7 @@ def load_user_purchase_rejects(spark: SparkSession, tables_dir: str) -> DataFram
     """The purchase load's quarantine: every refused line with the rule it breaks."""
     parsed = warehouse.stage_purchase_lines(
         spark, read_table(spark, tables_dir, "purchase_file_lines"),
-        work_dir(spark, "purchase_rejects") + "/parsed", "text")
+        job_dir(spark, tables_dir, "purchase_rejects") + "/parsed", "text")
     return rejected_rows(parsed)
 
 
@@ -366,8 +367,16 @@ def load_user_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load(spark, tables_dir, "text", "user_purchase")
 
 
+def _namespace(spark, tables_dir):
+    """The warehouse namespace of these tables, kept from run to run by the catalog."""
+    name = "custpulse_" + job_dir(spark, tables_dir, "").split("/")[-2]
+    # A catalog that has forgotten the namespace gets a new folder for it.
+    warehouse.create_namespace(spark, name, work_dir(spark, "warehouse"))
+    return name
+
+
 def _load(spark, tables_dir, dialect, table_name):
-    work = work_dir(spark, "load_" + table_name)
+    work = job_dir(spark, tables_dir, "load_" + table_name)
     namespace = "custpulse_" + work.rsplit("/", 1)[-1][:12]
     warehouse.create_namespace(spark, namespace, f"{work}/warehouse")
     return warehouse.replace_purchase_table(
@@ -377,14 +386,14 @@ def _load(spark, tables_dir, dialect, table_name):
 
 def read_staged_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted rows of the staged JSON purchase export."""
-    work = work_dir(spark, "read_staged_purchases")
+    work = job_dir(spark, tables_dir, "read_staged_purchases")
     return flows.read_staged_purchases(spark, read_table(spark, tables_dir, "purchase_staged_json"),
                                        f"{work}/parsed", f"{work}/quarantine")
 
 
 def user_behavior_metric_from_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classifier output and staged purchases, wired as the metric job reads them."""
-    work = work_dir(spark, "metric_from_staging")
+    work = job_dir(spark, tables_dir, "metric_from_staging")
     flows.classify_movie_reviews(_reviews(spark, tables_dir), f"{work}/classified")
     return flows.metric_from_staging(spark, read_table(spark, tables_dir, "purchase_staged_json"),
                                      f"{work}/classified", RUN_DATE, work)
@@ -393,26 +402,26 @@ def user_behavior_metric_from_staging(spark: SparkSession, tables_dir: str) -> D
 def export_purchases_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the purchases to staging as JSON lines and read them back."""
     return sinks.export_purchases_json(_purchases(spark, tables_dir),
-                                       work_dir(spark, "export_json") + "/user_purchase")
+                                       job_dir(spark, tables_dir, "export_json") + "/user_purchase")
 
 
 def export_purchases_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the purchases to staging as Parquet and read them back."""
     return sinks.export_purchases_parquet(_purchases(spark, tables_dir),
-                                          work_dir(spark, "export_parquet") + "/user_purchase")
+                                          job_dir(spark, tables_dir, "export_parquet") + "/user_purchase")
 
 
 def land_review_files_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land each vendor review file in the raw zone and read it back."""
     files = latest_delivery(read_table(spark, tables_dir, "review_csv_files"))
     records = parse_review_records(files.select("file_name", "content"))
-    return sinks.land_review_records_raw(records, work_dir(spark, "raw_reviews") + "/movie_review")
+    return sinks.land_review_records_raw(records, job_dir(spark, tables_dir, "raw_reviews") + "/movie_review")
 
 
 def review_csv_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor review files as typed Parquet rows."""
     typed = flows.typed_review_files(read_table(spark, tables_dir, "review_csv_files"))
-    return sinks.write_parquet(typed, work_dir(spark, "review_parquet") + "/movie_review")
+    return sinks.write_parquet(typed, job_dir(spark, tables_dir, "review_parquet") + "/movie_review")
 
 
 def review_file_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,6 +429,28 @@ def review_file_arrival_report(spark: SparkSession, tables_dir: str) -> DataFram
     return review_file_report(read_table(spark, tables_dir, "review_csv_files"))
 
 
+# --- publishing into the warehouse ------------------------------------------
+
+def publish_user_behavior_metric(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
+    """Publish the run date's metric into the warehouse table; other days stay."""
+    return flows.publish_user_behavior_metric(
+        spark, _purchases(spark, tables_dir), _reviews(spark, tables_dir), namespace or _namespace(spark, tables_dir),
+        RUN_DATE, job_dir(spark, tables_dir, "publish_metric") + "/metric_stage")
+
+
+def daily_behavior_refresh(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
+    """Load purchases, land and classify delivered reviews, publish the run date's metric."""
+    work = job_dir(spark, tables_dir, "daily_refresh")
+    paths = flows.RefreshPaths(
+        purchase_stage=f"{work}/purchase_parsed", purchase_quarantine=f"{work}/purchase_quarantine",
+        review_records=f"{work}/review_records", raw_reviews=f"{work}/raw/movie_review",
+        typed_reviews=f"{work}/raw_parquet/movie_review", classified=f"{work}/staging/classified_movie_review",
+        metric_stage=f"{work}/metric_stage")
+    return flows.daily_behavior_refresh(
+        spark, read_table(spark, tables_dir, "purchase_file_lines"), read_table(spark, tables_dir, "review_csv_files"),
+        namespace or _namespace(spark, tables_dir), RUN_DATE, paths)
+
+
 # --- warehouse snapshots ----------------------------------------------------
 
 def _metric_table(spark, tables_dir):
@@ -450,55 +481,55 @@ def metric_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- streams: each reads its table folder as a file stream, processes what is
 # available, stops, and returns the sink's final content -------------------
 
-def _stream_dirs(spark, name):
-    out = work_dir(spark, name)
+def _stream_dirs(spark, tables_dir, name):
+    out = job_dir(spark, tables_dir, name)
     return out, f"{out}/_checkpoint"
 
 
 def streaming_purchase_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream: load each landed purchase file once, quarantining bad lines."""
-    out, ckpt = _stream_dirs(spark, "stream_purchase_files")
+    out, ckpt = _stream_dirs(spark, tables_dir, "stream_purchase_files")
     lines = read_stream_table(spark, tables_dir, "purchase_file_lines", FILE_LINES)
     return stream_jobs.load_purchase_file_stream(lines, out, ckpt)
 
 
 def daily_review_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream: classify each newly delivered review file once."""
-    out, ckpt = _stream_dirs(spark, "stream_review_ingest")
+    out, ckpt = _stream_dirs(spark, tables_dir, "stream_review_ingest")
     files = read_stream_table(spark, tables_dir, "review_csv_files", REVIEW_FILES)
     return stream_jobs.ingest_review_file_stream(files, out, ckpt)
 
 
 def streaming_review_daily_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream: per feed day, on-time files, reviews, positives and late files."""
-    out, ckpt = _stream_dirs(spark, "stream_review_label_counts")
+    out, ckpt = _stream_dirs(spark, tables_dir, "stream_review_label_counts")
     files = read_stream_table(spark, tables_dir, "review_csv_files", REVIEW_FILES)
     return stream_jobs.review_label_count_stream(files, out, ckpt)
 
 
 def streaming_review_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream: the first appearance of each review id."""
-    out, ckpt = _stream_dirs(spark, "stream_review_dedupe")
+    out, ckpt = _stream_dirs(spark, tables_dir, "stream_review_dedupe")
     rows = read_stream_table(spark, tables_dir, "movie_review", MOVIE_REVIEW)
     return stream_jobs.dedupe_review_stream(rows, out, ckpt)
 
 
 def streaming_metric_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream: per-customer review tallies merged batch by batch."""
-    out, ckpt = _stream_dirs(spark, "stream_review_tally")
+    out, ckpt = _stream_dirs(spark, tables_dir, "stream_review_tally")
     rows = read_stream_table(spark, tables_dir, "movie_review", MOVIE_REVIEW)
     return stream_jobs.review_tally_upsert_stream(rows, out, ckpt)
 
 
 def streaming_purchase_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream: net revenue, lines and invoices per clock hour."""
-    out, ckpt = _stream_dirs(spark, "stream_hourly_revenue")
+    out, ckpt = _stream_dirs(spark, tables_dir, "stream_hourly_revenue")
     rows = read_stream_table(spark, tables_dir, "user_purchase", USER_PURCHASE)
     return stream_jobs.hourly_revenue_stream(rows, out, ckpt)
 
 
 def streaming_customer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream: shopping sessions per customer."""
-    out, ckpt = _stream_dirs(spark, "stream_customer_sessions")
+    out, ckpt = _stream_dirs(spark, tables_dir, "stream_customer_sessions")
     rows = read_stream_table(spark, tables_dir, "user_purchase", USER_PURCHASE)
     return stream_jobs.customer_session_stream(rows, out, ckpt)

@@ -61,10 +61,14 @@ def metric_from_staging(spark: SparkSession, staged_lines: DataFrame, classified
 
 def typed_review_files(files: DataFrame) -> DataFrame:
     """review_csv_to_parquet's rows: latest delivery per file, typed records."""
-    recs = parse_review_records(latest_delivery(files).select("file_name", "feed_date", "content"))
-    return recs.select("file_name", "feed_date", "record_number",
-                       F.col("cid").try_cast("int").alias("cid"), "review_str",
-                       F.col("review_id").try_cast("bigint").alias("review_id"))
+    return typed_records(parse_review_records(latest_delivery(files).select("file_name", "feed_date", "content")))
+
+
+def typed_records(records: DataFrame) -> DataFrame:
+    """Parsed review records with their ids as numbers."""
+    return records.select("file_name", "feed_date", "record_number",
+                          F.col("cid").try_cast("int").alias("cid"), "review_str",
+                          F.col("review_id").try_cast("bigint").alias("review_id"))
 
 
 @dataclass
@@ -72,6 +76,7 @@ class RefreshPaths:
     """Folders one daily refresh writes to (all below shared storage)."""
     purchase_stage: str
     purchase_quarantine: str
+    review_records: str
     raw_reviews: str
     typed_reviews: str
     classified: str
@@ -90,10 +95,10 @@ def daily_behavior_refresh(spark: SparkSession, purchase_lines: DataFrame, revie
     # Built from text so that no session time zone is involved.
     delivered = review_files.where(
         F.col("delivered_at") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
-    latest = latest_delivery(delivered)
-    land_review_records_raw(parse_review_records(latest.select("file_name", "content")),
-                            paths.raw_reviews)
-    typed = write_parquet(typed_review_files(delivered), paths.typed_reviews)
+    latest = latest_delivery(delivered).select("file_name", "feed_date", "content")
+    records = write_parquet(parse_review_records(latest), paths.review_records)
+    land_review_records_raw(records, paths.raw_reviews)
+    typed = write_parquet(typed_records(records), paths.typed_reviews)
     classified = classify_movie_reviews(typed, paths.classified)
     metric = user_behavior_metric(purchases, classified, run_date, "inner")
     table = f"{namespace}.user_behavior_metric"

@@ -94,10 +94,6 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def nonempty(df: DataFrame) -> bool:
-    return df.limit(1).count() > 0
-
-
 __all__ = [
     "export_purchases_json", "export_purchases_parquet", "write_classified_reviews",
     "read_classified_reviews", "land_review_records_raw", "read_raw_review_records",

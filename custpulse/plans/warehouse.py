@@ -10,6 +10,7 @@ are untouched.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,10 +50,8 @@ def publish_metric(spark: SparkSession, metric: DataFrame, table: str, run_date,
     assert_no_nulls(staged)
     if staged.where(F.col("insert_date") != F.lit(run_date)).limit(1).count():
         raise ValueError("metric rows must all carry the run date")
-    staged.createOrReplaceTempView("_custpulse_metric_stage")
     spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (insert_date = DATE'{run_date}') "
-              "SELECT customer_id, amount_spent, review_score, review_count FROM _custpulse_metric_stage")
-    spark.catalog.dropTempView("_custpulse_metric_stage")
+              "SELECT customer_id, amount_spent, review_score, review_count FROM {staged}", staged=staged)
     return spark.table(table).select(*METRIC_COLUMNS)
 
 
@@ -80,7 +79,8 @@ def replace_purchase_table(spark: SparkSession, lines: DataFrame, table: str, st
     2. Write the rejected lines with their reasons to ``quarantine_path``.
     3. In ``fail`` mode stop here if anything was rejected: the existing table
        is untouched.
-    4. Drop and recreate the table, then load the accepted rows.
+    4. Load the accepted rows into a new table, drop the old one and give the new
+       one its name.  A load that fails leaves the old table in place.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
@@ -91,13 +91,12 @@ def replace_purchase_table(spark: SparkSession, lines: DataFrame, table: str, st
         first = spark.read.parquet(quarantine_path).orderBy("file_name", "line_number").first()
         if first is not None:
             raise RejectedLines(f"{first['file_name']}:{first['line_number']}: {first['reason']}")
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
-    spark.sql(f"CREATE TABLE {_quote(table)} (file_name STRING, line_number BIGINT, {PURCHASE_DDL}) "
+    fresh = f"{table}_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {_quote(fresh)} (file_name STRING, line_number BIGINT, {PURCHASE_DDL}) "
               "USING parquet")
-    accepted_rows(parsed).createOrReplaceTempView("_custpulse_purchase_stage")
-    spark.sql(f"INSERT INTO {_quote(table)} SELECT file_name, line_number, "
-              f"{', '.join(PURCHASE_COLUMNS)} FROM _custpulse_purchase_stage")
-    spark.catalog.dropTempView("_custpulse_purchase_stage")
+    accepted_rows(parsed).select("file_name", "line_number", *PURCHASE_COLUMNS).write.insertInto(fresh)
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
+    spark.sql(f"ALTER TABLE {_quote(fresh)} RENAME TO {_quote(table)}")
     return spark.table(table)
 
 

@@ -31,9 +31,10 @@ NULL_MARKER = "\\N"
 # Quoted CSV field: "...", with "" standing for one quote.  Possessive
 # quantifiers keep the regex engine from backtracking through long fields.
 _QUOTED = '"(?:[^"]++|"")*+"'
-_UNQUOTED = '[^,"]*+'
-_CSV_FIELD = f"(?:{_QUOTED}|{_UNQUOTED})"
-_CSV_LINE = f"^{_CSV_FIELD}(?:,{_CSV_FIELD})*+$"
+# Quotes inside an unquoted field are ordinary characters, but must come in pairs.
+_UNQUOTED = '(?:[^,"]++|"[^",]*+")*+'
+_CSV_FIELD = f"(?:{_QUOTED}(?=,|\\z)|{_UNQUOTED})"
+_CSV_LINE = f"\\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\\z"
 
 _INT = "^\\s*[+-]?[0-9]+\\s*$"
 _PRICE = "^\\s*[+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?\\s*$"
@@ -82,8 +83,10 @@ def parse_int32(text: Column) -> Column:
 
 def parse_price(text: Column) -> Column:
     """Rounded half away from zero to 3 places; NULL when not a number or |x| >= 100000."""
-    exact = F.when(text.rlike(_PRICE), F.trim(text).try_cast("decimal(38,12)"))
-    rounded = F.round(exact, 3)
+    # A cast rounds to its type's decimals, so digits beyond them are cut off first:
+    # rounding twice could carry a price over the half.
+    digits = F.regexp_replace(F.trim(text), "^([^.eE]*\\.[0-9]{32})[0-9]+$", "$1")
+    rounded = F.round(F.when(text.rlike(_PRICE), digits.try_cast("decimal(38,32)")), 3)
     return F.when(F.abs(rounded) < PRICE_LIMIT, rounded.cast("decimal(8,3)"))
 
 
@@ -226,7 +229,7 @@ def _load_sql(dialect: str = "text") -> str:
                      f"THEN try_strptime({x}, '%m/%d/%Y %H:%M') END")
             label = f"bad_{c}"
         else:
-            num = f"round(TRY_CAST(trim({x}) AS DECIMAL(38,12)), 3)"
+            num = f"round(TRY_CAST(trim({x}) AS DECIMAL(38,32)), 3)"
             typed = (f"CASE WHEN regexp_full_match({x}, "
                      f"'\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
                      f"AND abs({num}) < 100000 THEN CAST({num} AS DECIMAL(8,3)) END")
@@ -243,11 +246,13 @@ v AS (SELECT file_name, line_number, line, len(f) AS nf,
              list_transform(f, lambda x: CASE WHEN x = chr(92) || 'N' THEN NULL ELSE x END) AS g
       FROM l),"""
     else:
-        field = '(?:"(?:[^"]|"")*"|[^,"]*)'
+        plain = '(?:[^,"]|"[^",]*")*'
+        field = f'(?:"(?:[^"]|"")*"|{plain})'
+        found = f'(?:"(?:[^"]|"")*"{plain}|{plain})'
         split = f"""
 WITH l AS (SELECT file_name, line_number, line,
                   regexp_full_match(line, '{field}(?:,{field})*') AS ok,
-                  regexp_extract_all(',' || line, ',({field})', 1) AS f
+                  regexp_extract_all(',' || line, ',({found})', 1) AS f
            FROM purchase_file_lines WHERE line_number <> 1),
 v AS (SELECT file_name, line_number, line, ok, len(f) AS nf,
              list_transform(f, lambda x: CASE

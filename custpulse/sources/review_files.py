@@ -7,45 +7,33 @@ double quote runs to the matching quote and may hold commas and line breaks
 header and columns are taken by header name.  An empty field and ``""`` both
 read as NULL; blanks are never trimmed.
 
-Splitting one file's text into records cannot be expressed with Spark's
-column functions (a quoted line break does not end a record), so a small
-vectorised pandas UDF does only that step with Python's C-implemented ``csv``
-module.  Everything around it (choosing deliveries, picking columns by header,
-typing, labelling) is built-in Spark.
+Records and fields are cut out with possessive patterns, which run through a text
+once without backtracking, however long a field is.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_RECORDS = T.ArrayType(T.ArrayType(T.StringType()))
-
-# Ship this module's UDF code to the Python workers by value, so executors
-# need no installed copy of the package to run it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_QUOTED_FIELD = '"(?:[^"]++|"")*+"'
+_FIELD = f"(?:{_QUOTED_FIELD}(?=,|\\r?\\n|\\z)|(?:[^,\\r\\n]++|\\r(?!\\n))*+)"
+_RECORD = f"({_FIELD}(?:,{_FIELD})*+)(?:\\r?\\n|\\z)"
+_RECORD_FIELD = f",({_QUOTED_FIELD}(?=,|\\z)|[^,]*+)"
 
 
-def split_csv_records(text: str | None) -> list[list[str]] | None:
-    """All records of one CSV text, header first; empty lines are skipped."""
-    if text is None:
-        return None
-    # A review may be longer than the module's usual limit for a field.
-    csv.field_size_limit(2 ** 31 - 1)
-    reader = csv.reader(io.StringIO(text, newline=""), strict=False)
-    return [row for row in reader if row]
+def csv_records(text: Column) -> Column:
+    """The texts of all records, header first; empty lines are skipped."""
+    return F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 1), lambda record: record != "")
 
 
-@F.pandas_udf(_RECORDS)
-def csv_records(texts: pd.Series) -> pd.Series:
-    return texts.map(split_csv_records)
+def csv_fields(record: Column) -> Column:
+    """The values of one record, without enclosing quotes."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_RECORD_FIELD), 1)
+    return F.transform(raw, lambda f: F.when(
+        f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
+        F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
 
 
 def first_delivery(files: DataFrame) -> DataFrame:
@@ -72,17 +60,16 @@ def parse_review_records(files: DataFrame) -> DataFrame:
     """
     others = [c for c in files.columns if c != "content"]
     recs = files.select(*others, csv_records(F.col("content")).alias("_recs"))
-    header = F.get(F.col("_recs"), 0)
-    body = F.slice(F.col("_recs"), 2, F.greatest(F.size("_recs") - 1, F.lit(0)))
-    exploded = recs.select(*others, header.alias("_header"),
-                           F.posexplode(body).alias("_pos", "_rec"))
+    exploded = (recs.select(*others, csv_fields(F.get("_recs", F.lit(0))).alias("_header"),
+                            F.posexplode("_recs").alias("_pos", "_text"))
+                .where("_pos > 0").select(*others, "_header", "_pos", csv_fields(F.col("_text")).alias("_rec")))
 
     def field(name):
         idx = F.array_position(F.col("_header"), F.lit(name)) - 1
         value = F.get(F.col("_rec"), idx.cast("int"))
         return F.when(value != "", value)
 
-    return exploded.select(*others, (F.col("_pos") + 1).cast("bigint").alias("record_number"),
+    return exploded.select(*others, F.col("_pos").cast("bigint").alias("record_number"),
                            field("cid").alias("cid"), field("review_str").alias("review_str"),
                            field("review_id").alias("review_id"))
 
@@ -97,9 +84,8 @@ def typed_review_records(files: DataFrame) -> DataFrame:
 
 def record_counts(files: DataFrame) -> DataFrame:
     """Records after the header per delivery row (file_name, delivered_at, records)."""
-    recs = files.select("file_name", "delivered_at", csv_records(F.col("content")).alias("_r"))
-    return recs.select("file_name", "delivered_at",
-                       F.greatest(F.size("_r") - 1, F.lit(0)).cast("bigint").alias("records"))
+    records = F.size(csv_records(F.coalesce("content", F.lit("")))) - 1
+    return files.select("file_name", "delivered_at", F.greatest(records, F.lit(0)).cast("bigint").alias("records"))
 
 
 def review_file_arrival_report(files: DataFrame, late_after_days: int = 3) -> DataFrame:

@@ -56,14 +56,18 @@ def parse_staged_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_number", "line",
         F.from_json("line", STAGED_PURCHASE_SCHEMA,
                     {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}).alias("j"),
-        F.try_parse_json("line").alias("_v"))
+        F.try_parse_json(F.concat(F.lit('{"row":'), "line", F.lit("}"))).alias("_v"),
+        F.try_parse_json(F.concat(F.lit("["), "line", F.lit("]"))).isNotNull().alias("_whole"))
+
     def j(c):
         return F.col("j." + c)
 
     def json_type(field):
-        return F.schema_of_variant(F.variant_get(F.col("_v"), f"$.{field}", "variant"))
+        return F.schema_of_variant(F.variant_get(F.col("_v"), f"$.row.{field}", "variant"))
 
-    is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
+    # A parser stops after the first value.  No text after the object fits both wrappings.
+    row = F.schema_of_variant(F.variant_get(F.col("_v"), "$.row", "variant"))
+    is_object = F.coalesce(row.startswith("OBJECT"), F.lit(False)) & F.col("_whole")
     date_text = j("invoice_date")
     ts = parse_iso_timestamp(date_text)
     price = parse_price(j("unit_price"))
@@ -99,7 +103,7 @@ def _staged_sql() -> str:
             f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,6}})?') "
             f"THEN try_strptime(substr({d}, 1, 19), '%Y-%m-%dT%H:%M:%S') + to_microseconds("
             f"CAST(rpad(COALESCE(NULLIF(substr({d}, 21), ''), '0'), 6, '0') AS BIGINT)) END")
-    num = f"round(TRY_CAST(trim({js('unit_price')}) AS DECIMAL(38,12)), 3)"
+    num = f"round(TRY_CAST(trim({js('unit_price')}) AS DECIMAL(38,32)), 3)"
     price = (f"CASE WHEN {jt('unit_price')} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR') "
              f"AND regexp_full_match({js('unit_price')}, "
              f"'\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "

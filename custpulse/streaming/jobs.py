@@ -44,7 +44,8 @@ def load_purchase_file_stream(lines: DataFrame, out: str, checkpoint: str) -> Da
     table, quarantine, registry = f"{out}/table", f"{out}/quarantine", f"{out}/files"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _new_files(batch, registry, batch_id)
+        # A file delivered twice within the batch counts once.
+        fresh = _new_files(batch, registry, batch_id).dropDuplicates(["file_name", "line_number"])
         parsed = parse_purchase_lines(fresh, "text").persist()
         write_batch(accepted_rows(parsed), table, batch_id)
         write_batch(rejected_rows(parsed), quarantine, batch_id)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import decimal
+import io
 import math
 from collections import Counter
 
@@ -57,3 +59,9 @@ def assert_same(spark_df, tables_dir: str, sql: str):
         extra = list((a - b).items())[:5]
         raise AssertionError(f"rows differ ({sum(a.values())} vs {sum(b.values())}); "
                              f"missing {missing}; extra {extra}")
+
+
+def split_csv_records(text):
+    """All records of a CSV text by Python's csv module, header first."""
+    csv.field_size_limit(2 ** 31 - 1)
+    return [row for row in csv.reader(io.StringIO(text, newline="")) if row]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from custpulse.config import checkpoint_root, choose_checkpoint_root, work_dir
+from custpulse.config import checkpoint_root, choose_checkpoint_root, job_dir, work_dir
 
 
 def test_configured_folder_wins():
@@ -26,3 +26,9 @@ def test_work_dirs_are_fresh_and_below_the_root(spark):
     a, b = work_dir(spark, "job"), work_dir(spark, "job")
     assert a != b and a.startswith(root) and b.startswith(root)
     assert spark.sparkContext.getCheckpointDir() is not None
+
+
+def test_job_dirs_stay_the_same_for_the_same_tables(spark):
+    first = job_dir(spark, "/tables/a", "export")
+    assert first == job_dir(spark, "/tables/a/", "export")
+    assert first != job_dir(spark, "/tables/b", "export")

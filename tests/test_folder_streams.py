@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from custpulse.functions.text import tokenize
-from custpulse.sources.review_files import split_csv_records
+from custpulse.sources.review_files import parse_review_records
 from custpulse.sources.tables import read_stream_table, read_table
 
 
@@ -24,5 +24,11 @@ def test_other_line_separators_are_no_white_space(spark):
     assert [r[0] for r in rows.select(tokenize(F.col("t"))).collect()] == [["a", "\u0085"], ["", "\u2028"]]
 
 
-def test_long_review_is_one_field():
-    assert split_csv_records("cid,review_str\n1," + "x" * 200_000)[1][1] == "x" * 200_000
+def test_long_reviews_and_lone_carriage_returns_stay_in_one_field(spark):
+    # Made-up review files: very long fields, line breaks of every kind, text after a closing quote.
+    long = "x" * 200_000
+    text = f'cid,review_str\r\n1,{long}\n2,"{long}""\n"\n\n3,a\rb\r\n4,"c"d\n5,"e, f"'
+    files = spark.createDataFrame([("f", text), ("empty", ""), ("none", None)], "file_name string, content string")
+    rows = parse_review_records(files).orderBy("record_number").collect()
+    assert [(r["record_number"], r["cid"], r["review_str"]) for r in rows] == [
+        (1, "1", long), (2, "2", long + '"\n'), (3, "3", "a\rb"), (4, "4", '"c"d'), (5, "5", "e, f")]

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from custpulse import jobs
-from custpulse.sources.review_files import split_csv_records
+from tests.compare import split_csv_records
 
 WS = " \t\n\x0b\f\r"
 
