@@ -377,8 +377,7 @@ def _namespace(spark, tables_dir):
 
 def _load(spark, tables_dir, dialect, table_name):
     work = job_dir(spark, tables_dir, "load_" + table_name)
-    namespace = "custpulse_" + work.rsplit("/", 1)[-1][:12]
-    warehouse.create_namespace(spark, namespace, f"{work}/warehouse")
+    namespace = _namespace(spark, tables_dir)
     return warehouse.replace_purchase_table(
         spark, read_table(spark, tables_dir, "purchase_file_lines"), f"{namespace}.{table_name}",
         f"{work}/parsed", f"{work}/quarantine", on_error="quarantine", dialect=dialect)

@@ -27,6 +27,10 @@ def basket_items(purchases: DataFrame) -> DataFrame:
             .distinct())
 
 
+# Two blocks of this size make at most a quarter of a million pairs.
+BLOCK_PRODUCTS = 500
+
+
 def baskets(purchases: DataFrame) -> DataFrame:
     """One row per non-empty basket: invoice_number and its distinct products.
 
@@ -73,17 +77,25 @@ def _pair_inputs(purchases: DataFrame):
     return kept, counts, n, m
 
 
+def basket_pairs(items: DataFrame, block_products: int = BLOCK_PRODUCTS) -> DataFrame:
+    """Every two products of each basket (product_a < product_b), block by block."""
+    sizes = items.groupBy("invoice_number").agg(F.ceil(F.count(F.lit(1)) / block_products).cast("int").alias("_blocks"))
+    placed = (items.join(sizes, "invoice_number")
+              .withColumn("_own", F.pmod(F.xxhash64("product"), F.col("_blocks")).cast("int")))
+    every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    x = placed.select("invoice_number", F.col("_own").alias("_x"), every.alias("_y"), F.col("product").alias("product_a"))
+    y = placed.select("invoice_number", every.alias("_x"), F.col("_own").alias("_y"), F.col("product").alias("product_b"))
+    return x.join(y, ["invoice_number", "_x", "_y"]).where(F.col("product_a") < F.col("product_b"))
+
+
 def _frequent_pairs(kept: DataFrame, m: int) -> DataFrame:
     """Pairs of products sharing at least m baskets, product_a < product_b.
 
-    Pairs are formed per invoice by an equi-join on invoice_number and
-    counted with map-side partial aggregation.  Adaptive execution splits
-    an oversized invoice partition (skew join), so one huge basket is paired
-    by several tasks.
+    A basket is cut into blocks of about ``BLOCK_PRODUCTS`` products and
+    every two blocks are paired by themselves, so the pairs of a huge basket
+    spread over many tasks.  Counting combines pairs before the shuffle.
     """
-    x = kept.select("invoice_number", F.col("product").alias("product_a"))
-    y = kept.select("invoice_number", F.col("product").alias("product_b"))
-    return (x.join(y, "invoice_number").where(F.col("product_a") < F.col("product_b"))
+    return (basket_pairs(kept)
             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("invoices"))
             .where(F.col("invoices") >= m))
 

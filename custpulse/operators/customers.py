@@ -47,15 +47,20 @@ def customer_rfm(purchases: DataFrame, as_of: dt.date = DEFAULT_RUN_DATE) -> Dat
 
 def customer_lifetime_summary(purchases: DataFrame) -> DataFrame:
     """First/last purchase, invoices, lines, products, countries, active days, spend."""
-    return (_identified(purchases).groupBy(_cust())
-            .agg(F.min("invoice_date").alias("first_purchase"),
-                 F.max("invoice_date").alias("last_purchase"),
-                 F.count_distinct("invoice_number").alias("invoices"),
-                 F.count(F.lit(1)).alias("lines"),
-                 F.count_distinct(product_key()).alias("products"),
-                 F.count_distinct(country_key()).alias("countries"),
-                 F.count_distinct(F.to_date("invoice_date")).alias("active_days"),
-                 net_sum().alias("amount_spent")))
+    lines = _identified(purchases)
+    # Lines shrink to one row per invoice, day and country before the distinct counts.
+    visits = (lines.groupBy(_cust(), "invoice_number", F.to_date("invoice_date").alias("_day"), country_key().alias("_country"))
+              .agg(F.min("invoice_date").alias("_first"), F.max("invoice_date").alias("_last"),
+                   F.count(F.lit(1)).alias("_lines"), F.sum(line_amount()).alias("_amount")))
+    products = lines.groupBy(_cust()).agg(F.count_distinct(product_key()).alias("products"))
+    return (visits.groupBy("customer_id")
+            .agg(F.min("_first").alias("first_purchase"), F.max("_last").alias("last_purchase"),
+                 F.count_distinct("invoice_number").alias("invoices"), F.sum("_lines").alias("lines"),
+                 F.count_distinct("_country").alias("countries"), F.count_distinct("_day").alias("active_days"),
+                 F.coalesce(F.sum("_amount"), F.lit(0)).cast(MONEY).alias("amount_spent"))
+            .join(products, "customer_id")
+            .select("customer_id", "first_purchase", "last_purchase", "invoices", "lines", "products", "countries",
+                    "active_days", "amount_spent"))
 
 
 def _active_months(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:

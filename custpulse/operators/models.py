@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import CountVectorizer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import HashingTF, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
@@ -66,12 +66,13 @@ def _dot(a, b):
 
 
 def product_recommendations(purchases: DataFrame, n: int = 10, rank: int = 16,
-                            seed: int = 7) -> DataFrame:
+                            seed: int = 7, best_sellers: int = 100) -> DataFrame:
     """Top-n products per customer, scored by an implicit ALS model of purchased units.
 
     Candidates are the products frequently bought together with the
-    customer's own products (the co-purchase pairs), excluding products the
-    customer already bought; each candidate is scored by the dot product of
+    customer's own products (the co-purchase pairs) and the ``best_sellers``
+    products with the most buyers, excluding products the customer already
+    bought; each candidate is scored by the dot product of
     the learned customer and product factors.  Scoring candidates instead of
     every product keeps the work proportional to the co-purchase graph, not
     to customers x catalogue.
@@ -98,7 +99,11 @@ def product_recommendations(purchases: DataFrame, n: int = 10, rank: int = 16,
                   .unionByName(pairs.select(F.col("product_b").alias("product"),
                                             F.col("product_a").alias("candidate"))))
     owned = prefs.select("customer_id", "product")
-    candidates = (owned.join(neighbours, "product").select("customer_id", "candidate").distinct()
+    buyers = prefs.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    best = [r["product"] for r in buyers.orderBy(F.col("n").desc(), "product").limit(best_sellers).collect()]
+    offered = owned.select("customer_id").distinct().select(
+        "customer_id", F.explode(F.array(*map(F.lit, best)).cast("array<string>")).alias("candidate"))
+    candidates = (owned.join(neighbours, "product").select("customer_id", "candidate").union(offered).distinct()
                   .join(owned.withColumnRenamed("product", "candidate"), ["customer_id", "candidate"],
                         "left_anti"))
     users = model.userFactors.select(F.col("id").alias("customer_id"), F.col("features").alias("_u"))
@@ -115,9 +120,12 @@ def product_recommendations(purchases: DataFrame, n: int = 10, rank: int = 16,
             .select(F.col("customer_id").cast("bigint").alias("customer_id"), "rank", "product", "score"))
 
 
-def review_topics(reviews: DataFrame, k: int = 8, vocab_size: int = 5000, seed: int = 7,
+def review_topics(reviews: DataFrame, k: int = 8, word_slots: int = 1 << 16, seed: int = 7,
                   max_iter: int = 20) -> DataFrame:
-    """LDA topic mixture of every review with an id (words: filtered, non-empty tokens)."""
+    """LDA topic mixture of every review with an id (words: filtered, non-empty tokens).
+
+    Words are counted in hashed slots, so every word takes part, however rare.
+    """
     checkpoint_root(reviews.sparkSession)
     # NULL text becomes an empty word list (Spark ML's vectorizer rejects NULL,
     # and a filter could be reordered after it); such reviews get no mixture.
@@ -125,13 +133,12 @@ def review_topics(reviews: DataFrame, k: int = 8, vocab_size: int = 5000, seed:
             .select("review_id", "feed_date",
                     F.coalesce(words(F.col("review_str")), F.array().cast("array<string>")).alias("words"))
             .checkpoint())
-    cv = CountVectorizer(inputCol="words", outputCol="_tf", vocabSize=vocab_size, minDF=2.0).fit(docs)
-    tf = cv.transform(docs)
+    tf = HashingTF(inputCol="words", outputCol="_tf", numFeatures=word_slots).transform(docs)
     lda = LDA(featuresCol="_tf", k=k, maxIter=max_iter, seed=seed, optimizer="online",
               topicDistributionCol="_mix")
     model = lda.fit(tf)
     mixed = model.transform(tf).withColumn("_m", vector_to_array("_mix"))
-    # A review with no word in the vocabulary has no mixture.
+    # A review without words has no mixture.
     has_words = F.aggregate("_m", F.lit(0.0), lambda a, x: a + x) > 0
     return mixed.select("review_id", "feed_date",
                         F.when(has_words, F.col("_m")).alias("topic_mixture"),

@@ -86,7 +86,9 @@ def top_review_words_by_label(reviews: DataFrame, k: int = 20) -> DataFrame:
                               tokenize(F.col("review_str")).alias("_t"))
     exploded = (labelled.select("positive_review", F.explode("_t").alias("word"))
                 .where(is_word(F.col("word"))))
-    counts = exploded.groupBy("positive_review", "word").agg(F.count(F.lit(1)).alias("occurrences"))
+    checkpoint_root(reviews.sparkSession)
+    counts = (exploded.groupBy("positive_review", "word").agg(F.count(F.lit(1)).alias("occurrences"))
+              .checkpoint())  # read once per label
     # Two labels: a distributed top-k per label, rather than one window task
     # per label over its whole vocabulary.
     return top_k_with_ties(counts.where(F.col("positive_review") == "1"), "occurrences", k).unionByName(
@@ -252,7 +254,8 @@ def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.8, min_words
 
     Candidates come from banded MinHash signatures computed with built-in
     hash and array functions; every candidate is then checked with the exact
-    Jaccard of its two word sets, so returned values are exact.
+    Jaccard of its two word sets, so returned values are exact.  Reviews with
+    the same word set are compared as one and only paired in the result.
     """
     checkpoint_root(reviews.sparkSession)
     current = dedupe_movie_review(reviews)
@@ -262,7 +265,12 @@ def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.8, min_words
                            F.array_distinct(F.filter(tokenize(F.col("review_str")),
                                                      lambda w: w != F.lit(""))).alias("ws"))
             .where(F.size("ws") >= min_words)
-            .checkpoint())
+            .select(F.col("review_id").alias("member"), F.array_sort("ws").alias("ws")))
+    # The smallest id stands for all reviews with its word set.
+    first = sets.groupBy("ws").agg(F.min("member").alias("review_id"))
+    members = sets.join(first, "ws").checkpoint()
+    sets = members.where("member = review_id").select("review_id", "ws")
+    members = members.select("member", "review_id")
     base = sets.select("review_id", "ws", F.transform("ws", lambda w: F.xxhash64(w)).alias("_h"))
     sig = F.array(*[F.array_min(F.transform("_h", _seeded_hash(seed)))
                     for seed in range(bands * rows_per_band)])
@@ -284,7 +292,14 @@ def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.8, min_words
               .select("review_id_a", "review_id_b",
                       (F.size(F.array_intersect("wa", "wb")).cast("double")
                        / F.size(F.array_union("wa", "wb")).cast("double")).alias("jaccard")))
-    return scored.where(F.col("jaccard") >= threshold)
+    near = scored.where(F.col("jaccard") >= threshold)
+    alike = members.select(F.col("review_id").alias("review_id_a"), F.col("review_id").alias("review_id_b"),
+                           F.lit(1.0).alias("jaccard")).distinct()
+    a = members.select(F.col("review_id").alias("review_id_a"), F.col("member").alias("a"))
+    b = members.select(F.col("review_id").alias("review_id_b"), F.col("member").alias("b"))
+    return (near.unionByName(alike).join(a, "review_id_a").join(b, "review_id_b")
+            .where((F.col("review_id_a") != F.col("review_id_b")) | (F.col("a") < F.col("b")))
+            .select(F.least("a", "b").alias("review_id_a"), F.greatest("a", "b").alias("review_id_b"), "jaccard"))
 
 
 # DuckDB statements stating what the reports above return.  Whitespace is the

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custpulse.functions.purchase import country_key, month_start, product_key
-from custpulse.operators.revenue import invoice_totals
+from custpulse.functions.purchase import country_key, is_return_invoice, month_start, net_sum, product_key
 
 # Logarithm of the registers a HyperLogLog sketch may use.  Small groups are kept
 # as lists of hashes, so counts below a hundred come out exact.
@@ -29,22 +28,21 @@ def approx_distinct_customers_by_country_month(purchases: DataFrame,
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_registers)).cast("double").alias("approx_customers")))
 
 
-def invoice_country(purchases: DataFrame) -> DataFrame:
-    """Country key of each invoice's first line by (invoice_date, stock_code), NULLs last."""
+def located_invoices(purchases: DataFrame) -> DataFrame:
+    """Amount of each non-return invoice with the country key of its first line by
+    (invoice_date, stock_code), NULLs last."""
     order = F.struct(F.col("invoice_date").isNull(), F.col("invoice_date"),
                      F.col("stock_code").isNull(), F.col("stock_code"))
     return (purchases.where(F.col("invoice_number").isNotNull())
             .groupBy("invoice_number")
-            .agg(F.min_by(country_key(), order).alias("country")))
+            .agg(F.min_by(country_key(), order).alias("country"), net_sum().cast("double").alias("amount"))
+            .where(~F.coalesce(is_return_invoice(), F.lit(False))))
 
 
 def approx_invoice_value_quantiles(purchases: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate p50, p90, p99 of non-return invoice amounts per invoice country."""
-    inv = (invoice_totals(purchases).where(~F.col("is_return"))
-           .select("invoice_number", F.col("amount").cast("double").alias("amount")))
-    located = inv.join(invoice_country(purchases), "invoice_number")
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
-    return (located.groupBy("country")
+    return (located_invoices(purchases).groupBy("country")
             .agg(F.count(F.lit(1)).alias("invoices"), q.alias("_q"))
             .select("country", "invoices",
                     F.col("_q")[0].cast("double").alias("p50"),

@@ -149,32 +149,29 @@ _REVIEW_ROW = T.StructType([
 ])
 
 
+def _first_appearances(reviews: DataFrame) -> DataFrame:
+    row = F.struct("cid", "review_str", "review_id", "feed_date")
+    return (reviews.groupBy("review_id")
+            .agg(F.min_by(row, F.struct("feed_date", "review_str", "cid")).alias("_r"))
+            .select("_r.*"))
+
+
 def dedupe_review_stream(reviews: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Keep each review id's first appearance (earliest feed day, then smallest
     text, then cid; NULLs first), whatever order rows arrive in.
 
-    A streaming aggregation keeps the best row per review id in the state
-    store; each micro-batch emits the ids it changed (update mode) and the
-    final table takes every id's value from its latest emitting batch.
+    Each micro-batch writes its best row per review id, and reading picks the
+    best of those, so the stream holds no texts in its state.
     """
-    row = F.struct("cid", "review_str", "review_id", "feed_date")
-    best = (reviews.where(F.col("review_id").isNotNull())
-            .groupBy("review_id")
-            .agg(F.min_by(row, F.struct("feed_date", "review_str", "cid")).alias("_r"))
-            .select("_r.*"))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/updates", batch_id)
+        write_batch(_first_appearances(batch.where(F.col("review_id").isNotNull())), f"{out}/firsts", batch_id)
 
-    run_available(best.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+    run_available(reviews.writeStream.foreachBatch(handle), checkpoint)
     return read_deduped_reviews(reviews.sparkSession, out)
 
 
 def read_deduped_reviews(spark: SparkSession, out: str) -> DataFrame:
-    ups = read_batches(spark, f"{out}/updates", _REVIEW_ROW)
-    row = F.struct("cid", "review_str", "review_id", "feed_date")
-    return (ups.groupBy("review_id").agg(F.max_by(row, F.col("batch_id")).alias("_r"))
-            .select("_r.cid", "_r.review_str", "_r.review_id", "_r.feed_date"))
+    return _first_appearances(read_batches(spark, f"{out}/firsts", _REVIEW_ROW))
 
 
 _TALLY = T.StructType([

@@ -8,7 +8,10 @@ import math
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from custpulse.operators import baskets
+from custpulse.operators.baskets import basket_pairs
 
 COLS = ("invoice_number string, stock_code string, detail string, quantity int, "
         "invoice_date timestamp_ntz, unit_price decimal(8,3), customer_id int, country string")
@@ -83,3 +86,18 @@ def test_connected_components(spark):
                                   "src string, dst string")
     got = {r["node"]: r["label"] for r in baskets.connected_components(edges).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "g": "a", "d": "d", "e": "d", "f": "d", "x": "x", "y": "x"}
+
+
+def test_a_huge_basket_is_paired_by_many_tasks(spark):
+    items = spark.range(3000).selectExpr("'big' AS invoice_number", "lpad(id, 5, '0') AS product").unionByName(
+        spark.createDataFrame([("small", "a"), ("small", "b")], "invoice_number string, product string"))
+    pairs = basket_pairs(items, block_products=300).withColumn("task", F.spark_partition_id()).groupBy("invoice_number", "task").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("product_a", "product_b").alias("different"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = pairs.collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    big = [r for r in rows if r["invoice_number"] == "big"]
+    assert sum(r["n"] for r in rows) == 3000 * 2999 // 2 + 1 and all(r["n"] == r["different"] for r in rows)
+    assert len(big) == 8 and max(r["n"] for r in big) < 3000 * 2999 // 2 / 3

@@ -8,6 +8,7 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from custpulse.functions.purchase import country_key, month_start, product_key
@@ -38,7 +39,10 @@ def test_approx_distinct_within_bounds(spark, data_root):
 def test_quantiles_within_rank_tolerance(spark, data_root):
     p = purchases(spark, data_root)
     inv = invoice_totals(p).where(~F.col("is_return")).select("invoice_number", "amount")
-    located = inv.join(sketches.invoice_country(p), "invoice_number").collect()
+    by_line = Window.partitionBy("invoice_number").orderBy(F.col("invoice_date").asc_nulls_last(), F.col("stock_code").asc_nulls_last())
+    first_country = (p.withColumn("nth", F.row_number().over(by_line)).where("nth = 1")
+                     .select("invoice_number", F.lower(F.trim("country")).alias("country")))
+    located = inv.join(first_country, "invoice_number").collect()
     by_country = defaultdict(list)
     for r in located:
         by_country[r["country"]].append(float(r["amount"]))
