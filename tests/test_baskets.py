@@ -93,11 +93,14 @@ def test_a_huge_basket_is_paired_by_many_tasks(spark):
         spark.createDataFrame([("small", "a"), ("small", "b")], "invoice_number string, product string"))
     pairs = basket_pairs(items, block_products=300).withColumn("task", F.spark_partition_id()).groupBy("invoice_number", "task").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("product_a", "product_b").alias("different"))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    shuffled = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in shuffled.items():
+        spark.conf.set(name, value)
     try:
         rows = pairs.collect()
     finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        for name in shuffled:
+            spark.conf.unset(name)
     big = [r for r in rows if r["invoice_number"] == "big"]
     assert sum(r["n"] for r in rows) == 3000 * 2999 // 2 + 1 and all(r["n"] == r["different"] for r in rows)
     assert len(big) == 8 and max(r["n"] for r in big) < 3000 * 2999 // 2 / 3
