@@ -23,7 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Streaming state (the review dedupe keeps one row per review id) lives in
+    # State of streaming queries, where they keep any, lives in
     # RocksDB on local disk with checkpointed changes, not on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
