@@ -107,11 +107,13 @@ class KneserNey:
         return np.log(result + weight * self.floor)
 
 
-def train(docs: DataFrame, max_grams: int = 1_000_000) -> dict[str, KneserNey]:
+def train(docs: DataFrame) -> dict[str, KneserNey]:
     """A model for each non-null ``lang`` of the documents, from all their texts.
 
-    4-grams are counted over the whole corpus.  If there are more than ``max_grams``, the
-    rarest are left out, so the models have a size that fits in every task.
+    4-grams are counted over the whole corpus, and every one is in its language's model:
+    the rare ones decide the discounts, and a language with few texts has no others.
+    The models need about 50 bytes for each distinct 4-gram of a language, in the driver
+    and in each task.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,18 +129,13 @@ def train(docs: DataFrame, max_grams: int = 1_000_000) -> dict[str, KneserNey]:
     usable = docs.where("lang IS NOT NULL AND text IS NOT NULL").select(F.col("lang").cast("string").alias("lang"), "text")
     counts = stored(usable.mapInArrow(count, "lang string, gram bigint, n bigint")
                     .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language-grams")
-    # Counts in classes a quarter of a doubling wide: a few hundred rows at most.
-    rarity = F.floor(4 * F.log2("n")).alias("rarity")
-    least, total = 0, 0
-    for row in counts.groupBy(rarity).agg(F.count(F.lit(1)).alias("grams")).orderBy(F.desc("rarity")).collect():
-        total += row.grams
-        if total > max_grams:
-            least = row.rarity + 1
-            break
-    table = counts.where(F.floor(4 * F.log2("n")) >= least).toPandas()
-    symbols = len(np.unique(table["gram"].to_numpy(np.int64) & 0xFFFF)) + 1
-    return {lang: KneserNey(own["gram"].to_numpy(np.int64).view(np.uint64), own["n"].to_numpy(), symbols)
-            for lang, own in table.groupby("lang")}
+    table = counts.toArrow()
+    grams, n = table["gram"].to_numpy(), table["n"].to_numpy()
+    symbols = len(np.unique(grams & 0xFFFF)) + 1
+    codes = table["lang"].combine_chunks().dictionary_encode()
+    owner = codes.indices.to_numpy()
+    return {lang: KneserNey(grams[own := owner == k].view(np.uint64), n[own], symbols)
+            for lang, k in sorted((name, k) for k, name in enumerate(codes.dictionary.to_pylist()))}
 
 
 def identify(docs: DataFrame, learn_from: str = "true", tolerance: float = 3.0) -> DataFrame:

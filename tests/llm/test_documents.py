@@ -14,7 +14,7 @@ import numpy as np
 from custpulse.llm.decontaminate import benchmark_matches, without_benchmark
 from custpulse.llm.encoding import tokenizer_text
 from custpulse.llm.html import main_text, text_blocks
-from custpulse.llm.language import identify
+from custpulse.llm.language import _grams, identify, train
 from custpulse.llm.quality import IsolationForest, judge, text_counts
 from custpulse.llm.scoring import AttentionModel, score
 from custpulse.llm.secrets import secret_findings, without_secrets
@@ -82,6 +82,18 @@ def test_language_of_held_out_texts(spark):
     assert identify(rows(spark, texts, langs).limit(0)).count() == 0
 
 
+def test_a_small_language_keeps_its_model_beside_a_large_one(spark):
+    rng = np.random.default_rng(3)
+    # Made-up texts: 1.2 million different 4-grams of one language, each seen twice.
+    large = ["".join(map(chr, rng.integers(0x4E00, 0x9FA5, 60_000))) for _ in range(20)]
+    small = [prose(1, 60, "éàuxqileas"), prose(2, 60, "etaoinshr")]
+    docs = rows(spark, [*large, *large, *small, prose(3, 60, "éàuxqileas")], [*["zh"] * 40, "fr", "en", "fr"])
+    models = train(docs.where("doc_id < 42"))
+    assert {k: len(m.levels[0][0]) for k, m in models.items()} == {
+        lang: len(np.unique(_grams(texts)[0])) for lang, texts in (("zh", large), ("fr", small[:1]), ("en", small[1:]))}
+    assert identify(docs, "doc_id < 42").where("doc_id = 42").first().lang_pred == "fr"
+
+
 def plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     grams = Counter(zip(words, words[1:], words[2:]))
