@@ -2,10 +2,8 @@
 
 Everything here is DataFrame work.  A window that repeats an item nearly shares most of
 its five-word shingles, so a scan of all shingles against those of the benchmark gives
-every place where an item may lie.  There, windows as long as the item get a SimHash
-fingerprint of their words.  Fingerprints cut into radius + 1 blocks agree in at least
-one block with every item within the radius, which gives the candidates, and the exact
-similarity of weighted shingles decides.
+every pair of document and item that can be similar enough.  For these, the shared
+shingles' positions give the exact similarity of each window that can be the best.
 """
 
 from __future__ import annotations
@@ -15,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from custpulse.llm.common import documents, limited_broadcast, stored
 
 SHINGLE = 5
-_RESULT = ["doc_id", "item_id", "similarity", "first_word", "n_words", "text_key"]
 
 
 def _words(text: str) -> Column:
@@ -28,85 +25,54 @@ def _shingles(words: str) -> Column:
     return F.expr(f"transform(sequence(1, size({words}) - {SHINGLE - 1}), i -> xxhash64(slice({words}, i, {SHINGLE})))")
 
 
-def _fingerprint(words: str) -> Column:
-    """SimHash: each bit is the majority of that bit over the words' hashes."""
-    return F.expr(f"""aggregate(transform({words}, w -> xxhash64(w)), array_repeat(0, 64),
-        (sums, h) -> transform(sums, (s, b) -> s + 2 * getbit(h, b) - 1),
-        sums -> aggregate(sequence(0, 63), 0L, (bits, b) -> bits | IF(sums[b] > 0, shiftleft(1L, b), 0L)))""")
-
-
-def _blocks(radius: int) -> Column:
-    edges = [64 * k // (radius + 1) for k in range(radius + 2)]
-    return F.explode(F.array(*(F.struct(F.lit(k).alias("block"), F.expr(
-        f"shiftrightunsigned(fingerprint, {a}) & {(1 << (b - a)) - 1}L").alias("bits"))
-        for k, (a, b) in enumerate(zip(edges, edges[1:])))))
-
-
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, radius: int = 11,
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
                       broadcast_rows: int = 1_000_000) -> DataFrame:
     """Pairs of document and benchmark item where the document holds a near copy.
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns are
-    ignored.  Returns, for each pair, the best window: doc_id, item_id, similarity,
-    first_word (from 0), n_words and text_key (a hash that tells documents sharing an
-    id apart).  Letter case and punctuation don't count.  Items and documents of fewer
-    than five words, empty or null, match nothing.  Equal rows of ``docs`` give one
-    pair; each benchmark row is an item of its own.
+    ignored.  A near copy is a window as long as the item, or the whole of a shorter
+    document, whose shingles have a Jaccard similarity of ``similarity`` or more with the
+    item's; a shingle counts as often as it occurs.  Returns, for each pair, the best
+    window: doc_id, item_id, similarity, first_word (from 0), n_words and text_key (a hash
+    that tells documents sharing an id apart).  Letter case and punctuation don't count.
+    Items and documents of fewer than five words, empty or null, match nothing.  Equal
+    rows of ``docs`` give one pair; each benchmark row is an item of its own.
     """
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     items = stored(benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") >= SHINGLE)
-                   .select(F.monotonically_increasing_id().alias("item"), "item_id", F.size("words").alias("n_words"),
-                           _shingles("words").alias("shingles"), _fingerprint("words").alias("fingerprint")),
+                   .select(F.monotonically_increasing_id().alias("item"), "item_id", _shingles("words").alias("shingles")),
                    "benchmark-items")
-    known = items.select("item", "n_words", F.posexplode("shingles").alias("at", "shingle"))
-    # If similarity is reached, two windows of s shingles share 2 * t / (1 + t) * s of them.
-    least = (F.col("n_words") - SHINGLE + 1) * (2 * similarity / (1 + similarity))
-
-    hits = (texts.select("doc_id", F.xxhash64("text").alias("text_key"), _words("text").alias("words"))
+    known = (items.select("item", F.size("shingles").alias("length"), F.posexplode("shingles").alias("at", "shingle"))
+             .groupBy("item", "length", "shingle").agg(F.min("at").alias("at"), F.count(F.lit(1)).cast("int").alias("times")))
+    pair = ["doc_id", "text_key", "item"]
+    # The window's number of shingles, and the least it shares with the item if it's similar.
+    window = F.least("length", "size")
+    least = (F.col("length") + window) * (similarity / (1 + similarity)) - 1e-6
+
+    hits = (docs.select("doc_id", F.col("text").cast("string").alias("text"))
+            .select("doc_id", F.xxhash64("text").alias("text_key"), _words("text").alias("words"))
             .where(F.size("words") >= SHINGLE)
-            .select("doc_id", "text_key", F.size("words").alias("size"), F.posexplode(_shingles("words")).alias("pos", "shingle"))
+            .select("doc_id", "text_key", (F.size("words") - SHINGLE + 1).alias("size"),
+                    F.posexplode(_shingles("words")).alias("pos", "shingle"))
             .join(limited_broadcast(known, broadcast_rows), "shingle"))
-    start = F.greatest(F.lit(0), F.least(F.col("pos") - F.col("at"), F.col("size") - F.col("n_words")))
-    places = (hits.groupBy("doc_id", "text_key", "item", "n_words", start.alias("start")).agg(F.count(F.lit(1)).alias("n"))
-              .groupBy("doc_id", "text_key", "item", "n_words").agg(F.sum("n").alias("n"), F.collect_set("start").alias("starts"))
-              .where(F.col("n") >= F.floor(least))
-              .select("doc_id", "text_key", F.explode("starts").alias("start"), "n_words").distinct()
-              .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "n_words")).alias("places")))
-    places = stored(places, "benchmark-places")
-
-    found = (texts.withColumn("text_key", F.xxhash64("text")).alias("t")
-             .join(limited_broadcast(places, broadcast_rows).alias("p"),
-                   F.col("t.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("t.text_key") == F.col("p.text_key")))
-             .select("t.doc_id", "t.text_key", "text", "places").dropDuplicates(["doc_id", "text_key"])
-             .select("doc_id", "text_key", "places", _words("text").alias("words"))
-             .select("doc_id", "text_key", "words", F.explode("places").alias("place"))
-             .select("doc_id", "text_key", F.col("place.start").alias("first_word"), F.col("place.n_words").alias("n_words"),
-                     F.expr("slice(words, place.start + 1, place.n_words)").alias("words"))
-             .where(F.size("words") >= SHINGLE))
-    windows = stored(found.select(F.monotonically_increasing_id().alias("window"), "doc_id", "text_key", "first_word",
-                                  "n_words", _shingles("words").alias("shingles"), _fingerprint("words").alias("fingerprint")),
-                     "benchmark-windows")
-
-    candidates = (windows.select("window", "n_words", "fingerprint", _blocks(radius).alias("key"))
-                  .join(items.select("item", "n_words", F.col("fingerprint").alias("other"), _blocks(radius).alias("key")),
-                        ["n_words", "key"])
-                  .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= radius)
-                  .select("window", "item").distinct())
-
-    def weights(rows: DataFrame, key: str, name: str) -> DataFrame:
-        return rows.select(key, F.explode("shingles").alias("shingle")).groupBy(key, "shingle").agg(F.count(F.lit(1)).alias(name))
-
-    shared = (candidates.join(weights(windows, "window", "n"), "window").join(weights(items, "item", "m"), ["item", "shingle"])
-              .groupBy("window", "item").agg(F.sum(F.least("n", "m")).alias("shared")))
-    total = F.size("w.shingles") + F.size("i.shingles")
-    scored = (shared.join(windows.alias("w"), "window").join(items.alias("i"), "item")
-              .select("doc_id", "text_key", "item", "item_id", "first_word", "w.n_words",
-                      (F.col("shared") / (total - F.col("shared"))).alias("similarity"))
-              .where(F.col("similarity") >= similarity))
-    best = F.max(F.struct("similarity", (-F.col("first_word")).alias("back"), "n_words")).alias("best")
-    return (scored.groupBy("doc_id", "text_key", "item", "item_id").agg(best)
-            .select("doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("first_word"),
-                    "best.n_words", "text_key"))
+    # A shingle that the item has n times counts in a window unless n equal ones stand before
+    # it there: ``back`` is the position of the n-th one before.
+    placed = F.expr("""transform(places, (p, i) -> struct(p AS pos, at AS at, IF(i >= times, places[i - times], -1) AS back))""")
+    near = (hits.repartition(*pair).groupBy(*pair, "length", "size", "shingle", "at", "times")
+            .agg(F.sort_array(F.collect_set("pos")).alias("places"))
+            .groupBy(*pair, "length", "size").agg(F.sort_array(F.flatten(F.collect_list(placed))).alias("hits"))
+            .where(F.size("hits") >= least)
+            .withColumn("window", window).withColumn("least", least))
+    # The best window starts at a shared shingle or ends with the document.  Of equal ones the
+    # first counts, so a window laid as the item lies over a shared shingle is tried as well.
+    # A window over a hit holds only hits at most ``window`` places from it in the list.
+    tried = F.expr("""flatten(transform(hits, (h, i) -> transform(
+        array_distinct(array(least(h.pos, size - window), greatest(0, least(h.pos - h.at, size - window)))),
+        s -> struct(size(filter(slice(hits, greatest(1, i + 1 - window), 2 * window + 1),
+                                x -> x.pos >= s AND x.pos < s + window AND x.back < s)) AS shared, -s AS back))))""")
+    found = (near.withColumn("best", F.array_max(tried)).where(F.col("best.shared") >= F.col("least"))
+             .join(items.select("item", "item_id"), "item"))
+    return found.select("doc_id", "item_id", (F.col("best.shared") / (F.col("length") + F.col("window") - F.col("best.shared"))).alias("similarity"),
+                        (-F.col("best.back")).alias("first_word"), (F.col("window") + SHINGLE - 1).alias("n_words"), "text_key")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

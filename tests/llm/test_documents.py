@@ -48,6 +48,39 @@ def test_benchmark_items_are_found_and_clean_documents_stay(spark):
     assert benchmark_matches(docs.limit(0), bench).count() == 0
 
 
+def best_windows(texts, items, least=0.8):
+    """Each pair's greatest similarity over all windows."""
+    def shingles(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        return [tuple(words[k:k + 5]) for k in range(len(words) - 4)]
+
+    found = {}
+    for k, text in enumerate(texts):
+        for j, item in enumerate(items):
+            own, other = shingles(text), shingles(item)
+            n = min(len(own), len(other))
+            shared = max(sum((Counter(own[s:s + n]) & Counter(other)).values()) for s in range(len(own) - n + 1))
+            if shared / (n + len(other) - shared) >= least:
+                found[k, j] = shared / (n + len(other) - shared)
+    return found
+
+
+def test_all_near_copies_at_the_least_similarity_are_found(spark):
+    items = [prose(k, 104) for k in range(4)] + ["one two three one two three four " * 6]
+    texts = []
+    for k in range(160):
+        words, n = items[k % 4].split(), 1 + k // 4 % 8
+        at = random.Random(k).randrange(len(words) - n)
+        words[at:at + n] = prose(1000 + k, n).split()
+        texts.append(" ".join([prose(2000 + k, k % 30), *words, prose(3000 + k, k % 17)]))
+    texts += [prose(8, 40) + " " + items[4][9:] + prose(9, 3), " ".join(items[1].split()[50:] + items[1].split()[:50]) + " " + prose(7, 20)]
+    truth = best_windows(texts, items)
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in benchmark_matches(rows(spark, texts), bench).collect()}
+    assert len(truth) > 100 and found.keys() == truth.keys()
+    assert all(abs(found[k] - truth[k]) < 1e-9 for k in truth)
+
+
 def test_secrets_and_their_owners(spark):
     own, copied, free = "a8Fk29xQz7Lm41Vb", "EXAMPLEexample1234", "Zk81mQp02LsvR7tYw3Xe9"
     texts = [f"é token = \"{own}\" and more", None, "", f"see {free} here", "token=short api_key: secret:", "AKIAABCDEFGHIJKLMN x AKIASHORT",
