@@ -81,6 +81,14 @@ def test_all_near_copies_at_the_least_similarity_are_found(spark):
     assert all(abs(found[k] - truth[k]) < 1e-9 for k in truth)
 
 
+def test_documents_that_are_cut_off_benchmark_items(spark):
+    item = prose(5, 104)
+    texts = [" ".join(item.split()[:n]) for n in (104, 89, 84, 83, 30)]
+    bench = spark.createDataFrame([(0, item)], "item_id bigint, text string")
+    found = {r.doc_id: (r.first_word, r.n_words, round(r.similarity, 9)) for r in benchmark_matches(rows(spark, texts), bench).collect()}
+    assert found == {0: (0, 104, 1.0), 1: (0, 89, 0.85), 2: (0, 84, 0.8)}
+
+
 def test_secrets_and_their_owners(spark):
     own, copied, free = "a8Fk29xQz7Lm41Vb", "EXAMPLEexample1234", "Zk81mQp02LsvR7tYw3Xe9"
     texts = [f"é token = \"{own}\" and more", None, "", f"see {free} here", "token=short api_key: secret:", "AKIAABCDEFGHIJKLMN x AKIASHORT",
