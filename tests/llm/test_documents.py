@@ -207,6 +207,9 @@ def test_scores_prefer_what_was_learnt(spark):
         assert abs(found[k].base_score - sum(np.log10((count[w] + 1) / (210 + 6 + 1)) for w in words)) < 1e-6
         assert np.isfinite(found[k].score)
     assert found[30].score > found[31].score
+    # Words looked up by the join count as much as those looked up in the task.
+    every = score(docs, tokenizer_text("word_bpe_49k.json"), 49407, "doc_id < 30").collect()
+    assert all(abs(r.score - found[r.doc_id].score) < 1e-6 for r in every)
     assert score(docs.limit(0), tokenizer_text("word_bpe_49k.json"), 49407).count() == 0
 
 
