@@ -237,29 +237,17 @@ def positive_review_share_by_country(reviews: DataFrame, purchases: DataFrame) -
             .withColumn("positive_share", F.col("positive").cast("double") / F.col("reviews")))
 
 
-# Banded MinHash: BANDS x ROWS_PER_BAND hashes.  A pair with Jaccard J shares a
-# band with probability 1 - (1 - J^r)^b: 0.986 at J = 0.9, 0.68 at J = 0.8 and
-# under 0.01 at J = 0.5, so few dissimilar pairs are ever compared.
-BANDS = 10
-ROWS_PER_BAND = 10
+def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.8, min_words: int = 5) -> DataFrame:
+    """All pairs of distinct current reviews whose word sets have Jaccard >= threshold.
 
-
-def _seeded_hash(seed: int):
-    return lambda x: F.xxhash64(x, F.lit(seed))
-
-
-def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.8, min_words: int = 5,
-                           bands: int = BANDS, rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
-    """Pairs of distinct current reviews whose word sets have Jaccard >= threshold.
-
-    Candidates come from banded MinHash signatures computed with built-in
-    hash and array functions; every candidate is then checked with the exact
-    Jaccard of its two word sets, so returned values are exact.  Reviews with
-    the same word set are compared as one and only paired in the result.
+    With each set's words in one order, rarest first, two sets that are similar enough
+    share a word among the first few of both.  Sets that do, and whose sizes and places
+    of that word allow the threshold, are compared exactly, so no pair is missed.
+    Reviews with the same word set are compared as one and only paired in the result.
     """
     checkpoint_root(reviews.sparkSession)
     current = dedupe_movie_review(reviews)
-    # Word sets are checkpointed: they feed the signatures and both sides of
+    # Word sets are checkpointed: they feed the word counts and both sides of
     # the exact check, and are far smaller than the reviews table.
     sets = (current.select("review_id",
                            F.array_distinct(F.filter(tokenize(F.col("review_str")),
@@ -271,19 +259,18 @@ def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.8, min_words
     members = sets.join(first, "ws").checkpoint()
     sets = members.where("member = review_id").select("review_id", "ws")
     members = members.select("member", "review_id")
-    base = sets.select("review_id", "ws", F.transform("ws", lambda w: F.xxhash64(w)).alias("_h"))
-    sig = F.array(*[F.array_min(F.transform("_h", _seeded_hash(seed)))
-                    for seed in range(bands * rows_per_band)])
-    band_keys = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.struct(b.alias("band"),
-                           F.xxhash64(F.slice(F.col("_sig"), b * rows_per_band + 1, rows_per_band))
-                           .alias("bucket")))
-    keyed = (base.select("review_id", sig.alias("_sig"))
-             .select("review_id", F.inline(band_keys)))
+    words = sets.select("review_id", F.explode("ws").alias("word"))
+    ordered = (words.join(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word")
+               .groupBy("review_id").agg(F.sort_array(F.collect_list(F.struct("n", "word"))).alias("ws")))
+    # Of s words, a similar set shares threshold * s at least, so one of these first ones.
+    first_words = F.slice("ws", F.lit(1), (F.size("ws") - F.ceil(F.size("ws") * threshold - 1e-6) + 1).cast("int"))
+    keyed = (ordered.select("review_id", F.size("ws").alias("size"), F.posexplode(first_words).alias("pos", "w"))
+             .select("review_id", "size", (F.col("size") - F.col("pos")).alias("rest"), F.col("w.word").alias("word"))
+             .checkpoint())
     a, b = keyed.alias("a"), keyed.alias("b")
-    cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                   & (F.col("a.review_id") < F.col("b.review_id")))
+    # Behind the first word they share, both still need all that they have in common.
+    enough = F.least("a.rest", "b.rest") >= (F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold)) - 1e-6
+    cand = (a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.review_id") < F.col("b.review_id")) & enough)
             .select(F.col("a.review_id").alias("review_id_a"), F.col("b.review_id").alias("review_id_b"))
             .distinct())
     sa = sets.select(F.col("review_id").alias("review_id_a"), F.col("ws").alias("wa"))

@@ -35,5 +35,4 @@ def test_recall_and_exactness(spark, data_root, tables):
     got = {(r[0], r[1]): r[2] for r in jobs.near_duplicate_reviews(spark, d).collect()}
     for pair, j in got.items():
         assert pair in truth and abs(truth[pair] - j) < 1e-12
-    strong = [p for p, j in truth.items() if j >= 0.9]
-    assert sum(p in got for p in strong) >= 0.9 * len(strong)
+    assert got.keys() == truth.keys()

@@ -120,8 +120,7 @@ def test_near_duplicates_against_brute_force(spark):
     got = {(r[0], r[1]): r[2] for r in rv.near_duplicate_reviews(df).collect()}
     for pair, j in got.items():
         assert pair in truth and abs(truth[pair] - j) < 1e-12
-    strong = [p for p, j in truth.items() if j >= 0.9]
-    assert strong and sum(1 for p in strong if p in got) >= 0.9 * len(strong)
+    assert truth and got.keys() == truth.keys()
 
 
 def test_top_k_keeps_every_tie_and_ranks_like_rank(spark):
