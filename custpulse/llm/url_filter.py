@@ -136,14 +136,14 @@ def _opened(name: str) -> RuleFile:
 def share_rule_file(spark: SparkSession, data: bytes) -> str:
     """Store the file in the shared folder and have every executor fetch it; returns its name."""
     context = spark.sparkContext
-    name = f"url-rules-{xxhash.xxh128_hexdigest(data)}.bin"
-    path = context._jvm.org.apache.hadoop.fs.Path(f"{work_dir(spark, 'url-rules')}/{name}")
+    # Spark knows shared files by their name, so each one needs a new name.
+    path = context._jvm.org.apache.hadoop.fs.Path(f"{work_dir(spark, 'url-rules')}.bin")
     fs = path.getFileSystem(context._jsc.hadoopConfiguration())
     out = fs.create(path)
     out.write(data)
     out.close()
     context.addFile(fs.makeQualified(path).toString())
-    return name
+    return path.getName()
 
 
 def url_host(url: Column) -> Column:

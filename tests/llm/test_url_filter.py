@@ -74,5 +74,6 @@ def test_pages_of_a_table(spark, tmp_path):
                           schema).write.parquet(f"{tmp_path}/some/pages.parquet")
     assert sorted(map(tuple, page_verdicts(spark, f"{tmp_path}/some").collect()), key=str) == [
         (1, "x.net", "/a", "net/", "block")] * 2 + [(None, "free-bets.com", "/", None, "block")]
+    assert page_verdicts(spark, f"{tmp_path}/some").count() == 3
     spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/none/pages.parquet")
     assert page_verdicts(spark, f"{tmp_path}/none").count() == 0
