@@ -10,18 +10,21 @@ replaces the earlier one, and a stream takes only what has arrived since.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from custpulse.config import job_dir, work_dir
 from custpulse.operators import (
-    baskets, customers, metrics, models, quality, revenue, reviews, sketches, snapshots)
+    baskets, customers, metrics, models, products, quality, returns, revenue, reviews, sketches, snapshots)
 from custpulse.plans import flows, sinks, warehouse
 from custpulse.sources.purchase_text import rejected_rows
 from custpulse.sources.review_files import latest_delivery, parse_review_records
 from custpulse.sources.review_files import review_file_arrival_report as review_file_report
 from custpulse.schemas import FILE_LINES, MOVIE_REVIEW, REVIEW_FILES, USER_PURCHASE
-from custpulse.sources.tables import read_stream_table, read_table
+from custpulse.sources.tables import read_stream_table, read_table, table_path
 from custpulse.streaming import jobs as stream_jobs
+from custpulse.streaming.refresh import follow_table
 
 RUN_DATE = metrics.DEFAULT_RUN_DATE
 
@@ -113,6 +116,16 @@ def stock_code_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.stock_code_price_history(_purchases(spark, tables_dir))
 
 
+def trace_returns_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every returned line with the customer's latest earlier sale of the product."""
+    return returns.trace_returns_to_sales(_purchases(spark, tables_dir))
+
+
+def product_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One name, the latest price and the selling period per product."""
+    return products.product_catalogue(_purchases(spark, tables_dir))
+
+
 def customer_country_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers whose purchases carry more than one country."""
     return customers.customer_country_conflicts(_purchases(spark, tables_dir))
@@ -263,6 +276,11 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.product_recommendations(_purchases(spark, tables_dir))
 
 
+def repeat_purchase_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each customer buys again within 30 days, beside what happened."""
+    return models.repeat_purchase_prediction(_purchases(spark, tables_dir))
+
+
 def review_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic mixture of each review (LDA)."""
     return models.review_topics(_reviews(spark, tables_dir))
@@ -437,6 +455,14 @@ def publish_user_behavior_metric(spark: SparkSession, tables_dir: str, namespace
         RUN_DATE, job_dir(spark, tables_dir, "publish_metric") + "/metric_stage")
 
 
+def backfill_metric_snapshots(spark: SparkSession, tables_dir: str, namespace: str | None = None,
+                              first_day: dt.date = dt.date(2021, 10, 1), last_day: dt.date = dt.date(2021, 10, 25)) -> DataFrame:
+    """Compute the metric anew for each day of a range and replace those days' snapshots."""
+    return flows.backfill_metric_snapshots(
+        spark, _purchases(spark, tables_dir), _reviews(spark, tables_dir), namespace or _namespace(spark, tables_dir),
+        first_day, last_day, job_dir(spark, tables_dir, "backfill_metric") + "/metric_stage")
+
+
 def daily_behavior_refresh(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
     """Load purchases, land and classify delivered reviews, publish the run date's metric."""
     work = job_dir(spark, tables_dir, "daily_refresh")
@@ -471,6 +497,11 @@ def metric_snapshot_duplicates(spark: SparkSession, tables_dir: str) -> DataFram
     return snapshots.metric_snapshot_duplicates(_metric_table(spark, tables_dir))
 
 
+def behavior_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, newcomers, spend and reviews per snapshot day and home country."""
+    return snapshots.behavior_dashboard(_metric_table(spark, tables_dir), _purchases(spark, tables_dir))
+
+
 def metric_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A fresh metric compared with each customer's latest snapshot."""
     fresh = user_behavior_metric(spark, tables_dir)
@@ -478,57 +509,52 @@ def metric_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --- streams: each reads its table folder as a file stream, processes what is
-# available, stops, and returns the sink's final content -------------------
+# available, stops, and returns the sink's final content.  After a full refresh
+# of its table a stream begins again -----------------------------------------
 
-def _stream_dirs(spark, tables_dir, name):
-    out = job_dir(spark, tables_dir, name)
-    return out, f"{out}/_checkpoint"
+def _follow(spark, tables_dir, name, table, schema, job):
+    def run(folder):
+        return job(read_stream_table(spark, tables_dir, table, schema), folder, f"{folder}/_checkpoint")
+    return follow_table(spark, table_path(tables_dir, table), job_dir(spark, tables_dir, name), run)
 
 
 def streaming_purchase_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream: load each landed purchase file once, quarantining bad lines."""
-    out, ckpt = _stream_dirs(spark, tables_dir, "stream_purchase_files")
-    lines = read_stream_table(spark, tables_dir, "purchase_file_lines", FILE_LINES)
-    return stream_jobs.load_purchase_file_stream(lines, out, ckpt)
+    return _follow(spark, tables_dir, "stream_purchase_files", "purchase_file_lines", FILE_LINES,
+                   stream_jobs.load_purchase_file_stream)
 
 
 def daily_review_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream: classify each newly delivered review file once."""
-    out, ckpt = _stream_dirs(spark, tables_dir, "stream_review_ingest")
-    files = read_stream_table(spark, tables_dir, "review_csv_files", REVIEW_FILES)
-    return stream_jobs.ingest_review_file_stream(files, out, ckpt)
+    return _follow(spark, tables_dir, "stream_review_ingest", "review_csv_files", REVIEW_FILES,
+                   stream_jobs.ingest_review_file_stream)
 
 
 def streaming_review_daily_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream: per feed day, on-time files, reviews, positives and late files."""
-    out, ckpt = _stream_dirs(spark, tables_dir, "stream_review_label_counts")
-    files = read_stream_table(spark, tables_dir, "review_csv_files", REVIEW_FILES)
-    return stream_jobs.review_label_count_stream(files, out, ckpt)
+    return _follow(spark, tables_dir, "stream_review_label_counts", "review_csv_files", REVIEW_FILES,
+                   stream_jobs.review_label_count_stream)
 
 
 def streaming_review_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream: the first appearance of each review id."""
-    out, ckpt = _stream_dirs(spark, tables_dir, "stream_review_dedupe")
-    rows = read_stream_table(spark, tables_dir, "movie_review", MOVIE_REVIEW)
-    return stream_jobs.dedupe_review_stream(rows, out, ckpt)
+    return _follow(spark, tables_dir, "stream_review_dedupe", "movie_review", MOVIE_REVIEW,
+                   stream_jobs.dedupe_review_stream)
 
 
 def streaming_metric_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream: per-customer review tallies merged batch by batch."""
-    out, ckpt = _stream_dirs(spark, tables_dir, "stream_review_tally")
-    rows = read_stream_table(spark, tables_dir, "movie_review", MOVIE_REVIEW)
-    return stream_jobs.review_tally_upsert_stream(rows, out, ckpt)
+    return _follow(spark, tables_dir, "stream_review_tally", "movie_review", MOVIE_REVIEW,
+                   stream_jobs.review_tally_upsert_stream)
 
 
 def streaming_purchase_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream: net revenue, lines and invoices per clock hour."""
-    out, ckpt = _stream_dirs(spark, tables_dir, "stream_hourly_revenue")
-    rows = read_stream_table(spark, tables_dir, "user_purchase", USER_PURCHASE)
-    return stream_jobs.hourly_revenue_stream(rows, out, ckpt)
+    return _follow(spark, tables_dir, "stream_hourly_revenue", "user_purchase", USER_PURCHASE,
+                   stream_jobs.hourly_revenue_stream)
 
 
 def streaming_customer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream: shopping sessions per customer."""
-    out, ckpt = _stream_dirs(spark, tables_dir, "stream_customer_sessions")
-    rows = read_stream_table(spark, tables_dir, "user_purchase", USER_PURCHASE)
-    return stream_jobs.customer_session_stream(rows, out, ckpt)
+    return _follow(spark, tables_dir, "stream_customer_sessions", "user_purchase", USER_PURCHASE,
+                   stream_jobs.customer_session_stream)

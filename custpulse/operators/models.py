@@ -4,13 +4,17 @@
 * ``product_recommendations``: implicit-feedback ALS on customer x product
   purchase quantities.
 * ``review_topics``: LDA over review word counts.
+* ``repeat_purchase_prediction``: logistic regression on purchase histories.
 
 Training and scoring run as distributed Spark ML jobs; nothing is collected.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import HashingTF, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from custpulse.config import checkpoint_root
-from custpulse.functions.purchase import product_key
+from custpulse.functions.purchase import line_amount, product_key
 from custpulse.functions.text import words
 from custpulse.operators.baskets import stock_code_pairs
 from custpulse.operators.customers import customer_rfm
@@ -144,3 +148,51 @@ def review_topics(reviews: DataFrame, k: int = 8, word_slots: int = 1 << 16, see
                         F.when(has_words, F.col("_m")).alias("topic_mixture"),
                         F.when(has_words, F.array_position("_m", F.array_max("_m")).cast("int") - 1)
                         .alias("top_topic"))
+
+
+def purchase_habits(purchases: DataFrame, cutoffs: list[dt.date], days: int) -> DataFrame:
+    """What is known of each customer before each cutoff date, and whether it bought in the days after.
+
+    Lines are summed up by customer and day first, so a heavy customer is one row a day.
+    """
+    daily = (purchases.where("customer_id IS NOT NULL AND invoice_date IS NOT NULL AND quantity > 0")
+             .groupBy(F.col("customer_id").cast("bigint").alias("customer_id"), F.to_date("invoice_date").alias("day"))
+             .agg(F.count_distinct("invoice_number").alias("invoices"), F.sum(line_amount()).cast("double").alias("spent")))
+    ago = F.datediff("cutoff", "day")
+
+    def before(value, within=None):
+        return F.coalesce(F.sum(F.when((ago > 0) & (ago <= within if within else F.lit(True)), value)), F.lit(0)).cast("double")
+
+    return (daily.withColumn("cutoff", F.explode(F.array(*[F.lit(c) for c in cutoffs]))).where(ago > -days)
+            .groupBy("customer_id", "cutoff")
+            .agg((F.min(ago) <= 0).alias("bought_again"), F.count_if(ago > 0).alias("active_days"),
+                 F.log1p(before(F.col("invoices"))).alias("invoices"), F.log1p(before(F.col("invoices"), 30)).alias("invoices_30"),
+                 F.log1p(before(F.col("invoices"), 90)).alias("invoices_90"), F.log1p(before(F.col("spent"))).alias("spent"),
+                 F.log(F.min(F.when(ago > 0, ago)).cast("double")).alias("days_since_last"),
+                 F.log(F.max(ago).cast("double")).alias("days_since_first"))
+            .where("active_days > 0"))
+
+
+HABITS = ["active_days", "invoices", "invoices_30", "invoices_90", "spent", "days_since_last", "days_since_first"]
+
+
+def repeat_purchase_prediction(purchases: DataFrame, cutoff: dt.date = dt.date(2021, 9, 29), days: int = 30,
+                               periods: int = 3) -> DataFrame:
+    """How likely each customer buys again within some days of a cutoff date, beside what happened.
+
+    A logistic regression learns from the ``periods`` periods before the cutoff: habits up
+    to a period's beginning, and who bought in it.  So nothing from the cutoff on reaches a
+    probability.  If those periods show only one outcome, its smoothed share is the answer.
+    """
+    checkpoint_root(purchases.sparkSession)
+    earlier = [cutoff - dt.timedelta(days=days * n) for n in range(1, periods + 1)]
+    habits = purchase_habits(purchases, [cutoff, *earlier], days).checkpoint()
+    past = habits.where(F.col("cutoff") < F.lit(cutoff)).withColumn("label", F.col("bought_again").cast("double"))
+    present = habits.where(F.col("cutoff") == F.lit(cutoff))
+    again, others = past.agg(F.count_if("bought_again"), F.count_if(~F.col("bought_again"))).first()
+    if not again or not others:
+        share = F.lit((again + 1) / (again + others + 2))
+        return present.select("customer_id", share.alias("probability"), "bought_again")
+    model = Pipeline(stages=[VectorAssembler(inputCols=HABITS, outputCol="features"),
+                             LogisticRegression(regParam=0.001, probabilityCol="chances")]).fit(past)
+    return model.transform(present).select("customer_id", vector_to_array("chances")[1].alias("probability"), "bought_again")

@@ -34,13 +34,15 @@ def _key_text(keys: list[str]) -> Column:
     return F.concat_ws("\x01", *[F.coalesce(F.col(k).cast("string"), F.lit(_NULL)) for k in keys])
 
 
-def ordered_scan(df: DataFrame, keys: list[str], order: list, sum_cols=(), lag_cols=(),
+def ordered_scan(df: DataFrame, keys: list[str], order: list, sum_cols=(), lag_cols=(), last_cols=(),
                  change_cols=(), gap: tuple[str, dt.timedelta] | None = None,
                  partitions: int | None = None) -> DataFrame:
     """Per key, in ``order`` (column names or Columns such as ``col(x).desc()``):
 
     * ``run_<c>``: inclusive cumulative sum of integer column c (NULL as 0);
     * ``prev_<c>``: c on the previous row of the same key (NULL on the first);
+    * ``last_<c>``: c on the latest row up to this one where it isn't NULL, for
+      as-of joins: the rows to be found carry a value, the others NULL;
     * ``run_changes`` (when change_cols is given): 1 on a key's first row, plus
       one for every row where some change column differs from the previous
       row: a run number for runs of equal values, or a dense rank;
@@ -74,7 +76,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list, sum_cols=(), lag_c
               .withColumn(_RANGE, F.spark_partition_id()).repartitionById(n, F.col(_RANGE)))
     local = ranged.select("*", (F.row_number().over(rows) == 1).alias("_first"),
                           F.lead(F.lit(1)).over(rows).isNull().alias("_last"),
-                          *[F.lag(c).over(rows).alias(f"_prev_{c}") for c in carried])
+                          *[F.lag(c).over(rows).alias(f"_prev_{c}") for c in carried],
+                          *[F.last(c, ignorenulls=True).over(upto).alias(f"_latest_{c}") for c in last_cols])
     added = {c: F.coalesce(F.col(c).cast("bigint"), F.lit(0)) for c in sum_cols}
     if breaks:
         added["changes"] = (F.col("_first") | differs(F.col, lambda c: F.col(f"_prev_{c}"))).cast("bigint")
@@ -84,7 +87,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list, sum_cols=(), lag_c
     key = F.struct(*keys)
     head = F.struct(_KEY, *[F.col(c).alias(f"head_{c}") for c in breaks])
     tail = F.struct(F.lit(True).alias("goes_on"), *[F.col(f"_run_{c}").alias(f"sum_{c}") for c in sums],
-                    *[F.col(c).alias(f"tail_{c}") for c in carried])
+                    *[F.col(c).alias(f"tail_{c}") for c in carried],
+                    *[F.col(f"_latest_{c}").alias(f"latest_{c}") for c in last_cols])
     at_first, at_last = F.when(F.col("_first"), key), F.when(F.col("_last"), key)
     edges = (local.where("_first OR _last").groupBy(_RANGE)
              .agg(F.array_distinct(F.array(
@@ -103,7 +107,8 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list, sum_cols=(), lag_c
                  .withColumn("sum_changes", F.col("sum_changes") - F.col("_same")))
     carry = {c: F.sum(f"sum_{c}").over(earlier) - (F.col("_same") if c == "changes" else F.lit(0)) for c in sums}
     carries = (edges.select(_RANGE, _KEY, "_continued", *[F.col(f"_before_{c}") for c in carried],
-                            *[value.alias(f"_carry_{c}") for c, value in carry.items()])
+                            *[value.alias(f"_carry_{c}") for c, value in carry.items()],
+                            *[F.last(f"latest_{c}", ignorenulls=True).over(earlier).alias(f"_earlier_{c}") for c in last_cols])
                .where("_continued"))
 
     # At most one row per range: only its first key can have begun before it.
@@ -112,4 +117,5 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list, sum_cols=(), lag_c
         *df.columns,
         *[(F.col(f"_run_{c}") + F.coalesce(f"_carry_{c}", F.lit(0))).alias(f"run_{c}") for c in sums],
         *[F.when(F.col("_first") & F.col("_continued"), F.col(f"_before_{c}"))
-          .otherwise(F.col(f"_prev_{c}")).alias(f"prev_{c}") for c in lag_cols])
+          .otherwise(F.col(f"_prev_{c}")).alias(f"prev_{c}") for c in lag_cols],
+        *[F.coalesce(f"_latest_{c}", f"_earlier_{c}").alias(f"last_{c}") for c in last_cols])

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from custpulse.operators.metrics import (
     USER_BEHAVIOR_METRIC_SQL, assert_no_nulls, classify_reviews, user_behavior_metric)
+from custpulse.operators.snapshots import metric_history
 from custpulse.plans.sinks import (
     land_review_records_raw, read_classified_reviews, write_classified_reviews, write_parquet)
 from custpulse.plans.warehouse import (
-    create_metric_table, create_namespace, publish_metric, published_table_sql, replace_purchase_table)
+    create_metric_table, create_namespace, publish_history, publish_metric, published_table_sql, replace_purchase_table)
 from custpulse.schemas import PURCHASE_COLUMNS
 from custpulse.sources.purchase_text import LOAD_USER_PURCHASE_SQL
 from custpulse.sources.review_files import (
@@ -121,6 +122,17 @@ def publish_user_behavior_metric(spark: SparkSession, purchases: DataFrame, revi
     return publish_metric(spark, metric, table, run_date, stage_path)
 
 
+def backfill_metric_snapshots(spark: SparkSession, purchases: DataFrame, reviews: DataFrame, namespace: str,
+                              first_day: dt.date, last_day: dt.date, stage_path: str) -> DataFrame:
+    """Compute the metric for every day of a range and replace those days' snapshots."""
+    create_namespace(spark, namespace)
+    table = f"{namespace}.user_behavior_metric"
+    create_metric_table(spark, table)
+    classified = classify_reviews(reviews, keep=("cid", "feed_date"))
+    return publish_history(spark, metric_history(purchases, classified, first_day, last_day), table, first_day, last_day,
+                           stage_path)
+
+
 # DuckDB statement of the metric job fed by staging: the flagship statement
 # with the purchases replaced by the accepted staged rows.
 USER_BEHAVIOR_METRIC_FROM_STAGING_SQL = USER_BEHAVIOR_METRIC_SQL.replace(

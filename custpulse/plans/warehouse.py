@@ -55,6 +55,33 @@ def publish_metric(spark: SparkSession, metric: DataFrame, table: str, run_date,
     return spark.table(table).select(*METRIC_COLUMNS)
 
 
+def publish_history(spark: SparkSession, snapshots: DataFrame, table: str, first_day: dt.date, last_day: dt.date,
+                    stage_path: str) -> DataFrame:
+    """Replace all snapshots of a range of days in ``table``; other days stay.
+
+    Computed and checked in ``stage_path`` first, as in ``publish_metric``.  One write then
+    replaces every day that has snapshots, and days of the range without any are emptied.
+    """
+    snapshots.select(*METRIC_COLUMNS).write.mode("overwrite").parquet(stage_path)
+    staged = spark.read.parquet(stage_path)
+    assert_no_nulls(staged)
+    in_range = F.col("insert_date").between(first_day, last_day)
+    if not staged.where(~in_range).isEmpty():
+        raise ValueError("snapshots must lie within the range of days")
+    days = spark.table(table).where(in_range).select("insert_date").distinct()
+    for (day,) in days.join(staged, "insert_date", "left_anti").collect():
+        spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (insert_date = DATE'{day}') "
+                  "SELECT customer_id, amount_spent, review_score, review_count FROM {staged} WHERE false", staged=staged)
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION (insert_date) "
+                  "SELECT /*+ REBALANCE(insert_date) */ * FROM {staged}", staged=staged)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    return spark.table(table).select(*METRIC_COLUMNS)
+
+
 def stage_purchase_lines(spark: SparkSession, lines: DataFrame, stage_path: str,
                          dialect: str = "text") -> DataFrame:
     """Parse every line once into ``stage_path`` and return the staged result.
@@ -79,8 +106,8 @@ def replace_purchase_table(spark: SparkSession, lines: DataFrame, table: str, st
     2. Write the rejected lines with their reasons to ``quarantine_path``.
     3. In ``fail`` mode stop here if anything was rejected: the existing table
        is untouched.
-    4. Load the accepted rows into a new table, drop the old one and give the new
-       one its name.  A load that fails leaves the old table in place.
+    4. Load the accepted rows into a new table, give it the old one's name and drop
+       the old one last.  A load that fails leaves the old table in place.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
@@ -95,8 +122,12 @@ def replace_purchase_table(spark: SparkSession, lines: DataFrame, table: str, st
     spark.sql(f"CREATE TABLE {_quote(fresh)} (file_name STRING, line_number BIGINT, {PURCHASE_DDL}) "
               "USING parquet")
     accepted_rows(parsed).select("file_name", "line_number", *PURCHASE_COLUMNS).write.insertInto(fresh)
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
+    old = f"{fresh}_old" if spark.catalog.tableExists(table) else None
+    if old:
+        spark.sql(f"ALTER TABLE {_quote(table)} RENAME TO {_quote(old)}")
     spark.sql(f"ALTER TABLE {_quote(fresh)} RENAME TO {_quote(table)}")
+    if old:
+        spark.sql(f"DROP TABLE {_quote(old)}")
     return spark.table(table)
 
 

@@ -142,12 +142,13 @@ def review_file_stream(spark, landing_dir: str, max_files_per_trigger: int | Non
     delivered_at, content): one row per file.
 
     ``file_name`` is the file's path, ``feed_date`` the first yyyy-MM-dd in the
-    path, ``delivered_at`` the file's modification time, ``content`` the
+    path, ``delivered_at`` the file's modification time in UTC, ``content`` the
     whole text.  The file source remembers the paths it has taken, so a file
     is read once.
     """
+    # By default files a week older than the newest one are left out and forgotten.
     reader = (spark.readStream.format("text").option("wholetext", "true")
-              .option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", "true").option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(landing_dir)
@@ -156,7 +157,8 @@ def review_file_stream(spark, landing_dir: str, max_files_per_trigger: int | Non
         path.alias("file_name"),
         F.try_to_date(F.regexp_extract(path, "([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), "yyyy-MM-dd")
         .alias("feed_date"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
+        F.timestamp_add("MICROSECOND", F.unix_micros("_metadata.file_modification_time"),
+                        F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias("delivered_at"),
         F.col("value").alias("content"))
 
 

@@ -21,8 +21,8 @@ from custpulse.schemas import REJECTED_LINE, TYPED_PURCHASE_LINE
 from custpulse.sources.purchase_text import accepted_rows, parse_purchase_lines, rejected_rows
 from custpulse.operators.metrics import POSITIVE_LABEL_SQL
 from custpulse.sources.review_files import (
-    FIRST_DELIVERY_SQL, first_delivery, parse_review_records, review_records_sql)
-from custpulse.streaming.batches import batch_ids, read_batches, run_available, write_batch
+    FIRST_DELIVERY_SQL, first_delivery, parse_review_records, review_file_stream, review_records_sql)
+from custpulse.streaming.batches import merge_batches, numbered_folders, read_batches, run_available, write_batch
 
 _FILE_REGISTRY = T.StructType([T.StructField("file_name", T.StringType())])
 
@@ -36,6 +36,13 @@ def _register(batch: DataFrame, registry: str, batch_id: int) -> None:
     write_batch(batch.select("file_name").distinct(), registry, batch_id)
 
 
+def _run(stream: DataFrame, handle, checkpoint: str, outputs: dict) -> None:
+    """Handle everything available, then merge the outputs (path -> schema) if they have many batches."""
+    run_available(stream.writeStream.foreachBatch(handle), checkpoint)
+    for path, schema in outputs.items():
+        merge_batches(stream.sparkSession, path, schema)
+
+
 # --- purchase files ---------------------------------------------------------
 
 def load_purchase_file_stream(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -52,16 +59,16 @@ def load_purchase_file_stream(lines: DataFrame, out: str, checkpoint: str) -> Da
         _register(fresh, registry, batch_id)
         parsed.unpersist()
 
-    run_available(lines.writeStream.foreachBatch(handle), checkpoint)
+    _run(lines, handle, checkpoint, {table: TYPED_PURCHASE_LINE, quarantine: REJECTED_LINE, registry: _FILE_REGISTRY})
     return read_purchase_table(lines.sparkSession, out)
 
 
 def read_purchase_table(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/table", TYPED_PURCHASE_LINE).drop("batch_id")
+    return read_batches(spark, f"{out}/table", TYPED_PURCHASE_LINE)
 
 
 def read_purchase_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/quarantine", REJECTED_LINE).drop("batch_id")
+    return read_batches(spark, f"{out}/quarantine", REJECTED_LINE)
 
 
 # --- review files -----------------------------------------------------------
@@ -90,8 +97,42 @@ def ingest_review_file_stream(files: DataFrame, out: str, checkpoint: str) -> Da
         write_batch(labelled, records, batch_id)
         _register(fresh, registry, batch_id)
 
-    run_available(files.writeStream.foreachBatch(handle), checkpoint)
-    return read_batches(files.sparkSession, records, _CLASSIFIED_RECORD).drop("batch_id")
+    _run(files, handle, checkpoint, {records: _CLASSIFIED_RECORD, registry: _FILE_REGISTRY})
+    return read_batches(files.sparkSession, records, _CLASSIFIED_RECORD)
+
+
+_LANDED_REVIEW = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("arrived_at", T.TimestampNTZType()),
+    T.StructField("record_number", T.LongType()), T.StructField("cid", T.IntegerType()),
+    T.StructField("positive_review", T.StringType()),
+])
+
+
+def follow_review_folder(spark: SparkSession, landing_dir: str, out: str, checkpoint: str) -> DataFrame:
+    """Classify the reviews of every vendor file that lands in a folder, once per path.
+
+    A file that replaces one taken earlier adds nothing, and late files are taken like
+    others.  ``file_name`` is the path below the landing folder; ``arrived_at`` is the time
+    at which the file was written, in UTC and whole seconds.
+    """
+    records, registry = f"{out}/records", f"{out}/files"
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing_dir).toUri().getPath()
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Spark gives paths as URLs, in which a plus stands for itself.
+        path = F.url_decode(F.replace(F.col("file_name"), F.lit("+"), F.lit("%2B")))
+        below = F.regexp_replace(path, "^[^/:]+:(//[^/]*)?(?=/)", "").substr(F.lit(len(root) + 2), F.length(path))
+        fresh = _new_files(batch.withColumn("file_name", below), registry, batch_id)
+        seconds = F.timestamp_diff("SECOND", epoch, F.col("delivered_at"))
+        parsed = parse_review_records(fresh.select(
+            "file_name", F.timestamp_add("SECOND", seconds, epoch).alias("arrived_at"), "content"))
+        write_batch(parsed.select("file_name", "arrived_at", "record_number", F.col("cid").try_cast("int").alias("cid"),
+                                  positive_label(F.col("review_str")).alias("positive_review")), records, batch_id)
+        _register(fresh, registry, batch_id)
+
+    _run(review_file_stream(spark, landing_dir), handle, checkpoint, {records: _LANDED_REVIEW, registry: _FILE_REGISTRY})
+    return read_batches(spark, records, _LANDED_REVIEW)
 
 
 _FILE_FACTS = T.StructType([
@@ -126,7 +167,7 @@ def review_label_count_stream(files: DataFrame, out: str, checkpoint: str,
         write_batch(out_df, facts, batch_id)
         _register(fresh, registry, batch_id)
 
-    run_available(files.writeStream.foreachBatch(handle), checkpoint)
+    _run(files, handle, checkpoint, {facts: _FILE_FACTS, registry: _FILE_REGISTRY})
     return read_label_counts(files.sparkSession, out)
 
 
@@ -166,7 +207,7 @@ def dedupe_review_stream(reviews: DataFrame, out: str, checkpoint: str) -> DataF
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(_first_appearances(batch.where(F.col("review_id").isNotNull())), f"{out}/firsts", batch_id)
 
-    run_available(reviews.writeStream.foreachBatch(handle), checkpoint)
+    _run(reviews, handle, checkpoint, {f"{out}/firsts": _REVIEW_ROW})
     return read_deduped_reviews(reviews.sparkSession, out)
 
 
@@ -189,20 +230,12 @@ def _bucket(col):
 
 def _latest_versions(spark: SparkSession, table: str, before: int | None = None) -> dict[int, int]:
     """bucket -> newest batch id (below ``before``) that wrote a version of it."""
-    out = {}
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return out
-    for b in fs.listStatus(root):
-        name = b.getPath().getName()
-        if not (b.isDirectory() and name.startswith("bucket=")):
-            continue
-        ids = [i for i in batch_ids(spark, b.getPath().toString()) if before is None or i < before]
+    versions = {}
+    for bucket in numbered_folders(spark, table, "bucket"):
+        ids = [i for i in numbered_folders(spark, f"{table}/bucket={bucket}", "batch_id") if before is None or i < before]
         if ids:
-            out[int(name.split("=", 1)[1])] = ids[-1]
-    return out
+            versions[bucket] = ids[-1]
+    return versions
 
 
 def _read_versions(spark: SparkSession, table: str, versions: dict[int, int]) -> DataFrame:
@@ -247,7 +280,7 @@ def review_tally_upsert_stream(reviews: DataFrame, out: str, checkpoint: str) ->
          .partitionBy("bucket", "batch_id").parquet(table))
         tallies.unpersist()
 
-    run_available(reviews.writeStream.foreachBatch(handle), checkpoint)
+    _run(reviews, handle, checkpoint, {})
     return read_tally_table(spark, out)
 
 
@@ -279,7 +312,7 @@ def hourly_revenue_stream(purchases: DataFrame, out: str, checkpoint: str) -> Da
                      F.count(F.lit(1)).alias("lines")))
         write_batch(part, f"{out}/partials", batch_id)
 
-    run_available(purchases.writeStream.foreachBatch(handle), checkpoint)
+    _run(purchases, handle, checkpoint, {f"{out}/partials": _HOUR_PARTIAL})
     return read_hourly_revenue(purchases.sparkSession, out)
 
 
@@ -307,12 +340,12 @@ def customer_session_stream(purchases: DataFrame, out: str, checkpoint: str) ->
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(session_points(batch), f"{out}/points", batch_id)
 
-    run_available(purchases.writeStream.foreachBatch(handle), checkpoint)
+    _run(purchases, handle, checkpoint, {f"{out}/points": _SESSION_POINT})
     return read_customer_sessions(purchases.sparkSession, out)
 
 
 def read_customer_sessions(spark: SparkSession, out: str) -> DataFrame:
-    pts = read_batches(spark, f"{out}/points", _SESSION_POINT).drop("batch_id")
+    pts = read_batches(spark, f"{out}/points", _SESSION_POINT)
     return sessions_from_points(pts)
 
 
@@ -367,3 +400,9 @@ FROM fl LEFT JOIN r USING (file_name) GROUP BY feed_date
 
 # DuckDB statements of the final results of the review-file streams.
 DAILY_REVIEW_INGEST_SQL, REVIEW_DAILY_LABEL_COUNTS_SQL = _review_stream_sql()
+
+# The reviews of a landing folder are those of each file's first delivery.
+REVIEW_FOLDER_SQL = f"""
+SELECT r.file_name, date_trunc('second', delivered_at) AS arrived_at, record_number, cid, positive_review
+FROM ({DAILY_REVIEW_INGEST_SQL}) r JOIN ({FIRST_DELIVERY_SQL}) f USING (file_name)
+"""
