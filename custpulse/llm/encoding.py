@@ -3,8 +3,10 @@
 Natural text repeats its words, and both supported kinds of tokenizer (byte-level
 BPE and BPE with word ends) start a new piece wherever a word follows white space.
 So a text's ids are the ids of its words one after another, and a bounded cache of
-encoded words saves most of the merging work.  Texts in which white space touches
-white space are encoded as a whole, because there a tokenizer may group it.
+encoded words saves most of the merging work.  Punctuation after a word starts a new piece
+too, so it is looked up by itself, and a word needs no entry for each mark that follows it.
+Texts in which white space touches white space are encoded as a whole, because there a
+tokenizer may group it.
 """
 
 from __future__ import annotations
@@ -16,17 +18,20 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-# A word with the white space character before it.
-_WORD = re.compile(r"[ \t-\r]?[^ \t-\r]+")
+# Letters with the white space character before them, up to an ASCII character that is none; else
+# all up to the next white space.
+_WORD = re.compile(r"[ \t-\r]?(?:[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7f])|[^ \t-\r]++)")
 
 
 class TextEncoder:
     """Turns texts into ids, as little-endian unsigned 32-bit integers in bytes."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 800_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 1_600_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.max_words = max_words
+        # Words not used since the newer half was begun are forgotten when it is full.
         self.words: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes()
@@ -34,10 +39,11 @@ class TextEncoder:
 
     def _learn(self, words: set[str]) -> None:
         new = words.difference(self.words)
-        if len(self.words) + len(new) > self.max_words:
-            self.words.clear()
-            new = words
-        fresh = list(new)
+        if len(self.words) + len(new) > self.max_words // 2:
+            self.older, self.words, new = self.words, {}, words
+        known = self.older.keys() & new
+        self.words.update((w, self.older[w]) for w in known)
+        fresh = list(new - known)
         for at in range(0, len(fresh), 1000):
             part = fresh[at:at + 1000]
             self.words.update(zip(part, self._whole(part)))

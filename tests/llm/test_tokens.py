@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -114,3 +115,13 @@ def test_no_rows(spark, tmp_path):
     path = str(tmp_path / "none")
     token_shards.write_token_shards(empty, path, tokenizer_text("byte_bpe_50k.json"), 2)
     assert token_shards.read_token_shards(spark, path).count() == 0
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_punctuation_split_from_words_changes_no_ids(name):
+    draw = random.Random(4)
+    parts = ["a", "é", "ā", "×", "'s", "it's", "5", "½", ",", "_", "Σς", "́", " ", "É", " ", "\n"]
+    encoder = TextEncoder(tokenizer_text(name), max_words=200)
+    for _ in range(3000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 12)))
+        assert encoder.encode(text) == encoder._whole([text])[0], text
