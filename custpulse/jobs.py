@@ -430,9 +430,9 @@ def export_purchases_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_review_files_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land each vendor review file in the raw zone and read it back."""
-    files = latest_delivery(read_table(spark, tables_dir, "review_csv_files"))
-    records = parse_review_records(files.select("file_name", "content"))
-    return sinks.land_review_records_raw(records, job_dir(spark, tables_dir, "raw_reviews") + "/movie_review")
+    files = read_table(spark, tables_dir, "review_csv_files")
+    records = parse_review_records(latest_delivery(files).select("file_name", "content"))
+    return sinks.land_review_records_raw(records, files, job_dir(spark, tables_dir, "raw_reviews") + "/movie_review")
 
 
 def review_csv_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ def daily_behavior_refresh(spark: SparkSession, purchase_lines: DataFrame, revie
         F.col("delivered_at") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
     latest = latest_delivery(delivered).select("file_name", "feed_date", "content")
     records = write_parquet(parse_review_records(latest), paths.review_records)
-    land_review_records_raw(records, paths.raw_reviews)
+    land_review_records_raw(records, delivered, paths.raw_reviews)
     typed = write_parquet(typed_records(records), paths.typed_reviews)
     classified = classify_movie_reviews(typed, paths.classified)
     metric = user_behavior_metric(purchases, classified, run_date, "inner")

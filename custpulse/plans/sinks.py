@@ -59,30 +59,34 @@ def read_classified_reviews(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLASSIFIED_REVIEW).parquet(path)
 
 
-def land_review_records_raw(records: DataFrame, path: str) -> DataFrame:
-    """Write each file's records as CSV under its own partition folder, then re-read.
+def land_review_records_raw(records: DataFrame, files: DataFrame, path: str) -> DataFrame:
+    """Write each file's records as CSV under its own partition folder, then re-read those files.
 
-    ``records`` holds file_name, record_number, cid and review_str as text.
-    Dynamic partition overwrite replaces only the folders of the files being
-    landed, so a redelivery overwrites its own path and other files stay.
+    ``records`` holds file_name, record_number, cid and review_str as text; ``files`` names
+    every file that lands, also those without records.  Dynamic partition overwrite replaces
+    only the folders of the files being landed, so a redelivery overwrites its own path, even
+    if nothing is left in it, and other files stay.
     """
+    names = files.select("file_name").distinct()
     # A file's records come from one exploded row, so they already sit in one
-    # task; sorting within the partition keeps them in record order.
+    # task; sorting within the partition keeps them in record order.  A row without
+    # a number stands for the file itself.
     (records.select("file_name", "record_number", "cid", "review_str")
+     .unionByName(names, allowMissingColumns=True)
      .sortWithinPartitions("file_name", "record_number")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .options(**RAW_CSV_OPTIONS)
      .partitionBy("file_name")
      .csv(path))
-    return read_raw_review_records(records.sparkSession, path)
+    return read_raw_review_records(records.sparkSession, path).join(names, "file_name", "left_semi")
 
 
 def read_raw_review_records(spark: SparkSession, path: str) -> DataFrame:
     df = (spark.read.options(**RAW_CSV_OPTIONS)
           .schema("record_number bigint, cid string, review_str string, file_name string")
           .csv(path))
-    return df.select("file_name", "record_number", "cid", "review_str")
+    return df.where("record_number IS NOT NULL").select("file_name", "record_number", "cid", "review_str")
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ instead of being silently coerced:
 * ``invoice_date`` is text ``yyyy-MM-ddTHH:mm:ss`` with up to six fractional
   digits and no zone;
 * ``unit_price`` is a JSON number or a numeric string, rounded half away from
-  zero to three places, below 100000 in absolute value.
+  zero to three places, below 100000 in absolute value.  A number is taken from the
+  variant, which keeps up to 38 digits; ``from_json`` would pass it through a double.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ def parse_staged_lines(lines: DataFrame) -> DataFrame:
     is_object = F.coalesce(row.startswith("OBJECT"), F.lit(False)) & F.col("_whole")
     date_text = j("invoice_date")
     ts = parse_iso_timestamp(date_text)
-    price = parse_price(j("unit_price"))
+    price = parse_price(F.try_variant_get("_v", "$.row.unit_price", "string"))
     checks = [("malformed_json", ~is_object | j("_corrupt").isNotNull())]
     for c in TEXT_FIELDS:
         checks.append((f"bad_{c}", j(c).isNotNull() & (json_type(c) != "STRING")))

@@ -54,10 +54,10 @@ def test_latest_delivery_is_landed_once_and_round_trips(spark, tmp_path):
     records = parse_review_records(latest_delivery(files).select("file_name", "content"))
     expected = sorted(tuple(r) for r in records.select("file_name", "record_number", "cid", "review_str").collect())
     out = str(tmp_path / "raw")
-    landed = land_review_records_raw(records, out)
+    landed = land_review_records_raw(records, records, out)
     assert sorted(tuple(r) for r in landed.collect()) == expected
     # Landing again (a redelivery) overwrites the same folders instead of adding rows.
-    again = land_review_records_raw(records, out)
+    again = land_review_records_raw(records, records, out)
     assert again.count() == len(expected) == 3
 
 
