@@ -3,6 +3,7 @@
 Everything here is DataFrame work.  Patterns give candidate values.  Counting, over the
 whole corpus, in how many repositories and by how many owners each value appears
 separates examples that everybody copies from a credential that one owner leaked.
+Values are hashed where they are found: none is written to storage or sent elsewhere.
 """
 
 from __future__ import annotations
@@ -23,11 +24,19 @@ KINDS = [
 ]
 
 
-def _found(text: str, pattern: str) -> Column:
-    """The matches with the text before each: their lengths add up to the positions."""
+def _found(text: str, pattern: str, group: int) -> Column:
+    """The matches with the length of the text before each: lengths add up to the positions.
+
+    Of a match there is its size, and of its value the length, digest and number of different characters.
+    """
+    def described(match: Column) -> Column:
+        value = F.regexp_extract(match, pattern, group) if group else match
+        return F.struct(F.length(match).alias("size"), F.length(value).alias("length"), F.sha2(value, 256).alias("digest"),
+                        F.size(F.array_distinct(F.split(value, ""))).alias("characters"))
+
     both = F.arrays_zip(
         F.transform(F.split(text, pattern, -1), lambda part: F.length(part)).alias("gap"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
+        F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), described).alias("found"))
     return F.when(F.col(text).rlike(pattern), both)
 
 
@@ -38,7 +47,7 @@ def secret_findings(docs: DataFrame, repository: str, owner: str, max_owners: in
     ``docs`` needs doc_id, text and the columns named as repository and owner; others are
     ignored.  Rows are (row, doc_id, text_key), one for each document, repeated ones
     too; null and empty texts have no findings.  Findings are row, text_key, kind, rank
-    (of the kind), start and end in characters, value, repositories, owners and verdict:
+    (of the kind), start and end in characters, digest (SHA-256 of the value), repositories, owners and verdict:
     'example' if more than ``max_owners`` owners have the value, else 'live' if it has at
     least ``least_characters`` different characters, else 'plain'.  Null repositories or
     owners count as one.
@@ -47,29 +56,29 @@ def secret_findings(docs: DataFrame, repository: str, owner: str, max_owners: in
                         F.col(owner).cast("string").alias("owner"), F.col("text").cast("string").alias("text"))
     rows = stored(texts.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner", F.xxhash64("text").alias("text_key"),
-        *(_found("text", pattern).alias(kind) for kind, pattern, _, _ in KINDS)), "secret-rows")
+        *(_found("text", pattern, group).alias(kind) for kind, pattern, group, _ in KINDS)), "secret-rows")
 
     parts = []
     in_order = Window.partitionBy("row").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    for rank, (kind, pattern, group, least) in enumerate(KINDS):
+    for rank, (kind, _, _, least) in enumerate(KINDS):
         each = (rows.where(F.col(kind).isNotNull())
                 .select("row", "text_key", "repository", "owner", F.posexplode(kind).alias("pos", "m"))
-                .withColumn("end", F.sum(F.col("m.gap") + F.coalesce(F.length("m.found"), F.lit(0))).over(in_order))
-                .withColumn("value", F.regexp_extract("m.found", pattern, group) if group else F.col("m.found"))
-                .where(F.length("value") >= least))
+                .withColumn("end", F.sum(F.col("m.gap") + F.coalesce("m.found.size", F.lit(0))).over(in_order))
+                .where(F.col("m.found.length") >= least))
         parts.append(each.select("row", "text_key", "repository", "owner", F.lit(kind).alias("kind"), F.lit(rank).alias("rank"),
-                                 (F.col("end") - F.length("m.found")).alias("start"), "end", "value"))
+                                 (F.col("end") - F.col("m.found.size")).alias("start"), "end", "m.found.digest",
+                                 "m.found.characters"))
     every = parts[0]
     for part in parts[1:]:
         every = every.unionByName(part)
     every = stored(every, "secret-candidates")
 
-    spread = (every.select("value", "owner", "repository").distinct()
-              .groupBy("value", "owner").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy("value").agg(F.sum("n").alias("repositories"), F.count(F.lit(1)).alias("owners")))
-    varied = F.size(F.array_distinct(F.split("value", ""))) >= least_characters
+    spread = (every.select("digest", "owner", "repository").distinct()
+              .groupBy("digest", "owner").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("digest").agg(F.sum("n").alias("repositories"), F.count(F.lit(1)).alias("owners")))
+    varied = F.col("characters") >= least_characters
     verdict = F.when(F.col("owners") > max_owners, "example").when(varied, "live").otherwise("plain")
-    judged = every.drop("repository", "owner").join(spread, "value").withColumn("verdict", verdict)
+    judged = every.drop("repository", "owner").join(spread, "digest").withColumn("verdict", verdict)
 
     # A further value counts only where no other secret lies.
     base = (every.where("kind != 'value'").groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("taken")))

@@ -5,6 +5,7 @@ All texts, credentials among them, are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -95,14 +96,18 @@ def test_secrets_and_their_owners(spark):
              f"🎉 PassWord:{copied}", f"password = {copied}", f"secret= {copied}", f"apikey={copied}", f"token='{copied}'",
              "token = \"0123456789abcdef0123456789abcdef\" 0123456789abcdef"]
     docs = rows(spark, texts)
+
+    def digest(value):
+        return hashlib.sha256(value.encode()).hexdigest()
+
     stored_rows, findings = secret_findings(docs, "doc_id", "source")
     ids = {r.row: r.doc_id for r in stored_rows.collect()}
     assert sorted(ids.values()) == list(range(len(texts)))
-    found = {(ids[r.row], r.kind, r.value): (r.start, r.end, r.verdict) for r in findings.collect()}
-    assert found[0, "assign", own] == (2, 2 + len(f'token = "{own}'), "live")
-    assert found[3, "value", free] == (4, 4 + len(free), "live")
-    assert found[5, "access", "AKIAABCDEFGHIJKLMN"][:2] == (0, 18)
-    assert {found[k, "assign", copied][2] for k in range(6, 11)} == {"example"}
+    found = {(ids[r.row], r.kind, r.digest): (r.start, r.end, r.verdict) for r in findings.collect()}
+    assert found[0, "assign", digest(own)] == (2, 2 + len(f'token = "{own}'), "live")
+    assert found[3, "value", digest(free)] == (4, 4 + len(free), "live")
+    assert found[5, "access", digest("AKIAABCDEFGHIJKLMN")][:2] == (0, 18)
+    assert {found[k, "assign", digest(copied)][2] for k in range(6, 11)} == {"example"}
     assert Counter(k for k, _, _ in found)[11] == 3 and len(found) == 11
     clean = {r.doc_id: r.text for r in without_secrets(docs, "doc_id", "source").collect()}
     assert clean[0] == 'é [SECRET]" and more' and clean[3] == "see [SECRET] here" and clean[6] == "🎉 [SECRET]"
