@@ -24,11 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from custpulse.llm.common import documents, stored
+from custpulse.llm.sorted_runs import repeated_strings
 
-_GRAM = 32
+_LEAST_LENGTH = 64
 _BLOCK = 16
 _BASE = 0x9E3779B97F4A7C15
-_NODES = "text_key bigint, doc_id bigint, place int, first int, last int, core bigint, extent bigint, anchor bigint, loose boolean, inner boolean"
+_NODES = ("text_key bigint, doc_id bigint, place int, first int, last int, core bigint, extent bigint, anchor bigint, "
+          "loose boolean, inner boolean")
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -67,10 +69,11 @@ def _runs(data: bytes, length: int) -> tuple:
     """First and last string of each run, its smallest hash, where that lies first and
     how often the run contains it; and the text's hashes."""
     hashes = _Hashes(data)
-    at = np.arange(len(data) - _GRAM + 1)
-    grams = hashes.of(at, at + _GRAM)
+    part = length // 2
+    at = np.arange(len(data) - part + 1)
+    grams = hashes.of(at, at + part)
     least, width = grams, 1
-    span = length - _GRAM + 1
+    span = length - part + 1
     while 2 * width <= span:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     least = np.minimum(least[:len(least) - (span - width)], least[span - width:])
@@ -81,26 +84,13 @@ def _runs(data: bytes, length: int) -> tuple:
     return first, last, smallest, first + [h[0] for h in hits], np.array([len(h) for h in hits]), hashes
 
 
-def _strings(first: np.ndarray, last: np.ndarray, anchor: np.ndarray, hashes: _Hashes, length: int) -> tuple:
-    """Each single string of the given stretches as a group of its own."""
-    size = last - first + 1
-    at = np.repeat(first - np.cumsum(np.append(0, size[:-1])), size) + np.arange(size.sum())
-    own = np.repeat(anchor, size)
-    no = np.zeros(len(at), bool)
-    return at, at, _mixed(hashes.of(at, at + length) + own), np.zeros(len(at), np.uint64), own, no, no
-
-
 def _groups(data: bytes, places: list, level: int, length: int) -> tuple:
-    """The groups of a level in one text: first, last, core, extent, anchor, loose, inner.
+    """The runs of one text, or the blocks of the runs that begin at ``places``.
 
-    ``places`` names the groups of the level above that are to be split.  A run that
-    contains its smallest hash twice is loose: it has no one place to count from, so it is
-    split into single strings at once.  It is inner if it repeats a string within itself.
+    Returns first, last, core, extent, anchor, loose, inner.  A run that contains its
+    smallest hash twice is loose: it has no one place to count blocks from.  It is inner if
+    it repeats a string within itself.
     """
-    if level == 2:
-        start = np.array([p["place"] for p in places], np.int64)
-        own = np.array([p["anchor"] for p in places], np.int64).view(np.uint64)
-        return _strings(np.maximum(start, 0), np.minimum(start + _BLOCK - 1, len(data) - length), own, _Hashes(data), length)
     first, last, smallest, anchor, times, hashes = _runs(data, length)
     if level == 0:
         loose = times > 1
@@ -109,11 +99,8 @@ def _groups(data: bytes, places: list, level: int, length: int) -> tuple:
             at = np.arange(first[k], last[k] + 1)
             inner[k] = len(np.unique(hashes.of(at, at + length))) < len(at)
         return first, last, smallest, hashes.of(first, last + length), smallest, loose, inner
-    wanted = {p["place"]: p["loose"] for p in places}
-    chosen = np.array([a in wanted for a in first.tolist()], bool)
-    loose = np.array([wanted.get(a, False) for a in first.tolist()], bool)
-    singles = _strings(first[loose], last[loose], smallest[loose], hashes, length)
-    first, last, smallest, anchor = (x[chosen & ~loose] for x in (first, last, smallest, anchor))
+    chosen = np.isin(first, places)
+    first, last, smallest, anchor = (x[chosen] for x in (first, last, smallest, anchor))
     low = (first - anchor) // _BLOCK
     size = (last - anchor) // _BLOCK - low + 1
     number = np.repeat(low - np.cumsum(np.append(0, size[:-1])), size) + np.arange(size.sum())
@@ -125,11 +112,11 @@ def _groups(data: bytes, places: list, level: int, length: int) -> tuple:
     extent = hashes.of(np.maximum(start, 0), np.minimum(stop + length, len(data)))
     # A block that the text's ends cut has an extent like no other.
     extent = np.where(inside, extent, _mixed(extent + hashes.sums[-1] + start.astype(np.uint64)))
-    blocks = (start, stop, core, extent, own, *[np.zeros(len(start), bool)] * 2)
-    return tuple(np.concatenate(both) for both in zip(singles, blocks))
+    return start, stop, core, extent, own, *[np.zeros(len(start), bool)] * 2
 
 
-def _level(rows: DataFrame, level: int, length: int) -> DataFrame:
+def _level(rows: DataFrame, level: int, length: int) -> tuple[DataFrame, DataFrame]:
+    """The groups of a level, and how often each pair of core and extent occurs."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
@@ -143,7 +130,23 @@ def _level(rows: DataFrame, level: int, length: int) -> DataFrame:
                      *(pa.array(x.view(np.int64)) for x in (core, extent, anchor)), pa.array(loose), pa.array(inner)],
                     ["text_key", "doc_id", "place", "first", "last", "core", "extent", "anchor", "loose", "inner"])
 
-    return stored(rows.mapInArrow(find, _NODES).withColumn("id", F.monotonically_increasing_id()), f"repeats-{level}")
+    groups = stored(rows.mapInArrow(find, _NODES).withColumn("id", F.monotonically_increasing_id()), f"repeats-{level}")
+    classes = groups.groupBy("core", "extent").agg(
+        F.count(F.lit(1)).alias("n"), F.min("id").alias("id"), F.max("loose").alias("loose"), F.max("inner").alias("inner"))
+    return groups, stored(classes, f"repeats-classes-{level}")
+
+
+def _settled(groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """Groups whose whole extent occurs more than once."""
+    return groups.join(classes.where("n > 1").select("core", "extent"), ["core", "extent"]).select("text_key", "first", "last")
+
+
+def _unsettled(groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """One group of each extent, if its core has several or it repeats a string within itself."""
+    shared = (classes.groupBy("core").agg(F.count(F.lit(1)).alias("k"), F.max("loose").alias("loose"), F.max("inner").alias("inner"))
+              .where("k > 1 OR inner").select("core", "loose"))
+    ones = classes.select("core", "id").join(shared, "core").select("id", "loose")
+    return groups.drop("loose").join(ones, "id").select("doc_id", "text_key", "place", "first", "last", "loose")
 
 
 def _bounded(rows: DataFrame, column: str, most: int = 2_000_000) -> DataFrame:
@@ -161,34 +164,28 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     included; all are judged on the input.  n_bytes, n_removed and n_spans (stretches cut)
     are added.  Null and empty texts come back empty; equal rows repeat each other.
     """
-    if length < 2 * _GRAM:
-        raise ValueError(f"strings must have {2 * _GRAM} bytes or more")
+    if length < _LEAST_LENGTH:
+        raise ValueError(f"strings must have {_LEAST_LENGTH} bytes or more")
     kept = [c for c in docs.columns if c not in ("text", "n_bytes", "n_removed", "n_spans")]
     key = F.xxhash64(F.col("text").cast("string"))
     data = F.col("text").cast("string").cast("binary")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), key.alias("text_key"), data.alias("text"))
-    empty = F.expr("CAST(array() AS array<struct<place: int, anchor: bigint, loose: boolean>>)")
-
-    found = []
-    rows = texts.withColumn("places", empty)
-    for level in range(3):
-        groups = _level(rows, level, length)
-        classes = stored(groups.groupBy("core", "extent").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"), F.max("loose").alias("loose"),
-                                                              F.max("inner").alias("inner")), f"repeats-classes-{level}")
-        found.append(groups.join(classes.where("n > 1").select("core", "extent"), ["core", "extent"]).select("text_key", "first", "last"))
-        if level == 2:
-            break
-        # One group of each extent, if its core has several or it repeats a string within itself.
-        shared = (classes.groupBy("core").agg(F.count(F.lit(1)).alias("k"), F.max("loose").alias("loose"), F.max("inner").alias("inner"))
-                  .where("k > 1 OR inner").select("core", "loose"))
-        ones = classes.select("core", "id").join(shared, "core").select("id", "loose")
-        split = stored(groups.drop("loose").join(ones, "id").groupBy("doc_id", "text_key")
-                       .agg(F.collect_list(F.struct("place", "anchor", "loose")).alias("places")), f"repeats-split-{level}")
-        rows = (texts.alias("t").join(_bounded(split, "places").alias("s"), F.col("t.doc_id").eqNullSafe(F.col("s.doc_id"))
+    def holding(places: DataFrame) -> DataFrame:
+        """The texts with places, and these as an array."""
+        return (texts.alias("t").join(_bounded(places, "places").alias("s"), F.col("t.doc_id").eqNullSafe(F.col("s.doc_id"))
                                       & (F.col("t.text_key") == F.col("s.text_key")))
                 .select("t.doc_id", "t.text_key", "text", "places"))
 
-    spans = found[0].unionByName(found[1]).unionByName(found[2]).distinct()
+    runs, run_classes = _level(texts.withColumn("places", F.expr("CAST(array() AS array<int>)")), 0, length)
+    mixed_runs = stored(_unsettled(runs, run_classes), "repeats-runs-to-split")
+    starts = mixed_runs.where("NOT loose").groupBy("doc_id", "text_key").agg(F.collect_list("place").alias("places"))
+    blocks, block_classes = _level(holding(stored(starts, "repeats-run-starts")), 1, length)
+    stretches = mixed_runs.where("loose").unionByName(_unsettled(blocks, block_classes))
+    stretches = stretches.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("first", "last")).alias("places"))
+    single = repeated_strings(holding(stored(stretches, "repeats-stretches")), length)
+
+    spans = _settled(runs, run_classes).unionByName(_settled(blocks, block_classes)).unionByName(
+        single.select("text_key", F.col("place").alias("first"), F.col("place").alias("last"))).distinct()
     spans = stored(spans.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans")), "repeats-spans")
     cut = _cutter(length)
     joined = docs.alias("d").join(_bounded(spans, "spans").alias("s"), key == F.col("s.text_key"), "left")
