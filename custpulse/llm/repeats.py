@@ -1,17 +1,18 @@
 """Removing long byte strings that occur more than once in a corpus, exactly.
 
 A string of the given length may start at nearly every byte, far too many to compare one
-by one.  So they are settled in groups of neighbours, in three rounds:
+by one.  So most are settled in groups of neighbours, by hashes:
 
-* Runs: neighbouring strings that share their smallest 32-byte hash.
-* Blocks: of runs not settled, 16 neighbours each, counted from that hash's place.
-* Single strings, of blocks not settled.
+* Runs: neighbouring strings that share the part, a third as long, with the smallest hash.
+* Blocks: of runs not settled, 16 neighbours each, counted from that part's place.
 
 All strings of a group contain its core, and all lie within its extent.  If an extent
 occurs twice, so do all its strings.  If a core occurs once, none of them does.  Otherwise
 the group is split, and so is one copy of each other extent with that core, for its
-strings may be the partners.  Only hashes are exchanged, and counted where they arise
-first, so a string that half the corpus repeats costs no task more than others.
+strings may be the partners.  Hashes are counted where they arise first, so a string that
+half the corpus repeats costs no task more than others.
+
+The strings of blocks not settled are sorted and merged byte by byte (``sorted_runs``).
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from custpulse.llm.common import documents, stored
 from custpulse.llm.sorted_runs import repeated_strings
@@ -29,7 +30,7 @@ from custpulse.llm.sorted_runs import repeated_strings
 _LEAST_LENGTH = 64
 _BLOCK = 16
 _BASE = 0x9E3779B97F4A7C15
-_NODES = ("text_key bigint, doc_id bigint, place int, first int, last int, core bigint, extent bigint, anchor bigint, "
+_NODES = ("text_key bigint, doc_id bigint, place int, first int, last int, core bigint, extent bigint, "
           "loose boolean, inner boolean")
 
 
@@ -69,7 +70,7 @@ def _runs(data: bytes, length: int) -> tuple:
     """First and last string of each run, its smallest hash, where that lies first and
     how often the run contains it; and the text's hashes."""
     hashes = _Hashes(data)
-    part = length // 2
+    part = length // 3
     at = np.arange(len(data) - part + 1)
     grams = hashes.of(at, at + part)
     least, width = grams, 1
@@ -87,7 +88,7 @@ def _runs(data: bytes, length: int) -> tuple:
 def _groups(data: bytes, places: list, level: int, length: int) -> tuple:
     """The runs of one text, or the blocks of the runs that begin at ``places``.
 
-    Returns first, last, core, extent, anchor, loose, inner.  A run that contains its
+    Returns first, last, core, extent, loose, inner.  A run that contains its
     smallest hash twice is loose: it has no one place to count blocks from.  It is inner if
     it repeats a string within itself.
     """
@@ -98,7 +99,7 @@ def _groups(data: bytes, places: list, level: int, length: int) -> tuple:
         for k in np.flatnonzero(loose):
             at = np.arange(first[k], last[k] + 1)
             inner[k] = len(np.unique(hashes.of(at, at + length))) < len(at)
-        return first, last, smallest, hashes.of(first, last + length), smallest, loose, inner
+        return first, last, smallest, hashes.of(first, last + length), loose, inner
     chosen = np.isin(first, places)
     first, last, smallest, anchor = (x[chosen] for x in (first, last, smallest, anchor))
     low = (first - anchor) // _BLOCK
@@ -112,7 +113,7 @@ def _groups(data: bytes, places: list, level: int, length: int) -> tuple:
     extent = hashes.of(np.maximum(start, 0), np.minimum(stop + length, len(data)))
     # A block that the text's ends cut has an extent like no other.
     extent = np.where(inside, extent, _mixed(extent + hashes.sums[-1] + start.astype(np.uint64)))
-    return start, stop, core, extent, own, *[np.zeros(len(start), bool)] * 2
+    return start, stop, core, extent, *[np.zeros(len(start), bool)] * 2
 
 
 def _level(rows: DataFrame, level: int, length: int) -> tuple[DataFrame, DataFrame]:
@@ -123,12 +124,12 @@ def _level(rows: DataFrame, level: int, length: int) -> tuple[DataFrame, DataFra
                 doc_id, key, data, places = (batch.column(k)[row].as_py() for k in range(4))
                 if not data or len(data) < length:
                     continue
-                first, last, core, extent, anchor, loose, inner = _groups(data, places, level, length)
+                first, last, core, extent, loose, inner = _groups(data, places, level, length)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([key] * len(first), pa.int64()), pa.array([doc_id] * len(first), pa.int64()), pa.array(first, pa.int32()),
                      pa.array(np.maximum(first, 0), pa.int32()), pa.array(np.minimum(last, len(data) - length), pa.int32()),
-                     *(pa.array(x.view(np.int64)) for x in (core, extent, anchor)), pa.array(loose), pa.array(inner)],
-                    ["text_key", "doc_id", "place", "first", "last", "core", "extent", "anchor", "loose", "inner"])
+                     *(pa.array(x.view(np.int64)) for x in (core, extent)), pa.array(loose), pa.array(inner)],
+                    ["text_key", "doc_id", "place", "first", "last", "core", "extent", "loose", "inner"])
 
     groups = stored(rows.mapInArrow(find, _NODES).withColumn("id", F.monotonically_increasing_id()), f"repeats-{level}")
     classes = groups.groupBy("core", "extent").agg(
@@ -155,6 +156,16 @@ def _bounded(rows: DataFrame, column: str, most: int = 2_000_000) -> DataFrame:
     return F.broadcast(rows) if total <= most else rows
 
 
+def _joined(spans: DataFrame, length: int) -> DataFrame:
+    """Join spans of a text whose strings overlap or touch."""
+    before = Window.partitionBy("text_key").orderBy("first", "last")
+    reach = F.max("last").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    number = F.sum(F.coalesce((F.col("first") > F.col("reach") + length).cast("int"), F.lit(0))).over(
+        before.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (spans.withColumn("reach", reach).withColumn("number", number).groupBy("text_key", "number")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last")))
+
+
 def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """Cut from each text every byte that a repeated string of ``length`` bytes covers.
 
@@ -186,6 +197,7 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     spans = _settled(runs, run_classes).unionByName(_settled(blocks, block_classes)).unionByName(
         single.select("text_key", F.col("place").alias("first"), F.col("place").alias("last"))).distinct()
+    spans = _joined(spans, length)
     spans = stored(spans.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans")), "repeats-spans")
     cut = _cutter(length)
     joined = docs.alias("d").join(_bounded(spans, "spans").alias("s"), key == F.col("s.text_key"), "left")
