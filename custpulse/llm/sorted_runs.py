@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, functions as F
 from custpulse.llm.common import stored
 
 _RUN_STRINGS = 50_000
-_PIECE_STRINGS = 256
-_RANGE_STRINGS = 200_000
+_PIECE_STRINGS = 32
+_RANGE_STRINGS = 50_000
 _PIECES = pa.schema([("run", pa.int64()), ("entry", pa.int32()), ("head", pa.binary()), ("tail", pa.binary()), ("shared", pa.binary()),
                      ("rest", pa.binary()), ("entries", pa.list_(pa.int32())), ("keys", pa.list_(pa.int64())), ("places", pa.list_(pa.int32()))])
 _PIECES_DDL = ("run bigint, entry int, head binary, tail binary, shared binary, rest binary, entries array<int>, keys array<bigint>, "
