@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custpulse.config import job_dir, work_dir
 from custpulse.operators import (
-    baskets, customers, metrics, models, products, quality, returns, revenue, reviews, sketches, snapshots)
+    activity, baskets, customers, metrics, models, products, quality, returns, revenue, reviews, sketches, snapshots)
 from custpulse.plans import flows, sinks, warehouse
 from custpulse.sources.purchase_text import rejected_rows
 from custpulse.sources.review_files import latest_delivery, parse_review_records
@@ -121,6 +121,16 @@ def trace_returns_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return returns.trace_returns_to_sales(_purchases(spark, tables_dir))
 
 
+def active_customers_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers active per day, week and four weeks."""
+    return activity.active_customers_rolling(_purchases(spark, tables_dir), _reviews(spark, tables_dir))
+
+
+def spend_around_first_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What customers spend day by day before and after their first review."""
+    return activity.spend_around_first_review(_purchases(spark, tables_dir), _reviews(spark, tables_dir), RUN_DATE)
+
+
 def product_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One name, the latest price and the selling period per product."""
     return products.product_catalogue(_purchases(spark, tables_dir))
