@@ -123,6 +123,18 @@ def test_near_duplicates_against_brute_force(spark):
     assert truth and got.keys() == truth.keys()
 
 
+def test_reviews_of_common_words_are_rarely_compared(spark):
+    # Made-up word sets over a small vocabulary: every word is in a fifth of them.
+    rng = random.Random(5)
+    sets = [set(rng.sample(range(150), rng.randint(20, 40))) for _ in range(600)]
+    sets += [s - {min(s)} | {200} for s in sets[:50]]
+    df = spark.createDataFrame([(i, [f"w{w}" for w in sorted(s)]) for i, s in enumerate(sets)], "review_id long, ws array<string>")
+    got = {tuple(r) for r in rv._similar_set_candidates(df, 0.8).collect()}
+    near = {(a, b) for a, b in itertools.combinations(range(len(sets)), 2)
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert len(near) >= 50 and near <= got and len(got) < 2 * len(near)
+
+
 def test_top_k_keeps_every_tie_and_ranks_like_rank(spark):
     from custpulse.operators.revenue import top_k_with_ties
     values = [100, 90, 90, 80] + [50] * 500 + [10, 5]
