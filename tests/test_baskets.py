@@ -8,6 +8,8 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from custpulse.operators import baskets
@@ -104,3 +106,24 @@ def test_a_huge_basket_is_paired_by_many_tasks(spark):
     big = [r for r in rows if r["invoice_number"] == "big"]
     assert sum(r["n"] for r in rows) == 3000 * 2999 // 2 + 1 and all(r["n"] == r["different"] for r in rows)
     assert len(big) == 8 and max(r["n"] for r in big) < 3000 * 2999 // 2 / 3
+
+
+@pytest.mark.parametrize("table_pairs", [0, 1 << 20])
+def test_pairs_are_counted_once_a_task_or_portion(monkeypatch, table_pairs):
+    monkeypatch.setattr(baskets, "TABLE_PAIRS", table_pairs)
+    monkeypatch.setattr(baskets, "PORTION_PAIRS", 1000)
+    rng = random.Random(8)
+    alone = [rng.sample(range(40), rng.randint(1, 20)) for _ in range(300)]
+    blocks = [(b, []) for b in alone] + [([3, 39, 5], [1, 7])]
+    batches = [pa.record_batch([pa.array([r[k] for r in blocks[at:at + 90]], pa.list_(pa.int32())) for k in (0, 1)], ["left", "right"])
+               for at in range(0, len(blocks), 90)]
+    want = Counter(p for b in alone for p in itertools.combinations(sorted(b), 2))
+    want.update([(1, 3), (1, 39), (1, 5), (3, 7), (7, 39), (5, 7)])
+    counted = [r for batch in baskets._count_pairs(40)(iter(batches)) for r in batch.to_pylist()]
+    if table_pairs:
+        assert len(counted) == len({a for a, _ in want})
+    assert sum(sum(r["n"]) for r in counted) == sum(want.values())
+    rows = pa.RecordBatch.from_pylist(sorted(counted, key=lambda r: r["first"]), pa.schema(
+        [("first", pa.int32()), ("others", pa.list_(pa.int32())), ("n", pa.list_(pa.int32()))]))
+    got = {tuple(r.values())[:2]: r["invoices"] for batch in baskets._add_counts(40, 30)(iter([rows])) for r in batch.to_pylist()}
+    assert got == {pair: n for pair, n in want.items() if n >= 30}
