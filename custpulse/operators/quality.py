@@ -12,8 +12,12 @@ from custpulse.schemas import PURCHASE_COLUMNS
 
 
 def dedupe_user_purchase(purchases: DataFrame) -> DataFrame:
-    """One row per distinct purchase row (NULL equals NULL) with its number of copies."""
-    return purchases.groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """One row per distinct purchase row (NULL equals NULL) with its number of copies.
+
+    Nearly all rows differ, so counting them before the shuffle would only hold a whole
+    input split in memory.  Equal rows are brought together first and counted there.
+    """
+    return purchases.repartition(*PURCHASE_COLUMNS).groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def purchase_duplicate_report(purchases: DataFrame) -> DataFrame:
