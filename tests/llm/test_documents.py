@@ -218,6 +218,16 @@ def test_scores_prefer_what_was_learnt(spark):
     assert score(docs.limit(0), tokenizer_text("word_bpe_49k.json"), 49407).count() == 0
 
 
+def test_the_end_of_a_long_text_is_learnt(spark):
+    head = "so it goes " * 400
+    found = []
+    # Both have the same words, in another order far behind the start.
+    for text in (head + "red blue " * 300, head + "red " * 300 + "blue " * 300):
+        docs = rows(spark, [text, "red blue red blue red blue"])
+        found.append(score(docs, tokenizer_text("word_bpe_49k.json"), 49407, "doc_id = 0").where("doc_id = 1").first().score)
+    assert found[0] > found[1] + 0.1
+
+
 def test_blocks_of_odd_markup():
     page = "<body><P>a &amp; b<br>c<p>d <b>e</b>\n f<script>x</p>'</script><div class='ad x'>g<!-- h --></div>i < j<unclosed"
     assert text_blocks(page) == [(("body", "p"), "a & b c"), (("body", "p"), "d e f"), (("body", "div", "ad", "x"), "g"), (("body",), "i < j<unclosed")]
