@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +11,19 @@ from pyspark.sql import types as T
 from custpulse.functions.purchase import is_return_invoice
 from custpulse.schemas import PURCHASE_COLUMNS
 
+# Distinct rows that one task counts, about 100 MB of them.
+TASK_ROWS = 250_000
+
 
 def dedupe_user_purchase(purchases: DataFrame) -> DataFrame:
     """One row per distinct purchase row (NULL equals NULL) with its number of copies.
 
     Nearly all rows differ, so counting them before the shuffle would only hold a whole
-    input split in memory.  Equal rows are brought together first and counted there.
+    input split in memory.  Equal rows are brought together first and counted there, in
+    as many tasks as keep the rows of each few.
     """
-    return purchases.repartition(*PURCHASE_COLUMNS).groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    tasks = max(purchases.sparkSession.sparkContext.defaultParallelism, math.ceil(purchases.count() / TASK_ROWS))
+    return purchases.repartition(tasks, *PURCHASE_COLUMNS).groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def purchase_duplicate_report(purchases: DataFrame) -> DataFrame:
