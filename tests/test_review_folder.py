@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from custpulse.streaming import jobs
 from custpulse.streaming.jobs import follow_review_folder
 
 
@@ -40,3 +41,22 @@ def test_each_path_is_taken_once_across_restarts(spark, tmp_path):
         assert run() == sorted(found + [("late.csv", dt.datetime(2021, 10, 1, 8, 30, 59), 1, 3, "1")])
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_many_new_files_are_listed_by_few_tasks(spark, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    for n in range(80):
+        path = landing / f"day {n % 40}" / f"{n}.csv"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f"cid,review_str\n{n},good\n")  # made up
+    queries, run_available = [], jobs.run_available
+    monkeypatch.setattr(jobs, "run_available", lambda *args: queries.append(run_available(*args)))
+    monkeypatch.setattr(jobs, "LISTING_TASKS", 9)
+    before = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    out = follow_review_folder(spark, str(landing), f"{tmp_path}/out", f"{tmp_path}/progress")
+    assert sorted(r.cid for r in out.collect()) == list(range(80))
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(str(queries[0].runId))
+              for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) <= 9
