@@ -127,3 +127,16 @@ def test_pairs_are_counted_once_a_task_or_portion(monkeypatch, table_pairs):
         [("first", pa.int32()), ("others", pa.list_(pa.int32())), ("n", pa.list_(pa.int32()))]))
     got = {tuple(r.values())[:2]: r["invoices"] for batch in baskets._add_counts(40, 30)(iter([rows])) for r in batch.to_pylist()}
     assert got == {pair: n for pair, n in want.items() if n >= 30}
+
+
+def test_lines_are_shuffled_once_to_form_baskets(spark):
+    plan = baskets.baskets(purchases(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+def test_large_and_small_baskets_are_paired_together(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "BLOCK_PRODUCTS", 4)
+    df = purchases(spark, seed=6)
+    want = Counter(p for s in brute_baskets(df) for p in itertools.combinations(sorted(s), 2))
+    got = {(r["product_a"], r["product_b"]): r["invoices"] for r in baskets.stock_code_pairs(df).collect()}
+    assert got == {pair: n for pair, n in want.items() if n >= 5}
