@@ -140,3 +140,11 @@ def test_large_and_small_baskets_are_paired_together(spark, monkeypatch):
     want = Counter(p for s in brute_baskets(df) for p in itertools.combinations(sorted(s), 2))
     got = {(r["product_a"], r["product_b"]): r["invoices"] for r in baskets.stock_code_pairs(df).collect()}
     assert got == {pair: n for pair, n in want.items() if n >= 5}
+
+
+def test_rules_count_baskets_without_frequent_products(spark):
+    # Made-up baskets: two products always go together, and other baskets hold one rare product each.
+    rows = [(f"{n}", p, "x", 1, None, None, None, None) for n in range(6) for p in ("A", "a ", "B")]
+    rows += [(f"rare {n}", f"R{n}", "x", 1, None, None, None, None) for n in range(6)]
+    got = {tuple(r) for r in baskets.association_rules(spark.createDataFrame(rows, COLS)).collect()}
+    assert got == {("A", "B", 6, 0.5, 1.0, 2.0), ("B", "A", 6, 0.5, 1.0, 2.0)}
