@@ -148,3 +148,15 @@ def test_rules_count_baskets_without_frequent_products(spark):
     rows += [(f"rare {n}", f"R{n}", "x", 1, None, None, None, None) for n in range(6)]
     got = {tuple(r) for r in baskets.association_rules(spark.createDataFrame(rows, COLS)).collect()}
     assert got == {("A", "B", 6, 0.5, 1.0, 2.0), ("B", "A", 6, 0.5, 1.0, 2.0)}
+
+
+def test_lines_are_gathered_by_invoice_before_they_are_shuffled(spark):
+    lines = [pa.RecordBatch.from_pydict({"invoice_number": ["i", "j", "i"], "product": ["A", "B", p]}) for p in "ABCA"]
+    sets = [row for batch in baskets._gathered(iter(lines)) for row in batch.to_pylist()]
+    assert {row["invoice_number"]: sorted(row["items"]) for row in sets} == {"i": ["A", "B", "C"], "j": ["B"]}
+    assert len(sets) == 2
+    assert list(baskets._gathered(iter([lines[0].slice(0, 0)]))) == []
+    plan = baskets.baskets(purchases(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange") < plan.index("MapInArrow")
+    got = sorted(sorted(r["items"]) for r in baskets.baskets(purchases(spark)).collect())
+    assert got == sorted(map(sorted, brute_baskets(purchases(spark))))
