@@ -20,7 +20,7 @@ from custpulse.llm.common import documents, limited_broadcast, stored
 
 ORDER = 4
 UNDETERMINED = "und"
-_SLICE = 2_000_000  # characters handled at once
+_SLICE = 500_000  # characters handled at once; each takes about 100 bytes meanwhile
 _SPACE = 32
 
 
@@ -120,11 +120,13 @@ def train(docs: DataFrame) -> dict[str, KneserNey]:
             rows = batch.to_pandas()
             for lang, texts in rows.groupby("lang")["text"]:
                 texts = texts.tolist()
-                for own in _slices(texts):
-                    grams, n = np.unique(_grams(texts[own])[0], return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(n)],
-                        ["lang", "gram", "n"])
+                parts = [np.unique(_grams(texts[own])[0], return_counts=True) for own in _slices(texts)]
+                grams, place = np.unique(np.concatenate([part[0] for part in parts]), return_inverse=True)
+                n = np.zeros(len(grams), np.int64)
+                np.add.at(n, place, np.concatenate([part[1] for part in parts]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(n)],
+                    ["lang", "gram", "n"])
 
     usable = docs.where("lang IS NOT NULL AND text IS NOT NULL").select(F.col("lang").cast("string").alias("lang"), "text")
     counts = stored(usable.mapInArrow(count, "lang string, gram bigint, n bigint")

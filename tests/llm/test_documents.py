@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ import numpy as np
 from custpulse.llm.decontaminate import benchmark_matches, without_benchmark
 from custpulse.llm.encoding import tokenizer_text
 from custpulse.llm.html import main_text, text_blocks
-from custpulse.llm.language import _grams, identify, train
+from custpulse.llm.language import _grams, _slices, identify, train
 from custpulse.llm.quality import IsolationForest, judge, text_counts
 from custpulse.llm.scoring import AttentionModel, score
 from custpulse.llm.secrets import secret_findings, without_secrets
@@ -128,6 +129,17 @@ def test_language_of_held_out_texts(spark):
     assert identify(rows(spark, texts, langs).limit(0)).count() == 0
 
 
+def test_texts_are_read_in_parts_that_need_little_memory():
+    texts = ["Some words made up for the test. " * 30] * 3000
+    _grams(["a"])
+    tracemalloc.start()
+    read = sum(_grams(texts[own])[1].sum() for own in _slices(texts))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert read == _grams(texts[:1])[1].sum() * len(texts)
+    assert most < 80e6
+
+
 def test_a_small_language_keeps_its_model_beside_a_large_one(spark):
     rng = np.random.default_rng(3)
     # Made-up texts: 1.2 million different 4-grams of one language, each seen twice.
