@@ -23,11 +23,21 @@ from tokenizers import Tokenizer
 _WORD = re.compile(r"[ \t-\r]?(?:[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7f])|[^ \t-\r]++)")
 
 
+def _separator(tokenizer: Tokenizer) -> tuple[str, int] | None:
+    """A token that splits a text before anything else is done to it, so that both sides are encoded apart."""
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        text = token.content
+        if not (token.normalized or token.lstrip or token.rstrip or token.single_word) and text.rfind(text[0]) == 0:
+            return text, number
+    return None
+
+
 class TextEncoder:
     """Turns texts into ids, as little-endian unsigned 32-bit integers in bytes."""
 
-    def __init__(self, tokenizer_json: str, max_words: int = 1_600_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 1_300_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.separator = _separator(self.tokenizer)
         self.max_words = max_words
         # Words not used since the newer half was begun are forgotten when it is full.
         self.words: dict[str, bytes | None] = {}
@@ -37,6 +47,18 @@ class TextEncoder:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _each(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, encoded as one text with a token between them: a call for each costs more."""
+        if not self.separator:
+            return self._whole(words)
+        mark, mark_id = self.separator
+        ids = np.frombuffer(self._whole([mark.join(words)])[0], "<u4")
+        ends = np.flatnonzero(ids == mark_id)
+        if len(ends) != len(words) - 1:  # a word holds such a token itself
+            return self._whole(words)
+        raw, cuts = ids.tobytes(), [-4, *(4 * ends).tolist(), 4 * len(ids)]
+        return [raw[a + 4:b] for a, b in zip(cuts, cuts[1:])]
+
     def _learn(self, words: set[str]) -> None:
         new = words.difference(self.words)
         if len(self.words) + len(new) > self.max_words // 2:
@@ -46,7 +68,7 @@ class TextEncoder:
         fresh = list(new - known)
         for at in range(0, len(fresh), 1000):
             part = fresh[at:at + 1000]
-            self.words.update(zip(part, self._whole(part)))
+            self.words.update(zip(part, self._each(part)))
         # Other white space inside a word may join with its neighbours.
         self.words.update((w, None) for w in fresh if not w.isascii() and len(w.split()) != 1)
 

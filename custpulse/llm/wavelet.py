@@ -35,7 +35,8 @@ class WaveletMatrix:
             ones = (values >> (bits - 1 - k) & 1).astype(bool)
             planes[k, :-(-n // 8)] = np.packbits(ones, bitorder="little")
             np.cumsum(np.bitwise_count(planes[k]).reshape(blocks, _BLOCK).sum(axis=1, dtype=np.uint32), out=ranks[k, 1:])
-            values = np.concatenate([values[~ones], values[ones]])
+            # Places are found without a branch for each bit, which masks need.
+            values = np.concatenate([values.take(np.flatnonzero(~ones)), values.take(np.flatnonzero(ones))])
         return cls(n, planes, ranks)
 
     def _rank1(self, k: int, at: np.ndarray) -> np.ndarray:
@@ -105,8 +106,8 @@ class WaveletMatrix:
         for k in reversed(range(self.bits)):
             ones = np.unpackbits(self.planes[k], count=self.length, bitorder="little").astype(bool)
             above = np.empty_like(values)
-            above[~ones] = values[:self.zeros[k]]
-            above[ones] = values[self.zeros[k]:] | values.dtype.type(1 << (self.bits - 1 - k))
+            above[np.flatnonzero(~ones)] = values[:self.zeros[k]]
+            above[np.flatnonzero(ones)] = values[self.zeros[k]:] | values.dtype.type(1 << (self.bits - 1 - k))
             values = above
         return values
 

@@ -125,3 +125,15 @@ def test_punctuation_split_from_words_changes_no_ids(name):
     for _ in range(3000):
         text = "".join(draw.choices(parts, k=draw.randint(1, 12)))
         assert encoder.encode(text) == encoder._whole([text])[0], text
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_are_encoded_in_one_call(name, monkeypatch):
+    encoder, calls = TextEncoder(tokenizer_text(name)), []
+    whole = encoder._whole
+    monkeypatch.setattr(encoder, "_whole", lambda texts: calls.append(len(texts)) or whole(texts))
+    words = [" plain", "\nline", ",", " é漢", "'s", "́x"]
+    assert encoder._each(words) == whole(words)
+    assert calls == [1]
+    words.append(" a<|endoftext|>b")  # made up for the test
+    assert encoder._each(words) == whole(words)
